@@ -51,3 +51,21 @@ def result_day(timestamp_text: Column) -> Column:
 def week_monday(day: Column) -> Column:
     """The Monday on or before ``day``."""
     return F.date_sub(day, F.pmod(F.dayofweek(day) + F.lit(5), F.lit(7)).cast("int"))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a TIMESTAMP, whatever the session time zone."""
+    seconds = F.unix_micros(ts)
+    day = F.floor(seconds / F.lit(86_400_000_000)).cast("int")
+    return F.date_from_unix_date(day)
+
+
+def utc_hour(ts: Column) -> Column:
+    """The TIMESTAMP truncated to its UTC hour."""
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+
+
+def utc_month_of_seconds(ts_seconds: Column) -> Column:
+    """``yyyy-MM`` of an epoch-seconds value in UTC."""
+    return F.substring(utc_second_text(ts_seconds), 1, 7)

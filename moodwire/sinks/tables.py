@@ -84,7 +84,7 @@ class StreamAppend:
 class ChangelogSink:
     """``foreachBatch`` writer for streaming aggregates in update mode.
 
-    Each micro-batch's updated rows are written to ``<path>/_batch=<id>``
+    Each micro-batch's updated rows are written to ``<path>/batch=<id>``
     (overwritten if the batch is replayed, so it is idempotent). The current
     state of every key is the row from its latest batch, see :func:`latest_rows`.
     """
@@ -93,7 +93,7 @@ class ChangelogSink:
         self.path = path
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        batch_df.write.mode("overwrite").parquet(f"{self.path}/_batch={batch_id}")
+        batch_df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
 
 def latest_rows(spark: SparkSession, path: str, keys: list[str], schema=None) -> DataFrame:
@@ -102,6 +102,6 @@ def latest_rows(spark: SparkSession, path: str, keys: list[str], schema=None) ->
     if schema is not None:
         reader = reader.schema(schema)
     log = reader.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != "_batch"]
-    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_row"))
+    values = [c for c in log.columns if c not in keys and c != "batch"]
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_row"))
     return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
