@@ -82,3 +82,16 @@ def touch(spark: SparkSession, path: str) -> None:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.create(hpath, True).close()
+
+
+def cut_lineage(df):
+    """Materialize ``df`` in the shared checkpoint folder and continue from there.
+
+    Used where a plan reads the same expensive intermediate result several
+    times (self-joins): the result is computed once, survives executor loss,
+    and later stages start from the files instead of recomputing the lineage.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/lineage")
+    return df.checkpoint(eager=True)

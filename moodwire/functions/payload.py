@@ -39,67 +39,75 @@ def _kind(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def _ts_text(element: Column) -> Column:
-    return F.variant_get(element["timestamp"], "$", "string")
+def payload_shape(payload: Column) -> Column:
+    """The payload read as ``array<map<string, variant>>``; null unless it parses so."""
+    return F.from_json(payload, PAYLOAD_SHAPE, _JSON_OPTIONS)
 
 
-def _is_cut(element: Column) -> Column:
-    """True for the element that ends the kept prefix."""
-    ts = element["timestamp"]
-    return (
-        element.isNull()
-        | ts.isNull()
-        | (_kind(ts) == F.lit("VOID"))
-        | ((_kind(ts) == F.lit("STRING")) & _ts_text(element).rlike(BLANK))
-    )
+def classify_elements(shape: Column) -> Column:
+    """Describe every element once: its flags, timestamp kind and decoded values."""
+    allowed = F.array(*[F.lit(k) for k in MESSAGE_FIELDS])
 
+    def describe(e: Column) -> Column:
+        ts = e["timestamp"]
+        kind = _kind(ts)
+        return F.struct(
+            e.isNull().alias("is_null"),
+            F.coalesce(F.exists(F.map_keys(e), lambda k: ~F.array_contains(allowed, k)),
+                       F.lit(False)).alias("unknown_key"),
+            F.coalesce(F.exists(F.map_values(e), lambda v: _kind(v).rlike(BAD_VALUE_KIND)),
+                       F.lit(False)).alias("bad_value"),
+            kind.alias("ts_kind"),
+            F.variant_get(ts, "$", "string").alias("ts_text"),
+            F.try_variant_get(ts, "$", "double").alias("ts_number"),
+            F.variant_get(e["text"], "$", "string").alias("text"),
+            F.variant_get(e["channel"], "$", "string").alias("channel"),
+        )
 
-def _has_unknown_key(element: Column) -> Column:
-    allowed = F.array(*[F.lit(k) for k in MESSAGE_FIELDS])
-    return F.exists(F.map_keys(element), lambda k: ~F.array_contains(allowed, k))
+    return F.transform(shape, describe)
 
 
-def _has_bad_value(element: Column) -> Column:
-    return F.exists(F.map_values(element), lambda v: _kind(v).rlike(BAD_VALUE_KIND))
+def _is_cut(d: Column) -> Column:
+    """True for the element that ends the kept prefix."""
+    return (
+        d["is_null"]
+        | d["ts_kind"].isNull()
+        | (d["ts_kind"] == F.lit("VOID"))
+        | ((d["ts_kind"] == F.lit("STRING")) & d["ts_text"].rlike(BLANK))
+    )
 
 
-def _has_bad_timestamp(element: Column) -> Column:
-    ts = element["timestamp"]
-    text = _ts_text(element)
+def _has_bad_timestamp(d: Column) -> Column:
+    text = d["ts_text"]
     return F.coalesce(
-        (_kind(ts) == F.lit("STRING")) & ~text.rlike(BLANK) & ~text.rlike(DECIMAL_NUMBER),
+        (d["ts_kind"] == F.lit("STRING")) & ~text.rlike(BLANK) & ~text.rlike(DECIMAL_NUMBER),
         F.lit(False),
     )
 
 
-def _ts_seconds(element: Column) -> Column:
-    ts = element["timestamp"]
-    return F.when(_kind(ts) == F.lit("STRING"), _ts_text(element).try_cast("double")).otherwise(
-        F.try_variant_get(ts, "$", "double")
-    )
+def _ts_seconds(d: Column) -> Column:
+    return F.when(d["ts_kind"] == F.lit("STRING"), d["ts_text"].try_cast("double")).otherwise(d["ts_number"])
 
 
-def parse_payload(payload: Column) -> Column:
-    """Parse one payload column.
+def parse_elements(payload: Column, shape: Column, elements: Column) -> Column:
+    """Decide acceptance and cut of a payload from its classified elements.
 
     Returns ``struct<accepted: boolean, lost: string, reason: string, kept: int,
     messages: array<struct<position, ts_seconds, text, channel>>>`` where
     ``lost`` is null (nothing lost), ``'payload'`` (rejected whole) or
     ``'tail'`` (cut after ``kept`` elements), and ``reason`` names the rule.
     """
-    shape = F.from_json(payload, PAYLOAD_SHAPE, _JSON_OPTIONS)
     starts_as_array = F.coalesce(payload.rlike(r"^[ \t\r\n]*\["), F.lit(False))
     well_formed = shape.isNotNull() & starts_as_array
 
-    unknown_key = F.exists(shape, lambda e: F.coalesce(_has_unknown_key(e), F.lit(False)))
-    bad_value = F.exists(shape, lambda e: F.coalesce(_has_bad_value(e), F.lit(False)))
-    bad_ts = F.exists(shape, lambda e: _has_bad_timestamp(e))
-    accepted = well_formed & ~unknown_key & ~bad_value & ~bad_ts
-    accepted = F.coalesce(accepted, F.lit(False))
+    unknown_key = F.exists(elements, lambda d: d["unknown_key"])
+    bad_value = F.exists(elements, lambda d: d["bad_value"])
+    bad_ts = F.exists(elements, _has_bad_timestamp)
+    accepted = F.coalesce(well_formed & ~unknown_key & ~bad_value & ~bad_ts, F.lit(False))
 
-    cut_at = F.array_position(F.transform(shape, _is_cut), True)  # 1-based, 0 = none
-    kept = F.when(cut_at == 0, F.size(shape)).otherwise(cut_at - 1).cast("int")
-    cut_element = F.element_at(shape, cut_at.cast("int"))
+    cut_at = F.array_position(F.transform(elements, _is_cut), True)  # 1-based, 0 = none
+    kept = F.when(cut_at == 0, F.size(elements)).otherwise(cut_at - 1).cast("int")
+    cut_is_null = F.element_at(elements, cut_at.cast("int"))["is_null"]
 
     reparsed = F.try_parse_json(payload)
     reject_reason = (
@@ -111,15 +119,15 @@ def parse_payload(payload: Column) -> Column:
         .when(bad_value, F.lit("bad_value"))
         .otherwise(F.lit("bad_timestamp"))
     )
-    tail_reason = F.when(cut_element.isNull(), F.lit("null_element")).otherwise(F.lit("missing_timestamp"))
+    tail_reason = F.when(cut_is_null, F.lit("null_element")).otherwise(F.lit("missing_timestamp"))
 
     messages = F.transform(
-        F.slice(shape, 1, kept),
-        lambda e, i: F.struct(
+        F.slice(elements, 1, kept),
+        lambda d, i: F.struct(
             i.cast("int").alias("position"),
-            _ts_seconds(e).alias("ts_seconds"),
-            F.variant_get(e["text"], "$", "string").alias("text"),
-            F.variant_get(e["channel"], "$", "string").alias("channel"),
+            _ts_seconds(d).alias("ts_seconds"),
+            d["text"].alias("text"),
+            d["channel"].alias("channel"),
         ),
     )
     empty = F.array().cast("array<struct<position:int,ts_seconds:double,text:string,channel:string>>")
@@ -130,3 +138,14 @@ def parse_payload(payload: Column) -> Column:
         F.when(accepted, kept).otherwise(F.lit(0)).alias("kept"),
         F.when(accepted, messages).otherwise(empty).alias("messages"),
     )
+
+
+def parse_payload(payload: Column) -> Column:
+    """Parse one payload column in a single expression (see :func:`parse_elements`).
+
+    DataFrame code should prefer :func:`moodwire.operators.parse.with_parsed`,
+    which materializes the parsed array and element descriptions as columns so
+    that each is computed once per row.
+    """
+    shape = payload_shape(payload)
+    return parse_elements(payload, shape, classify_elements(shape))

@@ -35,7 +35,7 @@ def channel_directory(lists: DataFrame) -> DataFrame:
     """One row per channel element of every successful list response (saved copies included)."""
     ok = successful_lists(lists)
     rows = ok.select("response_id", "export_run_id", "team_id", "fetched_at",
-                     F.explode("_b.channels").alias("c"),
+                     F.explode_outer("_b.channels").alias("c"),
                      F.coalesce(F.length("_b.response_metadata.next_cursor") > 0, F.lit(False)).alias("has_more"))
     return rows.where(F.col("c").isNotNull()).select(
         "response_id", "export_run_id", "team_id", "fetched_at",
@@ -69,8 +69,8 @@ def history_messages(histories: DataFrame, lists: DataFrame) -> DataFrame:
     """One row per message element of every counted history (saved copies included)."""
     counted = counted_histories(histories, lists)
     rows = counted.select("response_id", "team_id", "channel_id", "channel",
-                          F.posexplode("_b.messages").alias("position", "m"))
-    return rows.select("response_id", "team_id", "channel_id", "channel", F.col("position").cast("int"),
+                          F.posexplode_outer("_b.messages").alias("position", "m"))
+    return rows.where(F.col("position").isNotNull()).select("response_id", "team_id", "channel_id", "channel", F.col("position").cast("int"),
                        F.col("m.ts").alias("ts"), F.col("m.text").alias("text"), F.col("m.user").alias("user"),
                        F.col("m.subtype").alias("subtype"), F.col("m.thread_ts").alias("thread_ts"))
 
@@ -140,7 +140,7 @@ def message_versions(histories: DataFrame, lists: DataFrame) -> DataFrame:
     """Every message of every counted history, with the version order key."""
     counted = counted_histories(histories, lists)
     return counted.select("team_id", "channel_id", "channel", "export_run_id", "response_id", "fetched_at",
-                          F.explode("_b.messages").alias("m")).where(F.col("m.ts").isNotNull())
+                          F.explode_outer("_b.messages").alias("m")).where(F.col("m.ts").isNotNull())
 
 
 def merge_versions(versions: DataFrame) -> DataFrame:
@@ -267,7 +267,7 @@ def mention_counts(merged: DataFrame) -> DataFrame:
     per_row = F.transform(F.array_distinct(users), lambda u: F.struct(
         u.alias("u"), F.size(F.filter(users, lambda x: x == u)).alias("n")))
     rows = merged.select("team_id", "channel_id", _ts_month(F.col("ts")).alias("month"),
-                         F.explode(per_row).alias("x"))
+                         F.explode_outer(per_row).alias("x")).where(F.col("x").isNotNull())
     return rows.groupBy("team_id", "channel_id", "month", F.col("x.u").alias("mentioned")).agg(
         F.sum("x.n").cast("long").alias("mentions"), F.count(F.lit(1)).alias("messages"))
 

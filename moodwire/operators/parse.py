@@ -9,19 +9,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.functions.payload import parse_payload
+from moodwire.functions.payload import classify_elements, parse_elements, payload_shape
 from moodwire.functions.timefmt import utc_second_text
 from moodwire.schemas import RESULT_COLUMNS
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small batch input over all cores before CPU-heavy parsing.
+
+    A scan yields one partition per file split; a file with a single row group
+    is one split however many cores there are. Large inputs already have more
+    splits than cores, so this adds no shuffle for them.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def with_parsed(df: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Add a ``_parsed`` struct column describing the payload (see :func:`parse_payload`)."""
-    return df.withColumn("_parsed", parse_payload(F.col(payload_col)))
+    staged = spread(df).withColumn("_shape", payload_shape(F.col(payload_col)))
+    staged = staged.withColumn("_elements", classify_elements(F.col("_shape")))
+    parsed = staged.withColumn("_parsed", parse_elements(F.col(payload_col), F.col("_shape"), F.col("_elements")))
+    return parsed.drop("_shape", "_elements")
 
 
 def parsed_messages(parsed: DataFrame, *keep: str) -> DataFrame:
-    """One row per kept message of an already parsed frame."""
-    return parsed.select(*keep, F.inline(F.col("_parsed.messages")))
+    """One row per kept message of an already parsed frame.
+
+    ``inline_outer`` plus a filter, rather than ``inline``: the optimizer infers
+    a non-empty-array filter from an inner generator and would push a copy of
+    the whole parse below any repartition, parsing every payload twice.
+    """
+    rows = parsed.select(*keep, F.inline_outer(F.col("_parsed.messages")))
+    return rows.where(F.col("position").isNotNull())
 
 
 def parse_deliveries(deliveries: DataFrame) -> DataFrame:

@@ -177,7 +177,8 @@ def _per_row_counts(items: Column) -> Column:
 
 
 def _usage(results: DataFrame, items: Column, name: str, uses: str) -> DataFrame:
-    exploded = results.select("channel", F.explode(_per_row_counts(items)).alias("_u"))
+    exploded = results.select("channel", F.explode_outer(_per_row_counts(items)).alias("_u")) \
+        .where(F.col("_u").isNotNull())
     return exploded.groupBy("channel", F.col("_u.item").alias(name)).agg(
         F.sum("_u.n").cast("long").alias(uses), F.count(F.lit(1)).alias("messages"))
 
@@ -204,7 +205,8 @@ def message_length_histogram(results: DataFrame) -> DataFrame:
 
 
 def top_terms_per_channel(results: DataFrame, k: int = 20) -> DataFrame:
-    words = results.where(F.col("channel").isNotNull()).select("channel", F.explode(tokens(F.col("text"))).alias("token"))
+    words = results.where(F.col("channel").isNotNull()) \
+        .select("channel", F.explode_outer(tokens(F.col("text"))).alias("token")).where(F.col("token").isNotNull())
     counts = words.groupBy("channel", "token").agg(F.count(F.lit(1)).alias("occurrences"))
     w = Window.partitionBy("channel").orderBy(F.col("occurrences").desc(), F.col("token").asc())
     return counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k) \

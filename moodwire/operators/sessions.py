@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodwire.config import cut_lineage
+
 DAY_MICROS = 86_400_000_000
 
 
@@ -26,6 +28,8 @@ def conversation_sessions(messages: DataFrame, gap_seconds: int = 1800) -> DataF
     m = messages.where(F.col("channel").isNotNull() & F.col("ts_seconds").isNotNull()).select(
         "channel", F.round(F.col("ts_seconds") * F.lit(1_000_000.0)).cast("long").alias("t"), "score")
     m = m.withColumn("bucket", F.floor(F.col("t") / F.lit(DAY_MICROS)).cast("long"))
+    # The plan below reads the messages three times; compute them once.
+    m = cut_lineage(m)
 
     in_bucket = Window.partitionBy("channel", "bucket").orderBy("t")
     m = m.withColumn("prev_t", F.lag("t").over(in_bucket))

@@ -22,6 +22,7 @@ from moodwire.config import new_work_dir
 from moodwire.operators.parse import (archive_files_once, message_times, parsed_messages, rejects,
                                       split_scorable, with_parsed)
 from moodwire.schemas import RESULT_COLUMNS
+from moodwire.operators.merge import merge_scored
 from moodwire.sinks.tables import StreamAppend, replace_table_rows, require_table
 
 QUARANTINE_DDL = "source STRING, id BIGINT, raw STRING, lost STRING, kept INT, reason STRING"
@@ -89,28 +90,33 @@ def run_batch_load(spark: SparkSession, files: DataFrame, scorer, target_table:
     return written
 
 
-def stream_batch_outputs(batch: DataFrame, scorer, target_table: str,
-                         quarantine_table: str | None) -> dict[str, DataFrame]:
-    """The rows one micro-batch of deliveries adds to each table."""
+def stream_batch_outputs(batch: DataFrame, scorer, target_table: str, quarantine_table: str | None,
+                         message_rejects_table: str | None = None) -> dict[str, DataFrame]:
+    """The rows one micro-batch of deliveries adds to each table.
+
+    Rejected payloads and cut tails go to ``quarantine_table``; single messages
+    that cannot be scored (null text, unusable time) to ``message_rejects_table``.
+    """
     parsed = with_parsed(batch)
     messages = parsed_messages(parsed, "message_id", "arrival_time")
     rows, bad = score_messages(messages, scorer)
     out = {target_table: rows}
     if quarantine_table:
-        payload_rejects = rejects(parsed, "stream", "message_id", "payload", "arrival_time")
-        message_rejects = bad.select(
+        out[quarantine_table] = rejects(parsed, "stream", "message_id", "payload", "arrival_time").select(
+            "id", "arrival_time", "raw", "lost", "kept", "reason")
+    if message_rejects_table:
+        out[message_rejects_table] = bad.select(
             F.col("message_id").alias("id"), "arrival_time",
             F.to_json(F.struct("ts_seconds", "text", "channel")).alias("raw"),
             F.lit("message").alias("lost"), F.col("position").alias("kept"),
             F.col("_reject").alias("reason"))
-        out[quarantine_table] = payload_rejects.select(
-            "id", "arrival_time", "raw", "lost", "kept", "reason").unionByName(message_rejects)
     return out
 
 
 def start_streaming_load(spark: SparkSession, deliveries: DataFrame, scorer, target_table: str,
                          checkpoint_dir: str, quarantine_table: str | None = None,
-                         window_seconds: int = 5, available_now: bool = True) -> StreamingQuery:
+                         window_seconds: int = 5, available_now: bool = True,
+                         message_rejects_table: str | None = None) -> StreamingQuery:
     """Append scored stream messages to the existing ``target_table``.
 
     Deliveries are assigned to tumbling ``window_seconds`` windows of
@@ -119,14 +125,26 @@ def start_streaming_load(spark: SparkSession, deliveries: DataFrame, scorer, tar
     late rows all yield their messages. Progress lives in ``checkpoint_dir``.
     """
     require_table(spark, target_table)
-    if quarantine_table:
-        ensure_quarantine_table(spark, quarantine_table, STREAM_QUARANTINE_DDL,
-                                f"{checkpoint_dir}/quarantine-table")
+    for table, folder in ((quarantine_table, "quarantine-table"), (message_rejects_table, "message-rejects")):
+        if table:
+            ensure_quarantine_table(spark, table, STREAM_QUARANTINE_DDL, f"{checkpoint_dir}/{folder}")
     if hasattr(scorer, "map_column"):
         scorer.map_column()  # resolve the lexicon once, on the driver, before the first batch
     windowed = deliveries.withColumn("window", F.window("arrival_time", f"{window_seconds} seconds"))
-    sink = StreamAppend(spark, lambda b: stream_batch_outputs(b, scorer, target_table, quarantine_table),
+    sink = StreamAppend(spark, lambda b: stream_batch_outputs(b, scorer, target_table, quarantine_table,
+                                                              message_rejects_table),
                         f"{checkpoint_dir}/commits")
     writer = windowed.writeStream.foreachBatch(sink).option("checkpointLocation", f"{checkpoint_dir}/state")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
     return writer.start()
+
+
+def merge_into_result_table(spark: SparkSession, incoming: DataFrame, target_table: str) -> int:
+    """Upsert scored rows into the existing result table by (timestamp, channel, text).
+
+    The merged rows are staged before the table is replaced, so reading the
+    table while rewriting it is safe and a failure leaves the old rows.
+    """
+    require_table(spark, target_table)
+    merged = merge_scored(spark.table(target_table), incoming.select(*RESULT_COLUMNS))
+    return replace_table_rows(spark, merged, target_table)

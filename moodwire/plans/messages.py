@@ -68,3 +68,14 @@ def scored_stream_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     messages = parse.parsed_messages(parsed, "message_id", "arrival_time", "publish_time")
     timed = parse.message_times(messages).where(F.col("text").isNotNull() & F.col("timestamp").isNotNull())
     return lexicon_scorer(spark, base_dir)(timed, "text")
+
+
+def result_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keys of the result table whose counts differ from what the batch load would write."""
+    from moodwire.operators.merge import reconcile
+    from moodwire.plans.loads import batch_rows
+
+    expected, _, _ = batch_rows(read_table(spark, base_dir, "archive_files"), lexicon_scorer(spark, base_dir))
+    actual = read_table(spark, base_dir, "sentiment_output")
+    return reconcile(expected, actual).select(
+        "timestamp", "channel", "text", "expected", "actual", "status")

@@ -47,9 +47,14 @@ def read_delivery_stream(spark: SparkSession, path: str, max_files_per_trigger:
     ``path`` is a folder (or glob) that Parquet delivery files land in, or one
     such file. Any other source with the same columns (for instance Kafka's
     ``value`` and ``timestamp`` renamed to ``payload`` and ``arrival_time``)
-    plugs into the same transformations.
+    plugs into the same transformations. A single file can only be read by
+    one task, so its rows are spread over all cores before parsing.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(_stream_glob(path))
+    glob = _stream_glob(path)
+    stream = reader.parquet(glob)
+    if glob != path:
+        stream = stream.repartition(spark.sparkContext.defaultParallelism)
+    return stream

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodwire.operators.parse import message_times, parsed_messages, with_parsed
-from moodwire.plans.loads import stream_batch_outputs
+from moodwire.plans.loads import STREAM_QUARANTINE_DDL, ensure_quarantine_table, stream_batch_outputs
 from moodwire.sinks.tables import ChangelogSink, StreamAppend, latest_rows, require_table
 
 
@@ -129,6 +129,8 @@ def deduplicated_load(spark: SparkSession, deliveries: DataFrame, scorer, target
                       available_now: bool = True) -> StreamingQuery:
     """Streaming load writing each queue message once despite redeliveries and duplicate rows."""
     require_table(spark, target_table)
+    if quarantine_table:
+        ensure_quarantine_table(spark, quarantine_table, STREAM_QUARANTINE_DDL, f"{checkpoint_dir}/quarantine-table")
     if hasattr(scorer, "map_column"):
         scorer.map_column()
     once = first_deliveries(deliveries, horizon)
