@@ -31,8 +31,10 @@ def conversation_sessions(messages: DataFrame, gap_seconds: int = 1800) -> DataF
     # The plan below reads the messages three times; compute them once.
     m = cut_lineage(m)
 
+    # RANGE frames treat messages with equal times as peers, so ties always
+    # fall into the same session whatever order the sort leaves them in.
     in_bucket = Window.partitionBy("channel", "bucket").orderBy("t")
-    m = m.withColumn("prev_t", F.lag("t").over(in_bucket))
+    m = m.withColumn("prev_t", F.max("t").over(in_bucket.rangeBetween(Window.unboundedPreceding, -1)))
 
     # Per-bucket summary, ordered per channel: small (channels x days).
     buckets = m.groupBy("channel", "bucket").agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"))
@@ -49,7 +51,7 @@ def conversation_sessions(messages: DataFrame, gap_seconds: int = 1800) -> DataF
     carried = Window.partitionBy("channel").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumn("carry_in", F.max("last_start").over(carried))
 
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
+    running = in_bucket.rangeBetween(Window.unboundedPreceding, 0)
     m = m.join(summary.select("channel", "bucket", "carry_in"), ["channel", "bucket"]) \
         .withColumn("session", F.coalesce(F.max(F.when(F.col("starts"), F.col("t"))).over(running),
                                           F.col("carry_in")))
