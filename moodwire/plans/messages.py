@@ -79,3 +79,13 @@ def result_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     actual = read_table(spark, base_dir, "sentiment_output")
     return reconcile(expected, actual).select(
         "timestamp", "channel", "text", "expected", "actual", "status")
+
+
+def approx_top_terms(spark: SparkSession, base_dir: str, k: int = 4000) -> DataFrame:
+    """Heavy-hitter tokens of all streamed message texts, from one bounded-memory pass."""
+    from moodwire.functions.sentiment import tokens
+    from moodwire.operators.approx import heavy_hitters
+
+    texts = parse_stream_payloads(spark, base_dir).where(F.col("text").isNotNull())
+    words = texts.select(F.explode_outer(tokens(F.col("text"))).alias("token")).where(F.col("token").isNotNull())
+    return heavy_hitters(words, k)

@@ -119,3 +119,17 @@ def lexicon_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 def format_result_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """One readable line per result row: text, score and magnitude."""
     return R.format_result_summary(result_table(spark, base_dir))
+
+
+def near_duplicate_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clusters of near-identical texts (Jaccard >= 0.8 on token triples), such as bot posts."""
+    from moodwire.operators.similarity import near_duplicate_clusters as clusters
+
+    return clusters(result_table(spark, base_dir))
+
+
+def channel_sentiment_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Channel profiles: k-means clusters of each channel's daily sentiment behaviour."""
+    from moodwire.operators.profiles import channel_profiles
+
+    return channel_profiles(result_table(spark, base_dir))
