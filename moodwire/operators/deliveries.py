@@ -2,30 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodwire.functions.timefmt import utc_date, utc_hour
 from moodwire.operators.parse import parsed_messages, rejects, with_parsed
 
 
-def delivery_latency_report(deliveries: DataFrame) -> DataFrame:
-    """Exact nearest-rank delivery-delay percentiles per UTC publish hour.
+def exact_percentiles(values: DataFrame, group: str, value: str, percents: list[float]) -> DataFrame:
+    """Exact nearest-rank percentiles per group: ``(group, p, value)``.
 
-    ``percentile_disc`` keeps a value -> count map per group and merges the
-    partial maps, so duplicate delays cost nothing and the map-side step
-    shrinks each hour before the shuffle.
+    The value at rank ``ceil(p * n)`` is found in two steps that never hold a
+    group's raw rows in one task. First, counts per whole-unit bucket
+    (``floor(value)``) and a running sum over them locate the bucket holding
+    each target rank. Then only rows of those few buckets are counted per
+    exact value, and a running sum picks the value. Both running sums range
+    over distinct values (bounded by the value range), not over rows.
     """
+    v = values.select(F.col(group).alias("g"), F.col(value).alias("v")).where(F.col("v").isNotNull())
+    v = v.withColumn("b", F.floor("v"))
+    n = v.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
+    targets = n.select("g", F.explode(F.array(*[
+        F.struct(F.lit(p).alias("p"), F.ceil(F.lit(p) * F.col("n")).cast("long").alias("r")) for p in percents
+    ])).alias("t")).select("g", "t.p", "t.r")
+    coarse = v.groupBy("g", "b").agg(F.count(F.lit(1)).alias("c"))
+    running = Window.partitionBy("g").orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
+    coarse = coarse.withColumn("end", F.sum("c").over(running))
+    hit = targets.join(coarse, "g").where((F.col("end") - F.col("c") < F.col("r")) & (F.col("r") <= F.col("end"))) \
+        .select("g", "p", "b", (F.col("r") - (F.col("end") - F.col("c"))).alias("r_in"))
+    fine = v.join(hit.select("g", "b").distinct(), ["g", "b"]).groupBy("g", "b", "v").agg(
+        F.count(F.lit(1)).alias("c"))
+    running_fine = Window.partitionBy("g", "b").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    fine = fine.withColumn("end", F.sum("c").over(running_fine))
+    picked = hit.join(fine, ["g", "b"]).where(
+        (F.col("end") - F.col("c") < F.col("r_in")) & (F.col("r_in") <= F.col("end")))
+    return picked.select(F.col("g").alias(group), "p", F.col("v").alias(value))
+
+
+def delivery_latency_report(deliveries: DataFrame) -> DataFrame:
+    """Exact nearest-rank delivery-delay percentiles per UTC publish hour."""
     delay = ((F.unix_micros("arrival_time") - F.unix_micros("publish_time")) / F.lit(1000.0)).alias("delay")
     rows = deliveries.select(utc_hour(F.col("publish_time")).alias("hour"), delay, "delivery_attempt")
-    return rows.groupBy("hour").agg(
+    stats = rows.groupBy("hour").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.count_if(F.col("delivery_attempt") > 1).cast("long").alias("redeliveries"),
-        F.expr("percentile_disc(0.50) WITHIN GROUP (ORDER BY delay)").alias("p50_ms"),
-        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY delay)").alias("p95_ms"),
-        F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY delay)").alias("p99_ms"),
         F.max("delay").alias("max_ms"),
     )
+    pct = exact_percentiles(rows, "hour", "delay", [0.50, 0.95, 0.99]).groupBy("hour").agg(
+        *[F.max(F.when(F.col("p") == p, F.col("delay"))).alias(name)
+          for p, name in ((0.50, "p50_ms"), (0.95, "p95_ms"), (0.99, "p99_ms"))])
+    return stats.join(pct, "hour", "left").select(
+        "hour", "deliveries", "redeliveries", "p50_ms", "p95_ms", "p99_ms", "max_ms")
 
 
 def redelivery_report(deliveries: DataFrame) -> DataFrame:
