@@ -85,13 +85,15 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def cut_lineage(df):
-    """Materialize ``df`` in the shared checkpoint folder and continue from there.
+    """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
 
     Used where a plan reads the same expensive intermediate result several
-    times (self-joins): the result is computed once, survives executor loss,
-    and later stages start from the files instead of recomputing the lineage.
+    times (self-joins, iterations, a file write plus a returned frame): the
+    result is computed exactly once, survives executor loss, and later stages
+    start from the files instead of recomputing the lineage. The folder is
+    scratch space of the checkpoint root, like Spark's own checkpoints.
     """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/lineage")
-    return df.checkpoint(eager=True)
+    path = new_work_dir(spark, "lineage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

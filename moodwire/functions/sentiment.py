@@ -47,19 +47,34 @@ def _q(v: Column) -> Column:
     return F.round(F.lit(1000.0) * v / F.sqrt(v * v + F.lit(15.0)), 0)
 
 
+# Sentence breaks become this marker token, so one pass over one token array
+# sees both the tokens and the sentence borders. The character is neither a
+# letter nor a break, so any occurrence in the text is blanked out first.
+_BREAK_MARK = "\u0001"
+
+
 def lexicon_sentiment(text: Column, lexicon: Column) -> Column:
-    """``struct<score: double, magnitude: double>`` of ``text``; null for null text."""
-    sentence_valences = F.transform(
-        sentences(text),
-        lambda s: F.aggregate(
-            F.regexp_extract_all(s, F.lit(TOKEN), 0),
-            F.lit(0).cast("long"),
-            lambda acc, t: acc + F.coalesce(F.element_at(lexicon, t), F.lit(0)).cast("long"),
-        ),
-    )
-    total = F.aggregate(sentence_valences, F.lit(0).cast("long"), lambda acc, v: acc + v)
-    magnitude = F.aggregate(sentence_valences, F.lit(0.0), lambda acc, v: acc + F.abs(_q(v)))
-    return F.when(
-        text.isNotNull(),
-        F.struct((_q(total) / F.lit(1000.0)).alias("score"), (magnitude / F.lit(1000.0)).alias("magnitude")),
-    )
+    """``struct<score: double, magnitude: double>`` of ``text``; null for null text.
+
+    A single ``aggregate`` walks the tokens once, carrying the text's total
+    valence, the current sentence's valence and the magnitude so far.
+    """
+    clean = normalized_text(F.replace(text, F.lit(_BREAK_MARK), F.lit(" ")))
+    marked = F.regexp_replace(clean, SENTENCE_BREAK, f" {_BREAK_MARK} ")
+    items = F.regexp_extract_all(marked, F.lit(f"{TOKEN}|{_BREAK_MARK}"), 0)
+    zero = F.lit(0).cast("long")
+    start = F.struct(zero.alias("total"), zero.alias("current"), F.lit(0.0).alias("magnitude"))
+
+    def step(acc: Column, item: Column) -> Column:
+        valence = F.coalesce(F.element_at(lexicon, item), F.lit(0)).cast("long")
+        sentence_end = F.struct(acc["total"].alias("total"), zero.alias("current"),
+                                (acc["magnitude"] + F.abs(_q(acc["current"]))).alias("magnitude"))
+        token = F.struct((acc["total"] + valence).alias("total"), (acc["current"] + valence).alias("current"),
+                         acc["magnitude"].alias("magnitude"))
+        return F.when(item == F.lit(_BREAK_MARK), sentence_end).otherwise(token)
+
+    def finish(acc: Column) -> Column:
+        return F.struct((_q(acc["total"]) / F.lit(1000.0)).alias("score"),
+                        ((acc["magnitude"] + F.abs(_q(acc["current"]))) / F.lit(1000.0)).alias("magnitude"))
+
+    return F.when(text.isNotNull(), F.aggregate(items, start, step, finish))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodwire.config import new_work_dir
 from moodwire.operators import results as R
 from moodwire.operators.lexicon import normalized_lexicon
 from moodwire.operators.score import LexiconScorer
@@ -116,9 +117,11 @@ def lexicon_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.lexicon_coverage(result_table(spark, base_dir), scorer.map_column())
 
 
-def format_result_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One readable line per result row: text, score and magnitude."""
-    return R.format_result_summary(result_table(spark, base_dir))
+def format_result_summary(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One readable line per result row (text, score, magnitude), also written to a text sink."""
+    summary = R.format_result_summary(result_table(spark, base_dir))
+    R.write_summary_lines(summary, out_dir or new_work_dir(spark, "result-summary"))
+    return summary
 
 
 def near_duplicate_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
