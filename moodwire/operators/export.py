@@ -280,3 +280,25 @@ def channel_join_growth(merged: DataFrame) -> DataFrame:
 
 def thread_starts(merged: DataFrame) -> DataFrame:
     return merged.where(F.col("thread_ts") == F.col("ts"))
+
+
+ARCHIVE_TABLE_DDL = ("team_id STRING, channel_id STRING, ts STRING, channel STRING, text STRING, edited BOOLEAN, "
+                     "subtype STRING, user STRING, thread_ts STRING, reply_count INT, version_at TIMESTAMP, "
+                     "version_id BIGINT, first_seen_at TIMESTAMP, last_seen_at TIMESTAMP")
+
+
+def upsert_history_archive(spark, incoming: DataFrame, table: str, location: str | None = None) -> None:
+    """Merge history messages into the archive table by (team_id, channel_id, ts).
+
+    The archive table is this job's own and is created when missing. The merged
+    rows are staged before the table is rewritten, so the old rows survive a
+    failure; merging the same messages again changes nothing.
+    """
+    from moodwire.sinks.tables import replace_table_rows
+
+    if not spark.catalog.tableExists(table):
+        where = f" LOCATION '{location}'" if location else ""
+        spark.sql(f"CREATE TABLE {table} ({ARCHIVE_TABLE_DDL}) USING parquet{where}")
+    existing = spark.table(table)
+    merged = merge_into_archive(existing, incoming.select(*existing.columns))
+    replace_table_rows(spark, merged, table)
