@@ -85,3 +85,23 @@ def test_classifier_beats_majority_on_held_out_texts(spark, data_root, work_dir)
     loaded = C.load(os.path.join(work_dir, "model"))
     scored = C.predict(loaded, test, messages.lexicon_scorer(spark, sf))
     assert scored.where((F.col("score") < -1) | (F.col("score") > 1) | (F.col("magnitude") < 0)).count() == 0
+
+
+def test_sampled_mean_interval_covers_exact_mean(spark):
+    from moodwire.operators.results import sampled_channel_sentiment
+
+    rows = spark.range(1_200_000).select(
+        F.format_string("2026-01-01 00:%02d:%02d", (F.col("id") / 60 % 60).cast("int"),
+                        (F.col("id") % 60).cast("int")).alias("timestamp"),
+        F.concat(F.lit("c"), (F.col("id") % 30).cast("string")).alias("channel"),
+        F.concat(F.lit("message "), F.col("id").cast("string")).alias("text"),
+        F.sin(F.col("id") * 7.3).alias("score"),
+        F.abs(F.cos(F.col("id"))).alias("magnitude"))
+    exact = {r.channel: r.m for r in rows.groupBy("channel").agg(F.avg("score").alias("m")).collect()}
+    sampled = sampled_channel_sentiment(rows).collect()
+    assert len(sampled) == 30
+    assert all(300 <= r.sampled <= 520 for r in sampled)
+    covered = sum(r.ci_low <= exact[r.channel] <= r.ci_high for r in sampled)
+    assert covered >= 27
+    again = {r.channel: r.sampled for r in sampled_channel_sentiment(rows).collect()}
+    assert again == {r.channel: r.sampled for r in sampled}
