@@ -97,7 +97,12 @@ def stream_batch_outputs(batch: DataFrame, scorer, target_table: str, quarantine
     Rejected payloads and cut tails go to ``quarantine_table``; single messages
     that cannot be scored (null text, unusable time) to ``message_rejects_table``.
     """
-    parsed = with_parsed(batch)
+    return outputs_from_parsed(with_parsed(batch), scorer, target_table, quarantine_table, message_rejects_table)
+
+
+def outputs_from_parsed(parsed: DataFrame, scorer, target_table: str, quarantine_table: str | None,
+                        message_rejects_table: str | None = None) -> dict[str, DataFrame]:
+    """The rows an already parsed batch of deliveries adds to each table."""
     messages = parsed_messages(parsed, "message_id", "arrival_time")
     rows, bad = score_messages(messages, scorer)
     out = {target_table: rows}
@@ -131,9 +136,9 @@ def start_streaming_load(spark: SparkSession, deliveries: DataFrame, scorer, tar
     if hasattr(scorer, "map_column"):
         scorer.map_column()  # resolve the lexicon once, on the driver, before the first batch
     windowed = deliveries.withColumn("window", F.window("arrival_time", f"{window_seconds} seconds"))
-    sink = StreamAppend(spark, lambda b: stream_batch_outputs(b, scorer, target_table, quarantine_table,
-                                                              message_rejects_table),
-                        f"{checkpoint_dir}/commits")
+    sink = StreamAppend(spark, lambda p: outputs_from_parsed(p, scorer, target_table, quarantine_table,
+                                                             message_rejects_table),
+                        f"{checkpoint_dir}/commits", prepare=with_parsed)
     writer = windowed.writeStream.foreachBatch(sink).option("checkpointLocation", f"{checkpoint_dir}/state")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
     return writer.start()

@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,24 +61,32 @@ def append_rows(spark: SparkSession, df: DataFrame, table: str) -> None:
 class StreamAppend:
     """``foreachBatch`` writer appending each micro-batch to existing tables.
 
-    ``transform(batch_df)`` returns a dict ``{table: DataFrame}``; every frame
-    is appended to its table. ``commit_dir`` holds one marker per committed
-    batch id, written after the inserts, so a batch replayed after a restart is
-    skipped rather than appended twice.
+    ``transform(frame)`` returns a dict ``{table: DataFrame}``; every frame is
+    appended to its table. ``prepare(batch_df)`` (optional) computes the work
+    the outputs share, such as the parse; its result is persisted for the
+    writes and released after, so several tables cost one parse.
+    ``commit_dir`` holds one marker per committed batch id, written after the
+    inserts, so a batch replayed after a restart is skipped rather than
+    appended twice.
     """
 
-    def __init__(self, spark: SparkSession, transform, commit_dir: str):
+    def __init__(self, spark: SparkSession, transform, commit_dir: str, prepare=None):
         self.spark = spark
         self.transform = transform
         self.commit_dir = commit_dir
+        self.prepare = prepare
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         marker = f"{self.commit_dir}/{batch_id}"
         if path_exists(self.spark, marker):
             return
-        outputs = self.transform(batch_df)
-        for table, frame in outputs.items():
-            append_rows(self.spark, frame, table)
+        shared = (self.prepare(batch_df) if self.prepare else batch_df).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            outputs = self.transform(shared)
+            for table, frame in outputs.items():
+                append_rows(self.spark, frame, table)
+        finally:
+            shared.unpersist()
         touch(self.spark, marker)
 
 

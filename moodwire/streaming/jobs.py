@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodwire.operators.parse import message_times, parsed_messages, with_parsed
-from moodwire.plans.loads import STREAM_QUARANTINE_DDL, ensure_quarantine_table, stream_batch_outputs
+from moodwire.plans.loads import STREAM_QUARANTINE_DDL, ensure_quarantine_table, outputs_from_parsed
 from moodwire.sinks.tables import ChangelogSink, StreamAppend, latest_rows, require_table
 
 
@@ -134,8 +134,8 @@ def deduplicated_load(spark: SparkSession, deliveries: DataFrame, scorer, target
     if hasattr(scorer, "map_column"):
         scorer.map_column()
     once = first_deliveries(deliveries, horizon)
-    sink = StreamAppend(spark, lambda b: stream_batch_outputs(b, scorer, target_table, quarantine_table),
-                        f"{checkpoint_dir}/commits")
+    sink = StreamAppend(spark, lambda p: outputs_from_parsed(p, scorer, target_table, quarantine_table),
+                        f"{checkpoint_dir}/commits", prepare=with_parsed)
     return _run(once, sink, f"{checkpoint_dir}/state", "append", available_now)
 
 
