@@ -121,3 +121,96 @@ def failures(lists, histories):
                 continue
             out[(kind, r["export_run_id"], r["team_id"], err)] += 1
     return out
+
+
+def _month(ts):
+    import datetime as dt
+    try:
+        seconds = float(ts)
+    except (TypeError, ValueError):
+        return None
+    ms = int(seconds * 1000.0)
+    return (dt.datetime(1970, 1, 1) + dt.timedelta(seconds=ms // 1000)).strftime("%Y-%m")
+
+
+def winning_versions(histories, lists):
+    """(team, channel_id, ts) -> winning message dict."""
+    best = {}
+    for h, _, msgs in counted(histories, lists):
+        order = (h["fetched_at"], h["response_id"])
+        for m in msgs:
+            if m.get("ts") is None:
+                continue
+            k = (h["team_id"], h["channel_id"], m["ts"])
+            if k not in best or order > best[k][0]:
+                best[k] = (order, m)
+    return {k: m for k, (_, m) in best.items()}
+
+
+def mention_counts(histories, lists):
+    import re
+    out = collections.defaultdict(lambda: [0, 0])
+    for (team, cid, ts), m in winning_versions(histories, lists).items():
+        users = re.findall(r"<@([^|>]*)(?:\|[^>]*)?>", m.get("text") or "")
+        for u in set(users):
+            e = out[(team, cid, _month(ts), u)]
+            e[0] += users.count(u)
+            e[1] += 1
+    return {k: tuple(v) for k, v in out.items()}
+
+
+def join_growth(histories, lists):
+    out = collections.defaultdict(lambda: [0, set()])
+    for (team, cid, ts), m in winning_versions(histories, lists).items():
+        if m.get("subtype") == "channel_join":
+            e = out[(team, cid, _month(ts))]
+            e[0] += 1
+            if m.get("user") is not None:
+                e[1].add(m["user"])
+    return {k: (n, len(users)) for k, (n, users) in out.items()}
+
+
+def thread_starts(histories, lists):
+    return {k: (m.get("reply_count"), m.get("text")) for k, m in winning_versions(histories, lists).items()
+            if m.get("thread_ts") is not None and m.get("thread_ts") == k[2]}
+
+
+def edits(histories, lists):
+    versions = collections.defaultdict(list)
+    for h, _, msgs in counted(histories, lists):
+        for m in msgs:
+            if m.get("ts") is not None:
+                versions[(h["team_id"], h["channel_id"], m["ts"])].append(((h["fetched_at"], h["response_id"]), m.get("text")))
+    out = collections.Counter()
+    for k, vs in versions.items():
+        vs.sort(key=lambda v: v[0])
+        for (o1, t1), (o2, t2) in zip(vs, vs[1:]):
+            if t1 != t2:
+                out[(*k, t1, t2, o1[0], o2[0])] += 1
+    return out
+
+
+def freshness(histories, lists):
+    archives = final_archives(histories, lists)
+    latest = {}
+    for r in lists:
+        k = r["team_id"]
+        if k not in latest or (r["fetched_at"], r["response_id"]) > latest[k][0]:
+            latest[k] = ((r["fetched_at"], r["response_id"]), r["export_run_id"])
+    names = listed(lists)
+    per_run = {}
+    for h, name, _ in counted(histories, lists):
+        k = (h["team_id"], h["export_run_id"], h["channel_id"])
+        if k not in per_run or (h["fetched_at"], h["response_id"]) > per_run[k][0]:
+            per_run[k] = ((h["fetched_at"], h["response_id"]), name)
+    out = {}
+    for (team, name), (run, _) in archives.items():
+        cid, at = next((k[2], v[0][0]) for k, v in per_run.items() if k[0] == team and k[1] == run and v[1] == name)
+        latest_run = latest[team][1]
+        stale = run != latest_run
+        reason = None
+        if stale:
+            now = names.get((team, latest_run, cid))
+            reason = "renamed" if now is not None and now != name else ("not_listed" if now is None else "fetch_failed")
+        out[(team, name)] = (run, at, latest_run, stale, reason)
+    return out

@@ -43,3 +43,43 @@ def test_error_report(responses):
     got = {(r.kind, r.export_run_id, r.team_id, r.error): r.responses
            for r in X.export_error_report(lists, histories).collect()}
     assert got == dict(B.failures(lrows, hrows))
+
+
+def test_history_reports(spark, responses):
+    from moodwire.operators.score import LexiconScorer
+
+    lists, histories, lrows, hrows = responses
+    merged = X.merged_history(histories, lists)
+    got = {(r.team_id, r.channel_id, r.month, r.mentioned): (r.mentions, r.messages)
+           for r in X.mention_counts(merged).collect()}
+    assert got == B.mention_counts(hrows, lrows)
+    got = {(r.team_id, r.channel_id, r.month): (r.joins, r.joiners) for r in X.channel_join_growth(merged).collect()}
+    assert got == B.join_growth(hrows, lrows)
+    lexicon = spark.createDataFrame([("good", 1, None)], "term string, valence int, updated_at timestamp")
+    starts = LexiconScorer(lexicon)(X.thread_starts(merged), "text")
+    got = {(r.team_id, r.channel_id, r.ts): (r.reply_count, r.score is None) for r in starts.collect()}
+    assert got == {k: (rc, text is None) for k, (rc, text) in B.thread_starts(hrows, lrows).items()}
+
+
+def test_edits_and_freshness(responses):
+    lists, histories, lrows, hrows = responses
+    got = collections.Counter(tuple(r) for r in X.edited_message_report(histories, lists).collect())
+    assert got == B.edits(hrows, lrows)
+    got = {(r.team_id, r.channel): (r.refreshed_run, r.refreshed_at, r.latest_run, r.stale, r.reason)
+           for r in X.archive_freshness(histories, lists).collect()}
+    assert got == B.freshness(hrows, lrows)
+
+
+def test_chunks_rebuild_archives(responses):
+    lists, histories, _, _ = responses
+    archives = {(r.team_id, r.channel): [tuple(m) for m in r.messages]
+                for r in X.channel_archives(histories, lists).collect()}
+    chunks = collections.defaultdict(list)
+    for r in X.chunk_archives(X.channel_archives(histories, lists), 25).collect():
+        assert len(r.messages) <= 25
+        chunks[(r.team_id, r.channel)].append((r.chunk, [tuple(m) for m in r.messages]))
+    for k, parts in chunks.items():
+        parts.sort()
+        assert [c for c, _ in parts] == list(range(len(parts)))
+        assert [m for _, ms in parts for m in ms] == archives[k]
+    assert set(chunks) == set(archives)
