@@ -6,11 +6,15 @@ Steps, all distributed:
    shingles (consecutive token triples). Texts with identical shingle sets are
    collapsed into one node first (similarity 1), which removes the large
    groups of copied bot posts before any pair is formed.
-2. Candidate pairs come from prefix filtering (Chaudhuri et al., ICDE 2006):
+2. Candidates come from prefix filtering (Chaudhuri et al., ICDE 2006):
    shingles are ordered globally by rarity, and two sets with Jaccard >= t must
    share a shingle among the first ``|s| - ceil(t |s|) + 1`` shingles of each.
-   A size filter (``t |a| <= |b| <= |a| / t``) prunes further; every candidate
-   is then verified exactly.
+   Members of a prefix group are first checked against the group's
+   representative only; then only pairs from different resulting components
+   are formed (from pairs of component blocks), so a hot group of near-copies
+   costs linear work instead of all pairs. A size filter
+   (``t |a| <= |b| <= |a| / t``) prunes further; every candidate is verified
+   exactly.
 3. Connected components of the verified links are found by min-label
    propagation, iterated to convergence; each round's labels are written to
    the checkpoint folder, which cuts the lineage and makes rounds restartable.
@@ -34,30 +38,63 @@ def shingle_sets(texts: DataFrame, min_tokens: int = 8) -> DataFrame:
     return t.select("text", F.array_sort(F.array_distinct(triples)).alias("shingles"))
 
 
-def near_duplicate_links(nodes: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Verified links ``(a, b)`` between node ids with Jaccard >= ``threshold``.
+_EPS = 1e-9
 
-    ``nodes`` has ``node`` (a unique id) and ``shingles`` (a distinct array).
-    """
+
+def _prefixes(nodes: DataFrame, threshold: float) -> DataFrame:
+    """``(node, n, sh)``: each node's prefix shingles under the global rarity order."""
     exploded = nodes.select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("sh"))
     freq = exploded.groupBy("sh").agg(F.count(F.lit(1)).alias("df"))
     ranked = exploded.join(freq, "sh").withColumn(
         "rank", F.row_number().over(Window.partitionBy("node").orderBy("df", "sh")))
     # Small tolerances keep float rounding (0.8 * 5 = 4.000000000000001) from
     # shortening a prefix or failing a size check at the exact threshold.
-    prefix_len = (F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - F.lit(1e-9)) + 1)
-    prefix = ranked.where(F.col("rank") <= prefix_len).select("node", "n", "sh")
-    a, b = prefix.alias("a"), prefix.alias("b")
-    cand = a.join(b, (F.col("a.sh") == F.col("b.sh")) & (F.col("a.node") < F.col("b.node"))
-                  & (F.col("b.n") >= F.col("a.n") * F.lit(threshold) - F.lit(1e-9))
-                  & (F.col("a.n") >= F.col("b.n") * F.lit(threshold) - F.lit(1e-9))) \
-        .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+    prefix_len = (F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - F.lit(_EPS)) + 1)
+    return ranked.where(F.col("rank") <= prefix_len).select("node", "n", "sh")
+
+
+def _sizes_compatible(n_a, n_b, threshold: float):
+    return (n_b >= n_a * F.lit(threshold) - F.lit(_EPS)) & (n_a >= n_b * F.lit(threshold) - F.lit(_EPS))
+
+
+def _verify(candidates: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """Keep candidate pairs ``(a, b)`` whose shingle sets have Jaccard >= ``threshold``."""
     sets = nodes.select("node", "shingles")
-    pairs = cand.join(sets.withColumnRenamed("node", "a").withColumnRenamed("shingles", "sa"), "a") \
+    pairs = candidates.join(sets.withColumnRenamed("node", "a").withColumnRenamed("shingles", "sa"), "a") \
         .join(sets.withColumnRenamed("node", "b").withColumnRenamed("shingles", "sb"), "b")
     inter = F.size(F.array_intersect("sa", "sb"))
     union = F.size("sa") + F.size("sb") - inter
-    return pairs.where(inter >= F.lit(threshold) * union - F.lit(1e-9)).select("a", "b")
+    return pairs.where(inter >= F.lit(threshold) * union - F.lit(_EPS)).select("a", "b")
+
+
+def _ordered(x, y):
+    return F.least(x, y).alias("a"), F.greatest(x, y).alias("b")
+
+
+def representative_links(prefix: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """Verified links between each prefix-group member and the group's smallest node."""
+    reps = prefix.groupBy("sh").agg(F.min(F.struct("node", "n")).alias("rep"))
+    cand = prefix.join(reps, "sh").where(
+        (F.col("node") != F.col("rep.node")) & _sizes_compatible(F.col("n"), F.col("rep.n"), threshold))
+    return _verify(cand.select(*_ordered(F.col("node"), F.col("rep.node"))).distinct(), nodes, threshold)
+
+
+def cross_component_links(prefix: DataFrame, labels: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """Verified links between members of different components within each prefix group.
+
+    Pairs are built from pairs of (group, component) blocks, so members of one
+    component are never paired with each other.
+    """
+    members = prefix.join(labels, "node")
+    blocks = members.select("sh", "label").distinct()
+    block_pairs = blocks.alias("x").join(
+        blocks.alias("y"), (F.col("x.sh") == F.col("y.sh")) & (F.col("x.label") < F.col("y.label"))
+    ).select(F.col("x.sh").alias("sh"), F.col("x.label").alias("la"), F.col("y.label").alias("lb"))
+    left = members.select("sh", F.col("label").alias("la"), F.col("node").alias("na"), F.col("n").alias("n_a"))
+    right = members.select("sh", F.col("label").alias("lb"), F.col("node").alias("nb"), F.col("n").alias("n_b"))
+    cand = block_pairs.join(left, ["sh", "la"]).join(right, ["sh", "lb"]) \
+        .where(_sizes_compatible(F.col("n_a"), F.col("n_b"), threshold))
+    return _verify(cand.select(*_ordered(F.col("na"), F.col("nb"))).distinct(), nodes, threshold)
 
 
 def connected_components(labels: DataFrame, links: DataFrame, max_rounds: int = 1000) -> DataFrame:
@@ -86,12 +123,18 @@ def near_duplicate_clusters(texts: DataFrame, threshold: float = 0.8, min_tokens
     """``(text, cluster_id, size)`` for texts in clusters of at least two distinct texts.
 
     ``cluster_id`` is the smallest text of the cluster in code point order.
+    Every similar pair shares a prefix shingle, so after linking each prefix
+    group to its representative, a similar pair whose ends are still apart is
+    a cross-component pair of some group; checking those completes the graph.
     """
     sets = cut_lineage(shingle_sets(texts, min_tokens))
     # One node per distinct shingle set, named by its smallest text.
-    nodes = sets.groupBy("shingles").agg(F.min("text").alias("node"))
-    links = near_duplicate_links(nodes, threshold)
-    components = connected_components(nodes.select("node", F.col("node").alias("label")), links)
+    nodes = cut_lineage(sets.groupBy("shingles").agg(F.min("text").alias("node")))
+    prefix = cut_lineage(_prefixes(nodes, threshold))
+    first = cut_lineage(representative_links(prefix, nodes, threshold))
+    labels = connected_components(nodes.select("node", F.col("node").alias("label")), first)
+    second = cross_component_links(prefix, labels, nodes, threshold)
+    components = connected_components(labels, first.unionByName(second))
     member = sets.join(nodes, "shingles").select("text", "node").join(components, "node")
     sizes = member.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return member.join(sizes.where(F.col("size") >= 2), "label").select(

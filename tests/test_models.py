@@ -105,3 +105,22 @@ def test_sampled_mean_interval_covers_exact_mean(spark):
     assert covered >= 27
     again = {r.channel: r.sampled for r in sampled_channel_sentiment(rows).collect()}
     assert again == {r.channel: r.sampled for r in sampled}
+
+
+def test_near_duplicate_clusters_on_mutated_copies(spark):
+    rng = random.Random(17)
+    vocab = ["".join(rng.choice("abcdefghij") for _ in range(4)) for _ in range(40)]
+    templates = [[rng.choice(vocab) for _ in range(rng.randint(9, 16))] for _ in range(6)]
+    texts = []
+    for _ in range(160):
+        words = list(rng.choice(templates))
+        for _ in range(rng.choice([0, 0, 1, 1, 2, 3])):
+            words[rng.randrange(len(words))] = rng.choice(vocab)
+        if rng.random() < 0.2:
+            words.append(rng.choice(vocab))
+        texts.append(" ".join(words) + rng.choice(["", ".", "!", " "]))
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = {(r.text, r.cluster_id, r.size) for r in near_duplicate_clusters(df).collect()}
+    expected = _brute_clusters(texts)
+    assert got == expected
+    assert len({c for _, c, _ in expected}) >= 3
