@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the delivery reports that need no JSON parsing."""
+"""SQL statements (DuckDB dialect) of what the delivery reports return, where no JSON parsing is needed."""
 
 DELIVERY_LATENCY_REPORT_SQL = """
 WITH d AS (SELECT date_trunc('hour', publish_time) AS hour,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for export reports, using DuckDB's JSON functions."""
+"""SQL statements (DuckDB dialect) of what export reports return, using DuckDB JSON functions."""
 
 CHANNEL_DIRECTORY_SQL = """
 WITH ok AS (

@@ -47,7 +47,7 @@ def scorer_rating_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
 def dictionary_model_scorer(spark: SparkSession, base_dir: str) -> PandasModelScorer:
     """A caller-style model plugged in through the pandas hook: a plain word-valence dictionary.
 
-    It shows the contract of a custom model (texts in, score and magnitude
+    It shows the interface of a custom model (texts in, score and magnitude
     out, one model load per task) with a model built from the saved lexicon.
     """
     import math

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the rating agreement, with the lexicon scorer written in SQL."""
+"""SQL statement (DuckDB dialect) of the rating agreement, with the lexicon scorer written in SQL."""
 
 from moodwire.plans.result_reports_sql import NORMALIZED_LEXICON_SQL
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each result-table report returns.
+"""SQL statements (DuckDB dialect) of what each result-table report returns.
 
 The statements read views named after the saved tables and serve as an
 independent check of the DataFrame plans in :mod:`moodwire.plans.result_reports`.
