@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.markup import mentioned_users
 from moodwire.functions.timefmt import utc_month_of_seconds
+from moodwire.operators.frames import where_computed
 from moodwire.schemas import CHANNEL_LIST_BODY, HISTORY_BODY
 
 
@@ -28,7 +29,7 @@ def parsed_lists(lists: DataFrame) -> DataFrame:
 
 def successful_lists(lists: DataFrame) -> DataFrame:
     p = parsed_lists(lists)
-    return p.where((F.col("_b.ok") == F.lit(True)) & F.col("_b.channels").isNotNull())
+    return where_computed(p, (F.col("_b.ok") == F.lit(True)) & F.col("_b.channels").isNotNull())
 
 
 def channel_directory(lists: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def run_order(lists: DataFrame) -> DataFrame:
 def parsed_histories(histories: DataFrame) -> DataFrame:
     """Histories whose body parses with a ``messages`` array."""
     p = histories.withColumn("_b", F.from_json("body", HISTORY_BODY))
-    return p.where(F.col("_b.messages").isNotNull())
+    return where_computed(p, F.col("_b.messages").isNotNull())
 
 
 def counted_histories(histories: DataFrame, lists: DataFrame) -> DataFrame:

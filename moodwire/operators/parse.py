@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.payload import classify_elements, parse_elements, payload_shape
 from moodwire.functions.timefmt import utc_second_text
+from moodwire.operators.frames import where_computed
 from moodwire.schemas import RESULT_COLUMNS
 
 
@@ -66,7 +67,7 @@ def parse_archive_files(files: DataFrame) -> DataFrame:
 
 def rejects(parsed: DataFrame, source: str, id_col: str, raw_col: str, *extra: str) -> DataFrame:
     """Quarantine rows of a parsed frame: payloads rejected whole or cut short."""
-    return parsed.where(F.col("_parsed.lost").isNotNull()).select(
+    return where_computed(parsed, F.col("_parsed.lost").isNotNull()).select(
         F.lit(source).alias("source"),
         F.col(id_col).cast("long").alias("id"),
         F.col(raw_col).alias("raw"),
@@ -106,6 +107,6 @@ def split_scorable(scored: DataFrame) -> tuple[DataFrame, DataFrame]:
               .when(F.col("timestamp").isNull(), F.lit("bad_time"))
               .when(F.col("score").isNull() | F.col("magnitude").isNull(), F.lit("unscorable")))
     flagged = scored.withColumn("_reject", reason)
-    good = flagged.where(F.col("_reject").isNull()).drop("_reject")
-    bad = flagged.where(F.col("_reject").isNotNull())
+    good = where_computed(flagged, F.col("_reject").isNull()).drop("_reject")
+    bad = where_computed(flagged, F.col("_reject").isNotNull())
     return good, bad

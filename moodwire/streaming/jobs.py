@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from moodwire.operators.frames import where_computed
 from moodwire.operators.parse import message_times, parsed_messages, with_parsed
 from moodwire.plans.loads import STREAM_QUARANTINE_DDL, ensure_quarantine_table, outputs_from_parsed
 from moodwire.sinks.tables import ChangelogSink, StreamAppend, latest_rows, require_table
@@ -33,7 +34,7 @@ def scored_messages(deliveries: DataFrame, scorer) -> DataFrame:
     messages = parsed_messages(parsed, "message_id", "arrival_time", "publish_time")
     timed = message_times(messages).where(F.col("text").isNotNull() & F.col("timestamp").isNotNull())
     scored = scorer(timed, "text")
-    return scored.where(F.col("score").isNotNull() & F.col("magnitude").isNotNull())
+    return where_computed(scored, F.col("score").isNotNull() & F.col("magnitude").isNotNull())
 
 
 def first_deliveries(deliveries: DataFrame, horizon: str = "24 hours") -> DataFrame:
