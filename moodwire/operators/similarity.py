@@ -27,12 +27,13 @@ from pyspark.sql import functions as F
 
 from moodwire.config import cut_lineage
 from moodwire.functions.sentiment import tokens
+from moodwire.operators.frames import where_computed
 
 
 def shingle_sets(texts: DataFrame, min_tokens: int = 8) -> DataFrame:
     """``(text, shingles)`` for distinct texts with at least ``min_tokens`` tokens."""
-    t = texts.select("text").where(F.col("text").isNotNull()).distinct() \
-        .withColumn("_tok", tokens(F.col("text"))).where(F.size("_tok") >= min_tokens)
+    t = texts.select("text").where(F.col("text").isNotNull()).distinct().withColumn("_tok", tokens(F.col("text")))
+    t = where_computed(t, F.size("_tok") >= min_tokens)
     triples = F.transform(F.sequence(F.lit(0), F.size("_tok") - 3),
                           lambda i: F.concat_ws(" ", F.col("_tok")[i], F.col("_tok")[i + 1], F.col("_tok")[i + 2]))
     return t.select("text", F.array_sort(F.array_distinct(triples)).alias("shingles"))

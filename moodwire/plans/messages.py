@@ -58,18 +58,6 @@ def score_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.select("message_id", "position", "text", "score", "magnitude")
 
 
-def scored_stream_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Parsed, timed and scored stream messages with their delivery columns.
-
-    Rows with null text or an unusable time are left out, as the loads do.
-    """
-    deliveries = read_table(spark, base_dir, "stream_deliveries")
-    parsed = parse.with_parsed(deliveries)
-    messages = parse.parsed_messages(parsed, "message_id", "arrival_time", "publish_time")
-    timed = parse.message_times(messages).where(F.col("text").isNotNull() & F.col("timestamp").isNotNull())
-    return lexicon_scorer(spark, base_dir)(timed, "text")
-
-
 def result_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keys of the result table whose counts differ from what the batch load would write."""
     from moodwire.operators.merge import reconcile

@@ -32,7 +32,7 @@ def scored_messages(deliveries: DataFrame, scorer) -> DataFrame:
     """
     parsed = with_parsed(deliveries)
     messages = parsed_messages(parsed, "message_id", "arrival_time", "publish_time")
-    timed = message_times(messages).where(F.col("text").isNotNull() & F.col("timestamp").isNotNull())
+    timed = where_computed(message_times(messages), F.col("text").isNotNull() & F.col("timestamp").isNotNull())
     scored = scorer(timed, "text")
     return where_computed(scored, F.col("score").isNotNull() & F.col("magnitude").isNotNull())
 
