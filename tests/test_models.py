@@ -124,3 +124,16 @@ def test_near_duplicate_clusters_on_mutated_copies(spark):
     expected = _brute_clusters(texts)
     assert got == expected
     assert len({c for _, c, _ in expected}) >= 3
+
+
+def test_lexicon_coverage_join_path_equals_inline_path(spark, data_root):
+    from moodwire.operators.lexicon import normalized_lexicon
+    from moodwire.operators.results import lexicon_coverage
+    from moodwire.operators.score import LexiconScorer
+
+    d = os.path.join(data_root, "odd")
+    results = spark.read.parquet(f"{d}/sentiment_output.parquet")
+    lexicon = spark.read.parquet(f"{d}/lexicon.parquet")
+    inline = lexicon_coverage(results, LexiconScorer(lexicon).map_column())
+    joined = lexicon_coverage(results, None, normalized_lexicon(lexicon))
+    assert collections.Counter(map(tuple, inline.collect())) == collections.Counter(map(tuple, joined.collect()))
