@@ -1,7 +1,9 @@
 """Payload parsing as DataFrame operators, for batch and streaming frames alike.
 
-Each operator is a narrow projection plus ``inline`` (a generator), so it adds
-no shuffle and works unchanged on ``readStream`` frames.
+Each operator is a narrow projection plus an outer generator, so it adds no
+shuffle and works unchanged on ``readStream`` frames. The only shuffles are
+the optional spreading of a single-split input and the de-duplication of
+listed archive copies.
 """
 
 from __future__ import annotations
@@ -31,7 +33,11 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def with_parsed(df: DataFrame, payload_col: str = "payload") -> DataFrame:
-    """Add a ``_parsed`` struct column describing the payload (see :func:`parse_payload`)."""
+    """Add a ``_parsed`` struct column describing the payload.
+
+    The parsed array and the per-element descriptions are separate columns, so
+    each is computed once per row (see :mod:`moodwire.functions.payload`).
+    """
     staged = spread(df).withColumn("_shape", payload_shape(F.col(payload_col)))
     staged = staged.withColumn("_elements", classify_elements(F.col("_shape")))
     parsed = staged.withColumn("_parsed", parse_elements(F.col(payload_col), F.col("_shape"), F.col("_elements")))
