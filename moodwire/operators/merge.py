@@ -35,3 +35,15 @@ def reconcile(expected: DataFrame, actual: DataFrame, keys: list[str] = RESULT_K
                    F.coalesce(a["actual"], F.lit(0)).alias("actual"))
     return out.where(F.col("expected") != F.col("actual")).withColumn(
         "status", F.when(F.col("actual") < F.col("expected"), F.lit("missing")).otherwise(F.lit("extra")))
+
+
+def source_overlap(batch_rows: DataFrame, stream_rows: DataFrame, keys: list[str] = RESULT_KEY) -> DataFrame:
+    """Keys present in both loads' rows, with how many rows each load writes for them.
+
+    Both sides are counted per key first (map-side partial aggregation), so a
+    key repeated a million times costs one row per task before the join.
+    """
+    b = batch_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("batch_rows"))
+    s = stream_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("stream_rows"))
+    j = b.join(s, _null_safe_on(b, s, keys), "inner")
+    return j.select(*[b[k].alias(k) for k in keys], "batch_rows", "stream_rows")

@@ -77,3 +77,18 @@ def approx_top_terms(spark: SparkSession, base_dir: str, k: int = 4000) -> DataF
     texts = parse_stream_payloads(spark, base_dir).where(F.col("text").isNotNull())
     words = texts.select(F.explode_outer(tokens(F.col("text"))).alias("token")).where(F.col("token").isNotNull())
     return heavy_hitters(words, k)
+
+
+def source_overlap_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages that both the batch load (archive files) and the streaming load (deliveries) would write.
+
+    Running both loads into one table, as the two jobs are documented to do,
+    stores such a message once from each source; this report finds them.
+    """
+    from moodwire.operators.merge import source_overlap
+    from moodwire.plans.loads import batch_rows, stream_batch_outputs
+
+    scorer = lexicon_scorer(spark, base_dir)
+    batch, _, _ = batch_rows(read_table(spark, base_dir, "archive_files"), scorer)
+    stream = stream_batch_outputs(read_table(spark, base_dir, "stream_deliveries"), scorer, "stream", None)["stream"]
+    return source_overlap(batch, stream)

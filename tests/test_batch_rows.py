@@ -46,3 +46,17 @@ def test_reconciliation_matches_plain_python(spark, table_dir):
     got = {(r.timestamp, r.channel, r.text): (r.expected, r.actual, r.status)
            for r in messages.result_reconciliation(spark, table_dir).collect()}
     assert got == want
+
+
+def test_source_overlap_matches_plain_python(spark, table_dir):
+    batch = collections.Counter(k[:3] for k in _expected_rows(spark, table_dir).elements())
+    stream = collections.Counter()
+    for r in spark.read.parquet(f"{table_dir}/stream_deliveries.parquet").collect():
+        for _, ts, text, channel in brute.parse_payload(r.payload)[2]:
+            when = brute.utc_text(ts)
+            if text is not None and when is not None:
+                stream[(when, channel, text)] += 1
+    want = {k: (batch[k], stream[k]) for k in set(batch) & set(stream)}
+    got = {(r.timestamp, r.channel, r.text): (r.batch_rows, r.stream_rows)
+           for r in messages.source_overlap_report(spark, table_dir).collect()}
+    assert got == want

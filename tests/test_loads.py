@@ -137,3 +137,15 @@ def test_archive_folder_reader(spark, work_dir):
         fh.write(json.dumps([_msg("1", "x")], indent=2))
     rows = read_archive_folder(spark, f"{folder}/*.json").collect()
     assert len(rows) == 1 and json.loads(rows[0].body)[0]["text"] == "x"
+
+
+def test_source_overlap_counts_both_sides(spark):
+    from moodwire.operators.merge import source_overlap
+
+    batch = spark.createDataFrame([("t", None, "a", 0.0, 0.0), ("t", None, "a", 0.0, 0.0), ("t", "c", "b", 0.0, 0.0),
+                                   ("u", "c", "x", 0.0, 0.0)], RESULT_DDL)
+    stream = spark.createDataFrame([("t", None, "a", 0.0, 0.0), ("t", "c", "b", 0.0, 0.0), ("t", "c", "b", 0.0, 0.0),
+                                    ("t", "d", "b", 0.0, 0.0)], RESULT_DDL)
+    got = {(r.timestamp, r.channel, r.text): (r.batch_rows, r.stream_rows)
+           for r in source_overlap(batch, stream).collect()}
+    assert got == {("t", None, "a"): (2, 1), ("t", "c", "b"): (1, 2)}
