@@ -56,7 +56,7 @@ def run_order(lists: DataFrame) -> DataFrame:
 
 def parsed_histories(histories: DataFrame) -> DataFrame:
     """Histories whose body parses with a ``messages`` array."""
-    p = histories.withColumn("_b", F.from_json("body", HISTORY_BODY))
+    p = histories.withColumn("_b", F.from_json("body", HISTORY_BODY)).drop("body")
     return where_computed(p, F.col("_b.messages").isNotNull())
 
 

@@ -1,7 +1,8 @@
 """The two loads of the result table.
 
 * **Batch**: archive files -> messages -> sentiment -> replace every row of the
-  existing result table. Rejected files and messages go to a quarantine table.
+  existing result table. Rejected files and messages go to a quarantine table;
+  all outputs come from one parse and one staged write.
 * **Streaming**: queue deliveries -> fixed arrival windows -> messages ->
   sentiment -> append to the existing result table, checkpointed.
 
@@ -13,17 +14,16 @@ projection with the lexicon inlined, so no step shuffles apart from the
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moodwire.config import new_work_dir
+from moodwire.config import delete_path, new_work_dir, path_exists
 from moodwire.operators.parse import (archive_files_once, message_times, parsed_messages, rejects,
                                       split_scorable, with_parsed)
 from moodwire.schemas import RESULT_COLUMNS
 from moodwire.operators.merge import merge_scored
-from moodwire.sinks.tables import StreamAppend, replace_table_rows, require_table
+from moodwire.sinks.tables import StreamAppend, in_table_order, replace_table_rows, require_table
 
 QUARANTINE_DDL = "source STRING, id BIGINT, raw STRING, lost STRING, kept INT, reason STRING"
 STREAM_QUARANTINE_DDL = "id BIGINT, arrival_time TIMESTAMP, raw STRING, lost STRING, kept INT, reason STRING"
@@ -64,29 +64,70 @@ def batch_rows(files: DataFrame, scorer) -> tuple[DataFrame, DataFrame, DataFram
     return rows, rejects(parsed, "file", "file_id", "body"), _message_rejects(bad, "file", "file_id")
 
 
+def batch_items(files: DataFrame, scorer) -> DataFrame:
+    """Every output of the batch load from one parse: result rows and quarantine rows.
+
+    Each archive file yields its kept messages plus, when it lost anything, one
+    reject row carrying the file body, all from a single outer generator. The
+    ``kind`` column tells ``row`` (a scored result), ``file_reject`` and
+    ``message_reject`` apart.
+    """
+    parsed = with_parsed(archive_files_once(files.select("file_id", "path", "body")), "body")
+    none_int, none_double, none_str = F.lit(None).cast("int"), F.lit(None).cast("double"), F.lit(None).cast("string")
+    messages = F.transform(F.col("_parsed.messages"), lambda m: F.struct(
+        m["position"].alias("position"), m["ts_seconds"].alias("ts_seconds"), m["text"].alias("text"),
+        m["channel"].alias("channel"), none_str.alias("raw"), none_str.alias("lost"), none_int.alias("kept"),
+        none_str.alias("reason")))
+    lost = F.when(F.col("_parsed.lost").isNotNull(), F.array(F.struct(
+        none_int.alias("position"), none_double.alias("ts_seconds"), none_str.alias("text"), none_str.alias("channel"),
+        F.col("body").alias("raw"), F.col("_parsed.lost").alias("lost"), F.col("_parsed.kept").alias("kept"),
+        F.col("_parsed.reason").alias("reason")))).otherwise(F.array())
+    items = parsed.select("file_id", F.inline_outer(F.concat(messages, lost)))
+    items = items.where(F.col("position").isNotNull() | F.col("lost").isNotNull())
+    scored = scorer(message_times(items), "text")
+    unscorable = (F.when(F.col("text").isNull(), F.lit("null_text"))
+                  .when(F.col("timestamp").isNull(), F.lit("bad_time"))
+                  .when(F.col("score").isNull() | F.col("magnitude").isNull(), F.lit("unscorable")))
+    kind = F.when(F.col("lost").isNotNull(), F.lit("file_reject")) \
+        .when(unscorable.isNotNull(), F.lit("message_reject")).otherwise(F.lit("row"))
+    return scored.select(
+        "file_id", *RESULT_COLUMNS, "ts_seconds", "position", "raw", "lost", "kept",
+        F.coalesce(F.col("reason"), unscorable).alias("reason"), kind.alias("kind"))
+
+
 def run_batch_load(spark: SparkSession, files: DataFrame, scorer, target_table: str,
                    quarantine_table: str | None = None) -> int:
     """Replace all rows of ``target_table`` with the scored archive messages.
 
-    Fails before doing any work if the target does not exist. Returns the
-    number of rows written. Rejects are appended to ``quarantine_table``
-    (created if missing) when given.
+    Fails before doing any work if the target does not exist. All outputs are
+    computed in one pass and staged as Parquet (partitioned by kind) before any
+    table is touched, so a failure leaves the old rows. Returns the number of
+    rows written. Rejects are appended to ``quarantine_table`` (created if
+    missing) when given.
     """
-    require_table(spark, target_table)
-    parsed = with_parsed(archive_files_once(files.select("file_id", "path", "body")), "body") \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    columns = require_table(spark, target_table)
+    staging = new_work_dir(spark, "staged-batch")
     try:
-        messages = parsed_messages(parsed, "file_id", "path")
-        rows, bad = score_messages(messages, scorer)
-        written = replace_table_rows(spark, rows, target_table)
+        batch_items(files, scorer).write.partitionBy("kind").parquet(staging)
+        staged = spark.read.parquet(staging)
+        rows = staged.where(F.col("kind") == "row")
+        written = rows.count()
+        in_table_order(rows, columns).write.insertInto(target_table, overwrite=True)
+        spark.catalog.refreshTable(target_table)
         if quarantine_table:
-            ensure_quarantine_table(spark, quarantine_table, QUARANTINE_DDL,
-                                    new_work_dir(spark, "quarantine"))
-            rejected = rejects(parsed, "file", "file_id", "body").unionByName(
-                _message_rejects(bad, "file", "file_id"))
+            ensure_quarantine_table(spark, quarantine_table, QUARANTINE_DDL, new_work_dir(spark, "quarantine"))
+            rejected = staged.where(F.col("kind") != "row").select(
+                F.lit("file").alias("source"), F.col("file_id").alias("id"),
+                F.when(F.col("kind") == "file_reject", F.col("raw"))
+                .otherwise(F.to_json(F.struct("ts_seconds", "text", "channel"))).alias("raw"),
+                F.when(F.col("kind") == "file_reject", F.col("lost")).otherwise(F.lit("message")).alias("lost"),
+                F.when(F.col("kind") == "file_reject", F.col("kept")).otherwise(F.col("position")).alias("kept"),
+                "reason")
             rejected.write.insertInto(quarantine_table)
+            spark.catalog.refreshTable(quarantine_table)
     finally:
-        parsed.unpersist()
+        if path_exists(spark, staging):
+            delete_path(spark, staging)
     return written
 
 
