@@ -1,5 +1,6 @@
 """Table sinks and the batch and streaming loads on small inputs built here."""
 
+import datetime as dt
 import json
 import os
 import uuid
@@ -149,3 +150,33 @@ def test_source_overlap_counts_both_sides(spark):
     got = {(r.timestamp, r.channel, r.text): (r.batch_rows, r.stream_rows)
            for r in source_overlap(batch, stream).collect()}
     assert got == {("t", None, "a"): (2, 1), ("t", "c", "b"): (1, 2)}
+
+
+def test_deduplicated_load_across_batches_and_restart(spark, work_dir):
+    from moodwire.streaming.jobs import deduplicated_load
+
+    table = _table(spark, work_dir)
+    folder = os.path.join(work_dir, "deliveries")
+
+    def write(rows):
+        df = spark.createDataFrame(rows, "message_id long, ordering_key string, payload string, "
+                                         "publish_time timestamp, arrival_time timestamp, delivery_attempt int")
+        df.coalesce(1).write.mode("append").parquet(folder)
+
+    t0 = dt.datetime(2026, 11, 1)
+    one = json.dumps([_msg("1793491200.5", "good")])
+    two = json.dumps([_msg("1793491300.5", "bad")])
+    write([(1, None, one, t0, t0 + dt.timedelta(seconds=1), 1), (2, None, two, t0, t0 + dt.timedelta(seconds=2), 1)])
+    # A redelivery of message 1 and a publisher retry of message 2 under a new id, in a later file.
+    write([(1, None, one, t0, t0 + dt.timedelta(minutes=5), 2), (3, None, two, t0, t0 + dt.timedelta(minutes=6), None)])
+    checkpoint = os.path.join(work_dir, "dedup")
+
+    def run():
+        stream = read_delivery_stream(spark, folder, max_files_per_trigger=1)
+        deduplicated_load(spark, stream, _scorer(spark), table, checkpoint).awaitTermination()
+
+    run()
+    texts = sorted(r.text for r in spark.table(table).collect())
+    assert texts == ["bad", "bad", "good"]
+    run()
+    assert spark.table(table).count() == 3
