@@ -137,3 +137,17 @@ def test_lexicon_coverage_join_path_equals_inline_path(spark, data_root):
     inline = lexicon_coverage(results, LexiconScorer(lexicon).map_column())
     joined = lexicon_coverage(results, None, normalized_lexicon(lexicon))
     assert collections.Counter(map(tuple, inline.collect())) == collections.Counter(map(tuple, joined.collect()))
+
+
+def test_classifier_features_join_path_equals_inline_path(spark, data_root):
+    from moodwire.operators.score import LexiconScorer
+
+    d = os.path.join(data_root, "odd")
+    ratings = spark.read.parquet(f"{d}/message_ratings.parquet").select("rating_id", "text")
+    ratings = ratings.unionByName(spark.createDataFrame([(-1, None)], "rating_id long, text string"))
+    scorer = LexiconScorer(spark.read.parquet(f"{d}/lexicon.parquet"))
+    inline = C.text_features(ratings, scorer)
+    joined = C._text_features_by_join(ratings, scorer)
+    cols = ["rating_id", *C.FEATURES]
+    assert collections.Counter(map(tuple, inline.select(cols).collect())) == \
+        collections.Counter(map(tuple, joined.select(cols).collect()))
