@@ -83,3 +83,30 @@ def test_chunks_rebuild_archives(responses):
         assert [c for c, _ in parts] == list(range(len(parts)))
         assert [m for _, ms in parts for m in ms] == archives[k]
     assert set(chunks) == set(archives)
+
+
+def test_export_parse_round_trip_and_partial_rewrite(spark, responses, work_dir):
+    from pyspark.sql import functions as F
+
+    from moodwire.operators.parse import parse_archive_files
+    from moodwire.sources.tables import read_archive_folder
+
+    lists, histories, _, _ = responses
+    archives = X.channel_archives(histories, lists)
+    folder = os.path.join(work_dir, "archives")
+    X.write_archives(archives, folder)
+    files = read_archive_folder(spark, f"{folder}/team_id=*/channel=*/part-*")
+    parsed = collections.Counter((r.channel, r.position, r.ts_seconds, r.text)
+                                 for r in parse_archive_files(files).collect())
+    expected = collections.Counter()
+    for r in archives.collect():
+        if all(m.timestamp is not None and B._load(m.timestamp) is not None for m in r.messages):
+            for i, m in enumerate(r.messages):
+                expected[(r.channel, i, float(m.timestamp), m.text)] += 1
+    assert parsed == expected
+    assert sum(expected.values()) > 0
+    first = sorted(os.listdir(folder))
+    keep = archives.where(F.col("channel") != F.lit(archives.first().channel))
+    X.write_archives(keep.limit(1), folder)
+    assert sorted(os.listdir(folder)) == first
+    assert read_archive_folder(spark, f"{folder}/team_id=*/channel=*/part-*").count() == archives.count()
