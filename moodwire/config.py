@@ -12,7 +12,9 @@ def build_session(master: str = "local[*]", app_name: str = "moodwire",
     """Create (or reuse) a session with the settings the jobs rely on.
 
     The session time zone is UTC so that TIMESTAMP values print as UTC; the
-    jobs themselves never depend on it for their string timestamps.
+    jobs themselves never depend on it for their string timestamps. Streaming
+    state lives in RocksDB rather than the executors' heap, so window and
+    de-duplication state can outgrow memory.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
@@ -24,6 +26,8 @@ def build_session(master: str = "local[*]", app_name: str = "moodwire",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
