@@ -94,3 +94,23 @@ def save(model: PipelineModel, path: str) -> None:
 
 def load(path: str) -> PipelineModel:
     return PipelineModel.load(path)
+
+
+class ClassifierScorer:
+    """A scorer backed by a fitted classifier, for the batch and streaming loads.
+
+    ``score`` is P(positive) - P(negative) and ``magnitude`` P(positive) +
+    P(negative). Its features come from the lexicon scorer it is given.
+    """
+
+    def __init__(self, model: PipelineModel, lexicon_scorer: LexiconScorer):
+        self.model = model
+        self.lexicon_scorer = lexicon_scorer
+
+    def map_column(self):
+        return self.lexicon_scorer.map_column()
+
+    def __call__(self, df: DataFrame, text_col: str = "text") -> DataFrame:
+        source = df if text_col == "text" else df.withColumn("text", F.col(text_col))
+        scored = predict(self.model, source, self.lexicon_scorer).drop("predicted")
+        return scored if text_col == "text" else scored.drop("text")

@@ -28,7 +28,11 @@ def fit_sentiment_classifier(spark: SparkSession, base_dir: str, model_dir: str
 
 
 def score_with_fitted_classifier(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Score streamed messages with a classifier fitted on the ratings (and saved for reuse)."""
+    """Score streamed messages with a classifier fitted on the ratings (and saved for reuse).
+
+    For the loads themselves, wrap the saved model in
+    :class:`moodwire.operators.classifier.ClassifierScorer` and pass it as the scorer.
+    """
     scorer = lexicon_scorer(spark, base_dir)
     path = model_dir or new_work_dir(spark, "sentiment-classifier")
     C.save(C.fit_classifier(_rated(spark, base_dir), scorer), path)

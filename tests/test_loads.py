@@ -180,3 +180,25 @@ def test_deduplicated_load_across_batches_and_restart(spark, work_dir):
     assert texts == ["bad", "bad", "good"]
     run()
     assert spark.table(table).count() == 3
+
+
+def test_streaming_load_with_fitted_classifier(spark, work_dir):
+    from moodwire.operators import classifier as C
+
+    # Ratings invented for the test: short texts with clear human labels.
+    ratings = spark.createDataFrame(
+        [(i, text, label) for i, (text, label) in enumerate(
+            [("good good", 1), ("good", 1), ("bad", -1), ("bad bad", -1), ("meeting at noon", 0),
+             ("lunch", 0), ("good stuff", 1), ("bad news", -1), ("the plan", 0)] * 4)],
+        "rating_id long, text string, label int")
+    model = C.fit_classifier(ratings, _scorer(spark))
+    C.save(model, os.path.join(work_dir, "model"))
+    scorer = C.ClassifierScorer(C.load(os.path.join(work_dir, "model")), _scorer(spark))
+    table = _table(spark, work_dir)
+    folder = os.path.join(work_dir, "deliveries")
+    _write_deliveries(spark, folder, [[json.dumps([_msg("1700000000.5", "good good"), _msg("1700000001", "bad")])]])
+    loads.start_streaming_load(spark, read_delivery_stream(spark, folder), scorer, table,
+                               os.path.join(work_dir, "ck")).awaitTermination()
+    rows = {r.text: r for r in spark.table(table).collect()}
+    assert rows["good good"].score > 0 > rows["bad"].score
+    assert all(-1 <= r.score <= 1 and 0 <= r.magnitude <= 1 for r in rows.values())
