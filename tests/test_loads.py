@@ -35,6 +35,7 @@ def _files(spark, bodies):
                                  "file_id long, path string, body string")
 
 
+# Messages and payloads in this module are made up for the test.
 def _msg(ts, text, channel="c"):
     return {"timestamp": ts, "text": text, "channel": channel}
 

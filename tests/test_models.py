@@ -53,6 +53,7 @@ def _brute_clusters(texts, threshold=0.8, min_tokens=8):
 
 
 def test_near_duplicate_clusters_match_all_pairs(spark):
+    # Announcement-like texts made up for the test.
     base = "the deploy of the billing service finished and all checks passed today"
     words = base.split()
     texts = [base, base.upper() + "!", base + " again", " ".join(words[:-1]) + " tomorrow",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from moodwire.operators.parse import parsed_messages, rejects, with_parsed
 
+# Payloads below, including the malformed ones, are made up for the test.
 G = '{"timestamp":"1700000000.000100","text":"a","channel":"c"}'
 
 # (payload, lost, kept rows)

@@ -27,6 +27,7 @@ def test_normalized_lexicon_rules(spark):
 
 
 def test_hand_computed_scores(spark):
+    # Lexicon and texts are made up for the test.
     lex = _lexicon(spark, [("good", 2, T0), ("bad", -2, T0), ("smile", 2, T0)])
     texts = ["Good. Bad!", "good good", "", "<@U1|bad> :smile:", "GOOD\nbad", None, "good’s"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
