@@ -303,3 +303,22 @@ def upsert_history_archive(spark, incoming: DataFrame, table: str, location: str
     existing = spark.table(table)
     merged = merge_into_archive(existing, incoming.select(*existing.columns))
     replace_table_rows(spark, merged, table)
+
+
+NAME_HISTORY_DDL = ("team_id STRING, channel_id STRING, name STRING, is_archived BOOLEAN, "
+                    "valid_from TIMESTAMP, valid_to TIMESTAMP")
+
+
+def upsert_name_history(spark, lists: DataFrame, table: str, location: str | None = None) -> None:
+    """Fold newly saved channel lists into the name-history table, closing replaced intervals.
+
+    The table is this job's own and is created when missing; new rows are
+    staged before the table is rewritten.
+    """
+    from moodwire.sinks.tables import replace_table_rows
+
+    if not spark.catalog.tableExists(table):
+        where = f" LOCATION '{location}'" if location else ""
+        spark.sql(f"CREATE TABLE {table} ({NAME_HISTORY_DDL}) USING parquet{where}")
+    existing = spark.table(table)
+    replace_table_rows(spark, channel_name_history(lists, existing), table)
