@@ -58,3 +58,37 @@ def read_delivery_stream(spark: SparkSession, path: str, max_files_per_trigger:
     if glob != path:
         stream = stream.repartition(spark.sparkContext.defaultParallelism)
     return stream
+
+
+def read_payload_file_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of payload files dropped into ``folder``: one payload per file.
+
+    Files are read whole; ``arrival_time`` is the file's modification time and
+    ``message_id`` a 64-bit hash of its path, so the result has the delivery
+    columns the streaming jobs use.
+    """
+    raw = spark.readStream.text(folder, wholetext=True)
+    return raw.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("message_id"),
+        F.lit(None).cast("string").alias("ordering_key"),
+        F.col("value").alias("payload"),
+        F.col("_metadata.file_modification_time").alias("publish_time"),
+        F.col("_metadata.file_modification_time").alias("arrival_time"),
+        F.lit(None).cast("int").alias("delivery_attempt"),
+    )
+
+
+def deliveries_from_kafka(records: DataFrame) -> DataFrame:
+    """Map a Kafka source frame (``key``, ``value``, ``partition``, ``offset``, ``timestamp``) to deliveries.
+
+    The message id combines partition and offset; the record key, when set,
+    is the publisher's ordering key.
+    """
+    return records.select(
+        (F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")).alias("message_id"),
+        F.col("key").cast("string").alias("ordering_key"),
+        F.col("value").cast("string").alias("payload"),
+        F.col("timestamp").alias("publish_time"),
+        F.col("timestamp").alias("arrival_time"),
+        F.lit(None).cast("int").alias("delivery_attempt"),
+    )

@@ -203,3 +203,25 @@ def test_streaming_load_with_fitted_classifier(spark, work_dir):
     rows = {r.text: r for r in spark.table(table).collect()}
     assert rows["good good"].score > 0 > rows["bad"].score
     assert all(-1 <= r.score <= 1 and 0 <= r.magnitude <= 1 for r in rows.values())
+
+
+def test_payload_file_stream_and_kafka_shape(spark, work_dir):
+    from moodwire.operators.parse import parse_deliveries
+    from moodwire.sources.tables import deliveries_from_kafka, read_payload_file_stream
+
+    folder = os.path.join(work_dir, "drop")
+    os.makedirs(folder)
+    for i, body in enumerate([json.dumps([_msg("1700000000.5", "good")], indent=2), "<html>"]):
+        with open(os.path.join(folder, f"p{i}.json"), "w") as fh:
+            fh.write(body)
+    stream = read_payload_file_stream(spark, folder)
+    out = os.path.join(work_dir, "out")
+    parse_deliveries(stream).writeStream.format("parquet").option("path", out) \
+        .option("checkpointLocation", os.path.join(work_dir, "ck3")).trigger(availableNow=True).start() \
+        .awaitTermination()
+    rows = spark.read.parquet(out).collect()
+    assert [(r.position, r.text) for r in rows] == [(0, "good")] and rows[0].arrival_time is not None
+    kafka = spark.createDataFrame([(b"C1", json.dumps([_msg("1", "bad")]).encode(), 3, 7, dt.datetime(2026, 1, 1))],
+                                  "key binary, value binary, partition int, offset long, timestamp timestamp")
+    got = parse_deliveries(deliveries_from_kafka(kafka)).collect()
+    assert [(r.message_id, r.text) for r in got] == [(3 * (1 << 40) + 7, "bad")]
