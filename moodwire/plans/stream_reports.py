@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.config import new_work_dir
+from moodwire.operators.deliveries import first_arrivals
 from moodwire.operators.sessions import conversation_sessions as _sessions
 from moodwire.plans.messages import lexicon_scorer
 from moodwire.sources.tables import read_delivery_stream, read_table, table_path
@@ -76,13 +77,6 @@ def streaming_watermark_window_counts(spark: SparkSession, base_dir: str, window
     return jobs.read_state(spark, out, ["window_start"])
 
 
-def first_arrivals(deliveries: DataFrame) -> DataFrame:
-    """The earliest-arriving delivery row of each message id (a partial aggregate)."""
-    cols = [c for c in deliveries.columns if c != "message_id"]
-    first = deliveries.groupBy("message_id").agg(F.min_by(F.struct(*cols), F.col("arrival_time")).alias("_d"))
-    return first.select("message_id", *[F.col(f"_d.{c}").alias(c) for c in cols])
-
-
 def conversation_sessions(spark: SparkSession, base_dir: str, gap_seconds: int = 1800) -> DataFrame:
     """Sessions of each channel's first-delivered messages, split at 30 minutes of silence."""
     deliveries = read_table(spark, base_dir, "stream_deliveries")

@@ -14,6 +14,7 @@ trades completeness for memory exactly as a watermark does.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 from moodwire.operators.frames import where_computed
 from moodwire.operators.parse import message_times, parsed_messages, with_parsed
 from moodwire.plans.loads import STREAM_QUARANTINE_DDL, ensure_quarantine_table, outputs_from_parsed
+from moodwire.config import path_exists
+from moodwire.operators.deliveries import first_arrivals
 from moodwire.sinks.tables import ChangelogSink, StreamAppend, latest_rows, require_table
 
 
@@ -125,19 +128,59 @@ def watermark_window_counts(deliveries: DataFrame, out_dir: str, window_seconds:
     return _run(rows, ChangelogSink(f"{out_dir}/log"), f"{out_dir}/checkpoint", "append", available_now)
 
 
+class FirstDeliveryAppend:
+    """``foreachBatch`` writer that appends only the first delivery of each message id.
+
+    Within a micro-batch the earliest arrival of each id is taken exactly
+    (``min_by``); ids recorded by earlier batches within ``horizon_seconds`` of
+    the publish time are skipped by an anti-join; this batch's ids are then
+    recorded under ``batch=<id>`` (overwritten on replay, and ignored by the
+    replayed batch itself, so a replay neither loses nor repeats rows).
+    """
+
+    def __init__(self, spark: SparkSession, scorer, target_table: str, quarantine_table: str | None,
+                 checkpoint_dir: str, horizon_seconds: int):
+        self.spark = spark
+        self.seen_dir = f"{checkpoint_dir}/seen-ids"
+        self.horizon = horizon_seconds
+        self.append = StreamAppend(
+            spark, lambda p: outputs_from_parsed(p, scorer, target_table, quarantine_table),
+            f"{checkpoint_dir}/commits", prepare=with_parsed)
+
+    def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
+        first = first_arrivals(batch_df)
+        if path_exists(self.spark, self.seen_dir):
+            oldest = batch_df.agg(F.min("publish_time")).first()[0]
+            seen = self.spark.read.parquet(self.seen_dir).where(F.col("batch") < batch_id)
+            if oldest is not None:
+                seen = seen.where(F.col("publish_time") >= F.lit(oldest) - F.expr(f"INTERVAL {self.horizon} SECONDS"))
+            first = first.join(seen.select("message_id"), "message_id", "left_anti")
+        first = first.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            first.select("message_id", "publish_time").write.mode("overwrite") \
+                .parquet(f"{self.seen_dir}/batch={batch_id}")
+            self.append(first, batch_id)
+        finally:
+            first.unpersist()
+
+
 def deduplicated_load(spark: SparkSession, deliveries: DataFrame, scorer, target_table: str,
                       checkpoint_dir: str, horizon: str = "24 hours", quarantine_table: str | None = None,
                       available_now: bool = True) -> StreamingQuery:
-    """Streaming load writing each queue message once despite redeliveries and duplicate rows."""
+    """Streaming load writing each queue message once despite redeliveries and duplicate rows.
+
+    The first arrival of each message id is kept; ids are remembered for
+    ``horizon`` after their publish time (a redelivery later than that would
+    count again).
+    """
     require_table(spark, target_table)
     if quarantine_table:
         ensure_quarantine_table(spark, quarantine_table, STREAM_QUARANTINE_DDL, f"{checkpoint_dir}/quarantine-table")
     if hasattr(scorer, "map_column"):
         scorer.map_column()
-    once = first_deliveries(deliveries, horizon)
-    sink = StreamAppend(spark, lambda p: outputs_from_parsed(p, scorer, target_table, quarantine_table),
-                        f"{checkpoint_dir}/commits", prepare=with_parsed)
-    return _run(once, sink, f"{checkpoint_dir}/state", "append", available_now)
+    seconds = int(spark.sql(f"SELECT unix_seconds(timestamp_seconds(0) + INTERVAL {horizon})").first()[0])
+    sink = FirstDeliveryAppend(spark, scorer, target_table, quarantine_table, checkpoint_dir, seconds)
+    return _run(deliveries, sink, f"{checkpoint_dir}/state", "append", available_now)
 
 
 def read_state(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
