@@ -16,10 +16,11 @@ documents. It does so at three lengths, keeping fewer positions each time:
 2. *Runs.* Of equal runs, all but the earliest are repeats throughout. Each task
    settles its own copies first and sends one run on, so a passage that a third
    of all documents share is sorted once per block of texts, not once per copy.
-3. *Strings* (``length`` bytes). The earliest runs of anchors that also occur in
-   a different run are compared string by string.
+3. *Strings* (``length`` bytes). The earliest runs of an anchor that also occurs in
+   a different run are compared string by string. Where these runs are too many to
+   hold at once, Spark sorts their strings instead.
 
-Null texts count as empty. Ids must be unique and not null.
+Null texts count as empty. Ids must be unique; a text without an id is left as it is.
 """
 
 from __future__ import annotations
@@ -35,21 +36,24 @@ from moodwire.config import cut_lineage
 from moodwire.llm.text_arrays import blocks, mix, utf8
 
 ANCHOR = 32
+GROUP_RUNS = 20_000
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64))
 _TIMES = np.uint64(0x9E3779B97F4A7C15)
-_RUNS = "a long, r long, id long, start int, n int, kind int"
-_SPANS = "id long, start int, n int, kind int"
-REPEAT, UNSETTLED = 1, 2
+_SETTLED, _OPEN = 0, 1
+_RUNS = "a long, r long, id long, start int"  # start is -1 - start for a settled run, which has its length in r
+_SPANS = "rank long, id long, start int, n int, kind int"
+_PIECES = "a long, id long, start int, piece binary"
 
 
 def ranks(data: np.ndarray, length: int) -> dict[int, np.ndarray]:
-    """Fingerprints of the strings of 1, 2, 4 ... and ``length`` bytes that start at each position."""
-    found, size = {1: _BYTE[data]}, 1
+    """Fingerprints of the strings of ``ANCHOR`` and of ``length`` bytes at each position, by doubling."""
+    found, last, size = {}, _BYTE[data], 1
     while size < length:
         step = min(size, length - size)
-        last = found[size]
-        found[size + step] = mix(last[:len(last) - step] * _TIMES + last[step:]) if len(last) > step else last[:0]
+        last = mix(last[:len(last) - step] * _TIMES + last[step:]) if len(last) > step else last[:0]
         size += step
+        if size in (ANCHOR, length):
+            found[size] = last
     return found
 
 
@@ -91,110 +95,154 @@ def _same_as_before(*keys: np.ndarray) -> np.ndarray:
 
 
 def _batch(schema: str, *columns) -> pa.RecordBatch:
-    kinds = {"long": pa.int64(), "int": pa.int32()}
+    kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
     fields = [f.split() for f in schema.split(", ")]
     return pa.RecordBatch.from_arrays([pa.array(c, kinds[k]) for c, (_, k) in zip(columns, fields, strict=True)],
                                       [name for name, _ in fields])
 
 
+def _spread(doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """A rank for rows that only pass through a sort, which deals them out evenly."""
+    return mix(doc.astype(np.uint64) * _TIMES + start.astype(np.uint64)).view(np.int64)
+
+
+def _joined(doc: np.ndarray, start: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spans with those that follow on each other made one."""
+    order = np.lexsort((start, doc))
+    doc, start, n = doc[order], start[order], n[order]
+    first = np.ones(len(doc), bool)
+    first[1:] = (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + n[:-1])
+    return doc[first], start[first], np.add.reduceat(n, np.flatnonzero(first)) if len(n) else n
+
+
+def _settled(doc: np.ndarray, start: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    doc, start, n = _joined(doc, start, n)
+    return _batch(_SPANS, _spread(doc, start), doc, start, n, np.full(len(doc), _SETTLED))
+
+
 def _runs(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8(batch.column("text"))
-            ids = batch.column("id").to_numpy(zero_copy_only=False)
+            ids = batch.column("id").to_numpy()
             for begin, end in blocks(offsets):
                 at = offsets[begin:end + 1]
                 a, r, row, start, n = block_runs(data[at[0]:at[-1]], at - at[0], length)
-                doc = ids[begin:end][row]
+                doc, r = ids[begin:end][row], (r << np.uint64(8) | n.astype(np.uint64)).view(np.int64)
                 order = np.lexsort((start, doc, r))
-                a, r, doc, start, n = (x[order] for x in (a, r, doc, start, n))
-                known = _same_as_before(r)
-                # Settled copies only pass through; a rank of their own spreads them evenly.
-                a = np.where(known, mix(doc.astype(np.uint64) * _TIMES + start.astype(np.uint64)), a)
-                yield _batch(_RUNS, a.view(np.int64), r.view(np.int64), doc, start, n, known.astype(np.int32))
+                a, r, doc, start, n = (x[order] for x in (a.view(np.int64), r, doc, start, n))
+                copy = _same_as_before(r)
+                yield _batch(_RUNS, *(x[~copy] for x in (a, r, doc, start)))
+                doc, start, n = _joined(doc[copy], start[copy], n[copy])
+                yield _batch(_RUNS, _spread(doc, start), n, doc, -1 - start)
     return run
 
 
 def _settle_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reads runs sorted by (kind, anchor, run, id, start); gives repeats and the runs to look into."""
-    held = None  # the last earliest run, with whether it is known to be unsettled
+    """Reads runs sorted by anchor, run, id and start; gives repeats, and runs to look into."""
+    held, unsettled = None, False  # the last earliest run
     for batch in batches:
-        a, r, doc, start, n, kind = (batch.column(i).to_numpy() for i in range(6))
+        a, r, doc, start = (batch.column(i).to_numpy() for i in range(4))
+        known = start < 0
+        yield _settled(doc[known], -1 - start[known], r[known])
+        a, r, doc, start = (x[~known] for x in (a, r, doc, start))
         if not len(a):
             continue
-        known = kind == REPEAT
-        if known.any():
-            yield _batch(_SPANS, doc[known], start[known], n[known], kind[known])
-        a, r, doc, start, n = (x[~known] for x in (a, r, doc, start, n))
-        if not len(a):
-            continue
-        if held is not None:
-            a, r, doc, start, n = (np.append(h, x) for h, x in zip(held[:5], (a, r, doc, start, n), strict=True))
+        if held:
+            a, r, doc, start = (np.append(h, x) for h, x in zip(held, (a, r, doc, start), strict=True))
         copy = _same_as_before(a, r)
-        if copy.any():
-            yield _batch(_SPANS, doc[copy], start[copy], n[copy], np.full(copy.sum(), REPEAT))
-        a, r, doc, start, n = (x[~copy] for x in (a, r, doc, start, n))
+        yield _settled(doc[copy], start[copy], r[copy] & 255)
+        a, r, doc, start = (x[~copy] for x in (a, r, doc, start))
         shared = _same_as_before(a)
         shared[:-1] |= shared[1:]
-        shared[0] |= held is not None and held[5]
-        out = shared.copy()
-        out[-1] = False
-        if out.any():
-            yield _batch(_SPANS, doc[out], start[out], n[out], np.full(out.sum(), UNSETTLED))
-        held = (a[-1], r[-1], doc[-1], start[-1], n[-1], bool(shared[-1]))
-    if held is not None and held[5]:
-        yield _batch(_SPANS, *([x] for x in held[2:5]), [UNSETTLED])
-
-
-def _strings(length: int):
-    """Ranks of the strings in the runs to look into, with copies in one block of texts settled."""
+        shared[0] |= unsettled
+        held, unsettled = (a[-1], r[-1], doc[-1], start[-1]), bool(shared[-1])
+        out = np.append(shared[:-1], False)
+        yield _batch(_SPANS, a[out], doc[out], start[out], r[out] & 255, np.full(out.sum(), _OPEN))
+    if unsettled:
+        yield _batch(_SPANS, [held[0]], [held[2]], [held[3]], [held[1] & 255], [_OPEN])
+
+
+def _pieces(length: int):
+    """The text of each run to look into."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = utf8(batch.column("text"))
-            ids = batch.column("id").to_numpy()
-            wanted = batch.column("runs").to_pylist()
-            for begin, end in blocks(offsets):
-                at = offsets[begin:end + 1]
-                whole = ranks(data[at[0]:at[-1]], length)[length]
-                row = np.repeat(np.arange(begin, end), [len(w) for w in wanted[begin:end]])
-                first, n = np.array([(s["start"], s["n"]) for w in wanted[begin:end] for s in w], np.int64).T
-                start = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-                row = np.repeat(row, n)
-                r, doc = whole[start + offsets[row] - at[0]], ids[row]
-                order = np.lexsort((start, doc, r))
-                r, doc, start = r[order], doc[order], start[order]
-                known = _same_as_before(r)
-                r = np.where(known, mix(doc.astype(np.uint64) * _TIMES + start.astype(np.uint64)), r)
-                yield _batch("r long, id long, start int, kind int", r.view(np.int64), doc, start, known.astype(np.int32))
+            for doc, text, runs in zip(*(batch.column(c) for c in ("id", "text", "runs")), strict=True):
+                raw, runs = text.as_py().encode(), runs.as_py()
+                yield _batch(_PIECES, [s["rank"] for s in runs], [doc.as_py()] * len(runs), [s["start"] for s in runs],
+                             [raw[s["start"]:s["start"] + s["n"] + length - 1] for s in runs])
     return run
 
 
-def _settle_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reads strings sorted by (kind, rank, id, start); gives all but the first of each rank."""
-    last = None
-    for batch in batches:
-        r, doc, start, kind = (batch.column(i).to_numpy() for i in range(4))
-        if not len(r):
-            continue
-        fresh = kind != REPEAT
-        repeat = ~fresh | _same_as_before(r, fresh)
-        repeat[0] |= fresh[0] and last == r[0]
-        if fresh[-1]:
-            last = r[-1]
-        yield _batch(_SPANS, doc[repeat], start[repeat], np.ones(repeat.sum()), np.full(repeat.sum(), REPEAT))
+def _settle_strings(length: int, group_runs: int):
+    """Reads runs' texts sorted by anchor; gives repeated strings, and the strings of anchors with too many runs."""
+    def strings(rows: pa.Table) -> tuple[np.ndarray, ...]:
+        raw = rows["piece"].to_pylist()
+        sizes = np.array([len(p) for p in raw])
+        n, begin = sizes - length + 1, np.cumsum(sizes) - sizes
+        inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        rank = ranks(np.frombuffer(b"".join(raw), np.uint8), length)[length][np.repeat(begin, n) + inside]
+        doc, start = (np.repeat(rows[c].to_numpy(), n) for c in ("id", "start"))
+        order = np.lexsort((start + inside, doc, rank))
+        return rank[order], doc[order], (start + inside)[order]
+
+    def settle(rows: pa.Table, whole: bool) -> Iterator[pa.RecordBatch]:
+        if len(rows):
+            rank, doc, start = strings(rows)
+            copy = _same_as_before(rank)
+            yield _settled(doc[copy], start[copy], np.ones(copy.sum(), np.int64))
+            if not whole:
+                yield _batch(_SPANS, rank[~copy].view(np.int64), doc[~copy], start[~copy], np.ones((~copy).sum()),
+                             np.full((~copy).sum(), _OPEN))
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest, large = None, None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if rest is None else pa.concat_tables([rest, rows])
+            while len(rows):
+                a = rows["a"].to_numpy()
+                if a[0] == large:  # more of an anchor whose first runs are gone already
+                    end = int(np.searchsorted(a, large, "right"))
+                    yield from settle(rows[:end], False)
+                    rows = rows[end:]
+                    continue
+                last = int(np.searchsorted(a, a[-1]))
+                yield from settle(rows[:last], True)
+                rows = rows[last:]
+                if len(rows) <= group_runs:
+                    break
+                large = a[-1]
+            rest = rows
+        if rest is not None:
+            yield from settle(rest, True)
+    return run
 
-def repeated_strings(texts: DataFrame, length: int) -> DataFrame:
-    """``(id, start, n)``: starts of strings of ``length`` bytes that occurred earlier, n in a row."""
-    def settled(rows: DataFrame, keys: list[str], settle) -> DataFrame:
-        return rows.repartition(keys[0]).sortWithinPartitions("kind", *keys, "id", "start").mapInArrow(settle, _SPANS)
 
-    runs = cut_lineage(settled(texts.mapInArrow(_runs(length), _RUNS), ["a", "r"], _settle_runs))
-    unsettled = runs.where(F.col("kind") == UNSETTLED).groupBy("id").agg(
-        F.collect_list(F.struct("start", "n")).alias("runs"))
-    strings = texts.join(unsettled, "id").select("id", "text", "runs").mapInArrow(
-        _strings(length), "r long, id long, start int, kind int")
-    return runs.where(F.col("kind") == REPEAT).unionByName(settled(strings, ["r"], _settle_strings)).drop("kind")
+def _settle_open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reads strings sorted by kind, rank, id and start; gives all but the first of each rank."""
+    last = None
+    for batch in batches:
+        rank, doc, start, n, kind = (batch.column(i).to_numpy() for i in range(5))
+        known = kind == _SETTLED
+        yield _settled(doc[known], start[known], n[known])
+        rank, doc, start, n = (x[~known] for x in (rank, doc, start, n))
+        if len(rank):
+            copy = _same_as_before(rank)
+            copy[0] = rank[0] == last
+            last = rank[-1]
+            yield _settled(doc[copy], start[copy], n[copy])
+
+
+def repeated_strings(texts: DataFrame, length: int, group_runs: int = GROUP_RUNS) -> DataFrame:
+    """``(id, start, n)``: starts of strings of ``length`` bytes that occurred earlier, n in a row."""
+    runs = cut_lineage(texts.mapInArrow(_runs(length), _RUNS).repartition("a").sortWithinPartitions(
+        "a", "r", "id", "start").mapInArrow(_settle_runs, _SPANS))
+    unsettled = runs.where(F.col("kind") == _OPEN).groupBy("id").agg(F.collect_list(F.struct("rank", "start", "n")).alias("runs"))
+    strings = texts.join(unsettled, "id").select("id", "text", "runs").mapInArrow(_pieces(length), _PIECES) \
+        .repartition("a").sortWithinPartitions("a").mapInArrow(_settle_strings(length, group_runs), _SPANS)
+    settled = strings.repartition("rank").sortWithinPartitions("kind", "rank", "id", "start").mapInArrow(_settle_open, _SPANS)
+    return runs.where(F.col("kind") == _SETTLED).unionByName(settled).select("id", "start", "n")
 
 
 def _without_spans(length: int):
@@ -217,12 +265,14 @@ def _without_spans(length: int):
     return run
 
 
-def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100) -> DataFrame:
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100,
+                    group_runs: int = GROUP_RUNS) -> DataFrame:
     """``(id, kept, n_removed, n_spans)``: each text's remaining bytes, and what was taken out in how many runs."""
-    if length <= ANCHOR:
-        raise ValueError(f"length must be over {ANCHOR} bytes")
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    found = repeated_strings(texts, length).groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("found"))
-    return texts.join(found, "id", "left").select("id", "text", "found").mapInArrow(
+    if not ANCHOR < length < ANCHOR + 255:  # a run's number of strings takes one byte
+        raise ValueError(f"length must be from {ANCHOR + 1} to {ANCHOR + 254} bytes")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = rows.where("id is not null")  # the same rows for both joins, so that Spark shuffles the texts once
+    found = repeated_strings(texts, length, group_runs).groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("found"))
+    without_id = rows.where("id is null").withColumn("found", F.lit(None).cast("array<struct<start:int,n:int>>"))
+    return texts.join(found, "id", "left").select("id", "text", "found").unionByName(without_id).mapInArrow(
         _without_spans(length), "id long, kept binary, n_removed long, n_spans long")
-

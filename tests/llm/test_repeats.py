@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from moodwire.llm.repeats import without_repeats
 
 
@@ -18,7 +20,8 @@ def brute(rows, length):
     return out
 
 
-def test_equals_a_scan_of_all_strings(spark):
+@pytest.mark.parametrize("group_runs", [20_000, 3])
+def test_equals_a_scan_of_all_strings(spark, group_runs):
     rng = random.Random(5)
 
     def prose(n):
@@ -32,9 +35,11 @@ def test_equals_a_scan_of_all_strings(spark):
     rng.shuffle(texts)
     rows = [(5 * i - 40, t) for i, t in enumerate(texts)]
     docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, start int").repartition(5)
-    got = {r.id: (bytes(r.kept), r.n_removed, r.n_spans) for r in without_repeats(docs).collect()}
+    got = {r.id: (bytes(r.kept), r.n_removed, r.n_spans) for r in without_repeats(docs, group_runs=group_runs).collect()}
     assert got == brute(rows, 100)
 
 
-def test_empty_table(spark):
+def test_empty_table_and_null_id(spark):
+    odd = spark.createDataFrame([(None, "x" * 120), (1, "x" * 120)], "doc_id long, text string")
+    assert sorted((r.id or 0, r.n_removed) for r in without_repeats(odd).collect()) == [(0, 0), (1, 119)]
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
