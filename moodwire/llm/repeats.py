@@ -123,7 +123,7 @@ def _settled(doc: np.ndarray, start: np.ndarray, n: np.ndarray) -> pa.RecordBatc
 def _runs(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = utf8(batch.column("text"))
+            data, offsets = utf8(batch.column("body"))
             ids = batch.column("id").to_numpy()
             for begin, end in blocks(offsets):
                 at = offsets[begin:end + 1]
@@ -167,7 +167,7 @@ def _pieces(length: int):
     """The text of each run to look into."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text, runs in zip(*(batch.column(c) for c in ("id", "text", "runs")), strict=True):
+            for doc, text, runs in zip(*(batch.column(c) for c in ("id", "body", "runs")), strict=True):
                 raw, runs = text.as_py().encode(), runs.as_py()
                 yield _batch(_PIECES, [s["rank"] for s in runs], [doc.as_py()] * len(runs), [s["start"] for s in runs],
                              [raw[s["start"]:s["start"] + s["n"] + length - 1] for s in runs])
@@ -239,7 +239,7 @@ def repeated_strings(texts: DataFrame, length: int, group_runs: int = GROUP_RUNS
     runs = cut_lineage(texts.mapInArrow(_runs(length), _RUNS).repartition("a").sortWithinPartitions(
         "a", "r", "id", "start").mapInArrow(_settle_runs, _SPANS))
     unsettled = runs.where(F.col("kind") == _OPEN).groupBy("id").agg(F.collect_list(F.struct("rank", "start", "n")).alias("runs"))
-    strings = texts.join(unsettled, "id").select("id", "text", "runs").mapInArrow(_pieces(length), _PIECES) \
+    strings = texts.join(unsettled, "id").select("id", "body", "runs").mapInArrow(_pieces(length), _PIECES) \
         .repartition("a").sortWithinPartitions("a").mapInArrow(_settle_strings(length, group_runs), _SPANS)
     settled = strings.repartition("rank").sortWithinPartitions("kind", "rank", "id", "start").mapInArrow(_settle_open, _SPANS)
     return runs.where(F.col("kind") == _SETTLED).unionByName(settled).select("id", "start", "n")
@@ -249,7 +249,7 @@ def _without_spans(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, removed, spans = [], [], []
-            for text, found in zip(batch.column("text").to_pylist(), batch.column("found").to_pylist(), strict=True):
+            for text, found in zip(batch.column("body").to_pylist(), batch.column("found").to_pylist(), strict=True):
                 text = (text or "").encode()
                 change = np.zeros(len(text) + 1, np.int32)
                 for s in found or ():
@@ -270,9 +270,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """``(id, kept, n_removed, n_spans)``: each text's remaining bytes, and what was taken out in how many runs."""
     if not ANCHOR < length < ANCHOR + 255:  # a run's number of strings takes one byte
         raise ValueError(f"length must be from {ANCHOR + 1} to {ANCHOR + 254} bytes")
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
     texts = rows.where("id is not null")  # the same rows for both joins, so that Spark shuffles the texts once
     found = repeated_strings(texts, length, group_runs).groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("found"))
     without_id = rows.where("id is null").withColumn("found", F.lit(None).cast("array<struct<start:int,n:int>>"))
-    return texts.join(found, "id", "left").select("id", "text", "found").unionByName(without_id).mapInArrow(
+    return texts.join(found, "id", "left").select("id", "body", "found").unionByName(without_id).mapInArrow(
         _without_spans(length), "id long, kept binary, n_removed long, n_spans long")
