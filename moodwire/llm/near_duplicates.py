@@ -124,7 +124,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     tiles = members.join(parts, "block").select(
         "id", "block", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")) \
         .select("id", "block", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"))
-    links = texts.join(tiles, "id").groupBy("block", "x", "y").applyInPandas(
+    # Sorted on both sides at any size: the tiles grow with the corpus.
+    links = texts.join(tiles.hint("merge"), "id").groupBy("block", "x", "y").applyInPandas(
         lambda rows: _tile_links(words, percent)(rows), "a long, b long")
     groups = smallest_reachable(links.unionByName(copies))
     return signed.select("id", "n_shingles").join(groups.withColumnRenamed("node", "id"), "id", "left") \
