@@ -15,7 +15,7 @@ A reduced lexicon-and-rules scorer in the spirit of Hutto and Gilbert's VADER
    ``magnitude = sum(|q(v)|) / 1000`` over sentences.
 
 Mixed text thus gets a score near zero and a high magnitude. The lexicon is a
-``map<string, int>`` column (see :mod:`moodwire.operators.lexicon`).
+column of hash buckets (see :mod:`moodwire.operators.lexicon`).
 """
 
 from __future__ import annotations
@@ -43,6 +43,11 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(normalized_text(text), F.lit(TOKEN), 0)
 
 
+def valence(lexicon: Column, token: Column) -> Column:
+    """A token's valence, null for one that the lexicon lacks."""
+    return F.element_at(F.get(lexicon, F.pmod(F.xxhash64(token), F.size(lexicon)).cast("int")), token)
+
+
 def _q(v: Column) -> Column:
     return F.round(F.lit(1000.0) * v / F.sqrt(v * v + F.lit(15.0)), 0)
 
@@ -66,10 +71,10 @@ def lexicon_sentiment(text: Column, lexicon: Column) -> Column:
     start = F.struct(zero.alias("total"), zero.alias("current"), F.lit(0.0).alias("magnitude"))
 
     def step(acc: Column, item: Column) -> Column:
-        valence = F.coalesce(F.element_at(lexicon, item), F.lit(0)).cast("long")
+        value = F.coalesce(valence(lexicon, item), F.lit(0)).cast("long")
         sentence_end = F.struct(acc["total"].alias("total"), zero.alias("current"),
                                 (acc["magnitude"] + F.abs(_q(acc["current"]))).alias("magnitude"))
-        token = F.struct((acc["total"] + valence).alias("total"), (acc["current"] + valence).alias("current"),
+        token = F.struct((acc["total"] + value).alias("total"), (acc["current"] + value).alias("current"),
                          acc["magnitude"].alias("magnitude"))
         return F.when(item == F.lit(_BREAK_MARK), sentence_end).otherwise(token)
 

@@ -21,9 +21,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.functions.sentiment import tokens
-from moodwire.operators.lexicon import normalized_lexicon
-from moodwire.operators.score import LexiconScorer, score_by_join
+from moodwire.functions.sentiment import tokens, valence
+from moodwire.operators.score import LexiconScorer
 
 FEATURES = ["lexicon_score", "lexicon_magnitude", "positive_terms", "negative_terms"]
 
@@ -37,33 +36,15 @@ def split_by_text(ratings: DataFrame, test_percent: int = 20, seed: int = 7) ->
 def text_features(df: DataFrame, scorer: LexiconScorer) -> DataFrame:
     """Add the lexicon features of ``text`` (null text counts as empty)."""
     lex = scorer.map_column()
-    if lex is None:
-        return _text_features_by_join(df, scorer)
     text = F.coalesce(F.col("text"), F.lit(""))
     sentiment = scorer.sentiment(text)
-    valences = F.transform(tokens(text), lambda t: F.coalesce(F.element_at(lex, t), F.lit(0)))
+    valences = F.transform(tokens(text), lambda t: F.coalesce(valence(lex, t), F.lit(0)))
     return (df.withColumn("lexicon_score", sentiment["score"])
               .withColumn("lexicon_magnitude", sentiment["magnitude"])
               .withColumn("positive_terms", F.size(F.filter(valences, lambda v: v > 0)).cast("double"))
               .withColumn("negative_terms", F.size(F.filter(valences, lambda v: v < 0)).cast("double")))
 
 
-def _text_features_by_join(df: DataFrame, scorer: LexiconScorer) -> DataFrame:
-    """The same features for a lexicon too large to inline: joins over distinct texts."""
-    terms = normalized_lexicon(scorer.lexicon)
-    keyed = df.withColumn("_ftext", F.coalesce(F.col("text"), F.lit("")))
-    texts = keyed.select("_ftext").distinct()
-    scored = score_by_join(texts, "_ftext", terms).select(
-        "_ftext", F.col("score").alias("lexicon_score"), F.col("magnitude").alias("lexicon_magnitude"))
-    words = texts.select("_ftext", F.explode_outer(tokens(F.col("_ftext"))).alias("term")) \
-        .where(F.col("term").isNotNull())
-    counts = words.join(terms, "term").groupBy("_ftext").agg(
-        F.count_if(F.col("valence") > 0).cast("double").alias("positive_terms"),
-        F.count_if(F.col("valence") < 0).cast("double").alias("negative_terms"))
-    features = scored.join(counts, "_ftext", "left").na.fill(0.0, ["positive_terms", "negative_terms"])
-    return keyed.join(features, "_ftext", "left").drop("_ftext")
-
-
 def fit_classifier(train: DataFrame, scorer: LexiconScorer, reg: float = 0.01) -> PipelineModel:
     """Fit on rows with ``text`` and ``label`` in {-1, 0, 1}."""
     data = text_features(train, scorer).withColumn("class", (F.col("label") + 1).cast("double"))

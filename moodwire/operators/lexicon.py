@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lexicon inlined into the plan as a map literal. Published sentiment
-# lexicons hold a few thousand terms; beyond this the scorer switches to a
-# broadcast-join plan, so no unbounded table is ever shipped through the driver.
-MAX_INLINE_TERMS = 50_000
-
-
 def normalize_term(term: Column) -> Column:
     """Trim white space, lower-case, strip one leading and one trailing ':'."""
     t = F.lower(F.trim(term, F.lit(" \t\n\r\f\u000b")))
@@ -39,19 +35,15 @@ def normalized_lexicon(lexicon: DataFrame) -> DataFrame:
     return winner.where(~F.col("w.retired")).select("term", F.col("w.valence").cast("int").alias("valence"))
 
 
-def lexicon_map(lexicon: DataFrame) -> Column | None:
-    """The normalized lexicon as a ``map<string,int>`` literal, or None if too large.
+def lexicon_map(lexicon: DataFrame) -> Column:
+    """The normalized lexicon as one literal, an array of small hash buckets (``array<map<string,int>>``).
 
-    The size is counted first, so only a lexicon with a proven bound is
-    collected and inlined into the plan.
+    A lexicon is a vocabulary that people edit, so it fits in every task; it
+    does not grow with the messages. Looking up a token costs the same however
+    many terms there are, see :func:`moodwire.functions.sentiment.valence`.
     """
-    table = normalized_lexicon(lexicon)
-    limited = table.limit(MAX_INLINE_TERMS + 1).collect()
-    if len(limited) > MAX_INLINE_TERMS:
-        return None
-    if not limited:
-        return F.create_map().cast("map<string,int>")
-    keys = F.array(*[F.lit(r["term"]) for r in limited])
-    values = F.array(*[F.lit(r["valence"]).cast("int") for r in limited])
-    return F.map_from_arrays(keys, values)
-
+    terms = normalized_lexicon(lexicon).select("term", "valence", F.xxhash64("term").alias("hash")).collect()
+    buckets: list[dict[str, int]] = [{} for _ in range(len(terms) // 8 + 1)]
+    for r in terms:
+        buckets[r["hash"] % len(buckets)][r["term"]] = r["valence"]
+    return F.from_json(F.lit(json.dumps(buckets)), "array<map<string,int>>")

@@ -1,9 +1,8 @@
 """Payload parsing as DataFrame operators, for batch and streaming frames alike.
 
 Each operator is a narrow projection plus an outer generator, so it adds no
-shuffle and works unchanged on ``readStream`` frames. The only shuffles are
-the optional spreading of a single-split input and the de-duplication of
-listed archive copies.
+shuffle and works unchanged on ``readStream`` frames. The only shuffle is the
+de-duplication of listed archive copies.
 """
 
 from __future__ import annotations
@@ -17,28 +16,13 @@ from moodwire.operators.frames import where_computed
 from moodwire.schemas import RESULT_COLUMNS
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small batch input over all cores before CPU-heavy parsing.
-
-    A scan yields one partition per file split; a file with a single row group
-    is one split however many cores there are. Large inputs already have more
-    splits than cores, so this adds no shuffle for them.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def with_parsed(df: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Add a ``_parsed`` struct column describing the payload.
 
     The parsed array and the per-element descriptions are separate columns, so
     each is computed once per row (see :mod:`moodwire.functions.payload`).
     """
-    staged = spread(df).withColumn("_shape", payload_shape(F.col(payload_col)))
+    staged = df.withColumn("_shape", payload_shape(F.col(payload_col)))
     staged = staged.withColumn("_elements", classify_elements(F.col("_shape")))
     parsed = staged.withColumn("_parsed", parse_elements(F.col(payload_col), F.col("_shape"), F.col("_elements")))
     return parsed.drop("_shape", "_elements")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodwire.functions.markup import emoji_names, link_hosts
-from moodwire.functions.sentiment import tokens
+from moodwire.functions.sentiment import tokens, valence
 from moodwire.functions.timefmt import result_day, week_monday
 
 WHITE_SPACE = " \t\n\r\f\u000b"
@@ -213,24 +213,11 @@ def top_terms_per_channel(results: DataFrame, k: int = 20) -> DataFrame:
         .select("channel", "rank", "token", "occurrences")
 
 
-def lexicon_coverage(results: DataFrame, lexicon_map: Column | None, lexicon_terms: DataFrame | None = None) -> DataFrame:
-    """Per channel: rows, rows with a lexicon token, tokens and lexicon tokens.
-
-    With an inline lexicon map the check is a projection. For a lexicon too
-    large to inline, pass ``lexicon_map=None`` and the normalized terms: rows
-    get an id, tokens are joined to the terms and counted back per row.
-    """
+def lexicon_coverage(results: DataFrame, lexicon: Column) -> DataFrame:
+    """Per channel: rows, rows with a lexicon token, tokens and lexicon tokens."""
     toks = tokens(F.col("text"))
-    if lexicon_map is not None:
-        found = F.size(F.filter(toks, lambda t: F.map_contains_key(lexicon_map, t)))
-        per_row = results.select("channel", F.size(toks).alias("_t"), found.alias("_f"))
-    else:
-        rows = results.select("channel", F.monotonically_increasing_id().alias("_row"), toks.alias("_toks"))
-        words = rows.select("_row", F.explode_outer("_toks").alias("term")).where(F.col("term").isNotNull())
-        hits = words.join(lexicon_terms.select("term").distinct(), "term").groupBy("_row") \
-            .agg(F.count(F.lit(1)).alias("_f"))
-        per_row = rows.join(hits, "_row", "left").select(
-            "channel", F.size("_toks").alias("_t"), F.coalesce(F.col("_f"), F.lit(0)).alias("_f"))
+    found = F.size(F.filter(toks, lambda t: valence(lexicon, t).isNotNull()))
+    per_row = results.select("channel", F.size(toks).alias("_t"), found.alias("_f"))
     return per_row.groupBy("channel").agg(
         F.count(F.lit(1)).alias("messages"),
         _count_if(F.col("_f") > 0).alias("covered"),

@@ -6,9 +6,8 @@ and ``magnitude`` (double, at least 0). A null score means the message could
 not be scored; the loads set such rows aside as rejects instead of failing.
 
 * :class:`LexiconScorer` is the default: pure JVM expressions with the
-  lexicon inlined as a map literal, so scoring is a narrow, codegen-friendly
-  projection with no shuffle. An oversized lexicon switches it to an exact
-  broadcast/shuffle-join plan over distinct texts.
+  lexicon inlined as hash buckets, so scoring is a projection with no shuffle,
+  for batches and streams and for a lexicon of any size.
 * :class:`PandasModelScorer` plugs in a caller's own model through an
   Arrow-batched iterator pandas UDF; the model is loaded once per task.
 """
@@ -22,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from moodwire.functions.sentiment import TOKEN, lexicon_sentiment, sentences
-from moodwire.operators.lexicon import lexicon_map, normalized_lexicon
+from moodwire.functions.sentiment import lexicon_sentiment
+from moodwire.operators.lexicon import lexicon_map
 
 SCORE_TYPE = T.StructType([
     T.StructField("score", T.DoubleType()),
@@ -37,54 +36,20 @@ class LexiconScorer:
     def __init__(self, lexicon: DataFrame):
         self.lexicon = lexicon
         self._map: Column | None = None
-        self._checked = False
 
-    def map_column(self) -> Column | None:
-        if not self._checked:
+    def map_column(self) -> Column:
+        if self._map is None:
             self._map = lexicon_map(self.lexicon)
-            self._checked = True
         return self._map
 
     def sentiment(self, text: Column) -> Column:
-        """The score struct as a column expression (inline lexicon only)."""
-        lex = self.map_column()
-        if lex is None:
-            raise ValueError("lexicon too large to inline; use the DataFrame form of the scorer")
-        return lexicon_sentiment(text, lex)
+        """The score struct as a column expression."""
+        return lexicon_sentiment(text, self.map_column())
 
     def __call__(self, df: DataFrame, text_col: str = "text") -> DataFrame:
-        lex = self.map_column()
-        if lex is not None:
-            scored = df.withColumn("_sentiment", lexicon_sentiment(F.col(text_col), lex))
-            return scored.withColumn("score", F.col("_sentiment.score")) \
-                .withColumn("magnitude", F.col("_sentiment.magnitude")).drop("_sentiment")
-        return score_by_join(df, text_col, normalized_lexicon(self.lexicon))
-
-
-def _q(v: Column) -> Column:
-    return F.round(F.lit(1000.0) * v / F.sqrt(v * v + F.lit(15.0)), 0)
-
-
-def score_by_join(df: DataFrame, text_col: str, lexicon: DataFrame) -> DataFrame:
-    """Exact lexicon scoring for a lexicon too large to inline.
-
-    Scores each distinct text once: sentences and tokens are exploded, valences
-    joined (the lexicon has one row per term), and sums rolled up per sentence
-    and text; the scores are then joined back by text. AQE splits skewed keys
-    (very common tokens or texts) on both joins.
-    """
-    texts = df.select(F.col(text_col).alias("_text")).where(F.col("_text").isNotNull()).distinct()
-    sent = texts.select("_text", F.posexplode(sentences(F.col("_text"))).alias("_sid", "_sentence"))
-    toks = sent.select("_text", "_sid", F.explode_outer(
-        F.regexp_extract_all(F.col("_sentence"), F.lit(TOKEN), 0)).alias("term"))
-    valued = toks.join(lexicon, "term", "left")
-    per_sentence = valued.groupBy("_text", "_sid").agg(
-        F.sum(F.coalesce(F.col("valence"), F.lit(0))).cast("long").alias("_v"))
-    per_text = per_sentence.groupBy("_text").agg(
-        (_q(F.sum("_v")) / 1000.0).alias("score"),
-        (F.sum(F.abs(_q(F.col("_v")))) / 1000.0).alias("magnitude"),
-    )
-    return df.join(per_text, df[text_col].eqNullSafe(per_text["_text"]), "left").drop("_text")
+        scored = df.withColumn("_sentiment", self.sentiment(F.col(text_col)))
+        return scored.withColumn("score", F.col("_sentiment.score")) \
+            .withColumn("magnitude", F.col("_sentiment.magnitude")).drop("_sentiment")
 
 
 class PandasModelScorer:

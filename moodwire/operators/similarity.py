@@ -15,9 +15,7 @@ Steps, all distributed:
    costs linear work instead of all pairs. A size filter
    (``t |a| <= |b| <= |a| / t``) prunes further; every candidate is verified
    exactly.
-3. Connected components of the verified links are found by min-label
-   propagation, iterated to convergence; each round's labels are written to
-   the checkpoint folder, which cuts the lineage and makes rounds restartable.
+3. Connected components of the verified links name the clusters.
 """
 
 from __future__ import annotations
@@ -27,6 +25,7 @@ from pyspark.sql import functions as F
 
 from moodwire.config import cut_lineage
 from moodwire.functions.sentiment import tokens
+from moodwire.operators.components import smallest_reachable
 from moodwire.operators.frames import where_computed
 
 
@@ -98,26 +97,10 @@ def cross_component_links(prefix: DataFrame, labels: DataFrame, nodes: DataFrame
     return _verify(cand.select(*_ordered(F.col("na"), F.col("nb"))).distinct(), nodes, threshold)
 
 
-def connected_components(labels: DataFrame, links: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Smallest label of each node's component, by min-label propagation to convergence.
-
-    ``labels`` has ``node`` and ``label``; ``links`` has node pairs ``a``, ``b``.
-    """
-    edges = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    edges = cut_lineage(edges)
-    current = cut_lineage(labels.select("node", "label"))
-    for _ in range(max_rounds):
-        offers = edges.join(current.withColumnRenamed("node", "a"), "a") \
-            .select(F.col("b").alias("node"), F.col("label").alias("offer"))
-        best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
-        nxt = current.join(best, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"))
-        nxt = cut_lineage(nxt)
-        if nxt.where(F.col("_changed")).limit(1).count() == 0:
-            return nxt.select("node", "label")
-        current = nxt.select("node", "label")
-    raise RuntimeError("label propagation did not converge")
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``(node, label)``: each node's component, named by its smallest node."""
+    found = smallest_reachable(links).withColumnRenamed("component", "label")
+    return nodes.select("node").join(found, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
 
 
 def near_duplicate_clusters(texts: DataFrame, threshold: float = 0.8, min_tokens: int = 8) -> DataFrame:
@@ -133,9 +116,9 @@ def near_duplicate_clusters(texts: DataFrame, threshold: float = 0.8, min_tokens
     nodes = cut_lineage(sets.groupBy("shingles").agg(F.min("text").alias("node")))
     prefix = cut_lineage(_prefixes(nodes, threshold))
     first = cut_lineage(representative_links(prefix, nodes, threshold))
-    labels = connected_components(nodes.select("node", F.col("node").alias("label")), first)
+    labels = cut_lineage(connected_components(nodes, first))
     second = cross_component_links(prefix, labels, nodes, threshold)
-    components = connected_components(labels, first.unionByName(second))
+    components = connected_components(nodes, first.unionByName(second))
     member = sets.join(nodes, "shingles").select("text", "node").join(components, "node")
     sizes = member.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return member.join(sizes.where(F.col("size") >= 2), "label").select(

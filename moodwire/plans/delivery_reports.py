@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.operators import deliveries as D
-from moodwire.sources.tables import read_table
+from moodwire.sources.tables import read_payload_table
 
 
 def _deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "stream_deliveries")
+    return read_payload_table(spark, base_dir, "stream_deliveries")
 
 
 def delivery_latency_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from moodwire.functions.timefmt import utc_second_text
 from moodwire.operators import parse
 from moodwire.operators.lexicon import normalized_lexicon as _normalized_lexicon
 from moodwire.operators.score import LexiconScorer
-from moodwire.sources.tables import read_table
+from moodwire.sources.tables import read_payload_table, read_table
 
 
 def lexicon_scorer(spark: SparkSession, base_dir: str) -> LexiconScorer:
@@ -27,7 +27,7 @@ def normalized_lexicon(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def parse_stream_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Message rows of every delivery row (repeats included), losing what the rules lose."""
-    deliveries = read_table(spark, base_dir, "stream_deliveries").select("message_id", "arrival_time", "payload")
+    deliveries = read_payload_table(spark, base_dir, "stream_deliveries").select("message_id", "arrival_time", "payload")
     return parse.parse_deliveries(deliveries).select(
         "message_id", "arrival_time", "position", "ts_seconds", "text", "channel")
 
@@ -40,7 +40,7 @@ def parse_archive_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quarantine_bad_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every rejected payload or cut-off tail of the stream and the archive files, with a reason."""
-    deliveries = read_table(spark, base_dir, "stream_deliveries").select("message_id", "payload")
+    deliveries = read_payload_table(spark, base_dir, "stream_deliveries").select("message_id", "payload")
     files = read_table(spark, base_dir, "archive_files")
     return parse.delivery_rejects(deliveries).unionByName(parse.file_rejects(files))
 
@@ -90,5 +90,5 @@ def source_overlap_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
     scorer = lexicon_scorer(spark, base_dir)
     batch, _, _ = batch_rows(read_table(spark, base_dir, "archive_files"), scorer)
-    stream = stream_batch_outputs(read_table(spark, base_dir, "stream_deliveries"), scorer, "stream", None)["stream"]
+    stream = stream_batch_outputs(read_payload_table(spark, base_dir, "stream_deliveries"), scorer, "stream", None)["stream"]
     return source_overlap(batch, stream)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from moodwire.config import new_work_dir
 from moodwire.operators import classifier as C
-from moodwire.operators.lexicon import MAX_INLINE_TERMS, normalized_lexicon
+from moodwire.operators.lexicon import normalized_lexicon
 from moodwire.operators.score import PandasModelScorer
 from moodwire.plans.messages import lexicon_scorer, parse_stream_payloads
 from moodwire.sources.tables import read_table
@@ -57,11 +57,10 @@ def dictionary_model_scorer(spark: SparkSession, base_dir: str) -> PandasModelSc
     import math
     import re
 
-    rows = normalized_lexicon(read_table(spark, base_dir, "lexicon")).limit(MAX_INLINE_TERMS + 1).collect()
-    if len(rows) > MAX_INLINE_TERMS:
-        raise ValueError("lexicon too large to ship to every task as a dictionary")
+    rows = normalized_lexicon(read_table(spark, base_dir, "lexicon")).collect()
     table = {r["term"]: r["valence"] for r in rows}
     markup, breaks = re.compile(r"<[^>]*>"), re.compile(r"[.!?\n]+")
+    word = re.compile(r"(?:[^\W\d]|')+")
 
     def load():
         return table
@@ -70,18 +69,6 @@ def dictionary_model_scorer(spark: SparkSession, base_dir: str) -> PandasModelSc
         x = 1000.0 * v / math.sqrt(v * v + 15.0)
         return math.floor(abs(x) + 0.5) * (1 if x >= 0 else -1)
 
-    def words(sentence):
-        out, cur = [], []
-        for ch in sentence:
-            if ch.isalpha() or ch in "_'":
-                cur.append(ch)
-            elif cur:
-                out.append("".join(cur))
-                cur = []
-        if cur:
-            out.append("".join(cur))
-        return out
-
     def predict(model, texts: pd.Series) -> pd.DataFrame:
         scores, magnitudes = [], []
         for text in texts:
@@ -90,7 +77,7 @@ def dictionary_model_scorer(spark: SparkSession, base_dir: str) -> PandasModelSc
                 magnitudes.append(None)
                 continue
             clean = markup.sub("", text).replace("’", "'").lower()
-            vs = [sum(model.get(w, 0) for w in words(s)) for s in breaks.split(clean)]
+            vs = [sum(model.get(w, 0) for w in word.findall(s)) for s in breaks.split(clean)]
             scores.append(q(sum(vs)) / 1000.0)
             magnitudes.append(sum(abs(q(v)) for v in vs) / 1000.0)
         return pd.DataFrame({"score": scores, "magnitude": magnitudes})

@@ -114,9 +114,7 @@ def top_terms_per_channel(spark: SparkSession, base_dir: str, k: int = 20) -> Da
 def lexicon_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per channel, how many messages and tokens the lexicon covers."""
     lexicon = read_table(spark, base_dir, "lexicon")
-    lex_map = LexiconScorer(lexicon).map_column()
-    terms = None if lex_map is not None else normalized_lexicon(lexicon)
-    return R.lexicon_coverage(result_table(spark, base_dir), lex_map, terms)
+    return R.lexicon_coverage(result_table(spark, base_dir), LexiconScorer(lexicon).map_column())
 
 
 def format_result_summary(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

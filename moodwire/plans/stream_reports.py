@@ -14,7 +14,7 @@ from moodwire.config import new_work_dir
 from moodwire.operators.deliveries import first_arrivals
 from moodwire.operators.sessions import conversation_sessions as _sessions
 from moodwire.plans.messages import lexicon_scorer
-from moodwire.sources.tables import read_delivery_stream, read_table, table_path
+from moodwire.sources.tables import read_delivery_stream, read_payload_table, table_path
 from moodwire.streaming import jobs
 
 
@@ -79,6 +79,6 @@ def streaming_watermark_window_counts(spark: SparkSession, base_dir: str, window
 
 def conversation_sessions(spark: SparkSession, base_dir: str, gap_seconds: int = 1800) -> DataFrame:
     """Sessions of each channel's first-delivered messages, split at 30 minutes of silence."""
-    deliveries = read_table(spark, base_dir, "stream_deliveries")
+    deliveries = read_payload_table(spark, base_dir, "stream_deliveries")
     scored = jobs.scored_messages(first_arrivals(deliveries), lexicon_scorer(spark, base_dir))
     return _sessions(scored, gap_seconds)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodwire.config import is_file
 from moodwire.schemas import DELIVERY_SCHEMA
 
 
@@ -17,6 +18,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def read_payload_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """A saved table of payloads, whose parsing takes far longer than reading.
+
+    A small file is one split however many cores there are, so its rows are
+    dealt over the cores. A table of many splits is left alone.
+    """
+    table = read_table(spark, base_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
+
+
 def read_archive_folder(spark: SparkSession, pattern: str) -> DataFrame:
     """Every file matched by ``pattern`` as one payload row ``(file_id, path, body)``.
 
@@ -33,13 +45,6 @@ def read_archive_folder(spark: SparkSession, pattern: str) -> DataFrame:
     )
 
 
-def _stream_glob(path: str) -> str:
-    """A file stream source watches a folder or a glob; turn one file into a glob."""
-    if path.endswith(".parquet") and not any(ch in path for ch in "*?[{"):
-        return f"{path[:-1]}[{path[-1]}]"
-    return path
-
-
 def read_delivery_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
                          schema=DELIVERY_SCHEMA) -> DataFrame:
     """Queue deliveries as a streaming frame with an explicit schema.
@@ -53,11 +58,9 @@ def read_delivery_stream(spark: SparkSession, path: str, max_files_per_trigger:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    glob = _stream_glob(path)
-    stream = reader.parquet(glob)
-    if glob != path:
-        stream = stream.repartition(spark.sparkContext.defaultParallelism)
-    return stream
+    if is_file(spark, path):  # a stream source watches a folder or a pattern
+        return reader.parquet(f"{path[:-1]}[{path[-1]}]").repartition(spark.sparkContext.defaultParallelism)
+    return reader.parquet(path)
 
 
 def read_payload_file_stream(spark: SparkSession, folder: str) -> DataFrame:

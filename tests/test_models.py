@@ -127,28 +127,28 @@ def test_near_duplicate_clusters_on_mutated_copies(spark):
     assert len({c for _, c, _ in expected}) >= 3
 
 
-def test_lexicon_coverage_join_path_equals_inline_path(spark, data_root):
+def test_lexicon_coverage_and_features_equal_plain_counts(spark, data_root):
+    import brute
+
     from moodwire.operators.lexicon import normalized_lexicon
     from moodwire.operators.results import lexicon_coverage
     from moodwire.operators.score import LexiconScorer
 
     d = os.path.join(data_root, "odd")
-    results = spark.read.parquet(f"{d}/sentiment_output.parquet")
     lexicon = spark.read.parquet(f"{d}/lexicon.parquet")
-    inline = lexicon_coverage(results, LexiconScorer(lexicon).map_column())
-    joined = lexicon_coverage(results, None, normalized_lexicon(lexicon))
-    assert collections.Counter(map(tuple, inline.collect())) == collections.Counter(map(tuple, joined.collect()))
-
+    table = {r.term: r.valence for r in normalized_lexicon(lexicon).collect()}
+    rows = spark.read.parquet(f"{d}/sentiment_output.parquet")
+    want = collections.defaultdict(lambda: [0, 0, 0, 0])
+    for r in rows.collect():
+        words = brute.tokens(r.text)
+        hits = sum(w in table for w in words)
+        want[r.channel] = [a + b for a, b in zip(want[r.channel], (1, hits > 0, len(words), hits))]
+    got = lexicon_coverage(rows, LexiconScorer(lexicon).map_column()).collect()
+    assert {r.channel: [r.messages, r.covered, r.tokens, r.lexicon_tokens] for r in got} == dict(want)
 
-def test_classifier_features_join_path_equals_inline_path(spark, data_root):
-    from moodwire.operators.score import LexiconScorer
-
-    d = os.path.join(data_root, "odd")
     ratings = spark.read.parquet(f"{d}/message_ratings.parquet").select("rating_id", "text")
     ratings = ratings.unionByName(spark.createDataFrame([(-1, None)], "rating_id long, text string"))
-    scorer = LexiconScorer(spark.read.parquet(f"{d}/lexicon.parquet"))
-    inline = C.text_features(ratings, scorer)
-    joined = C._text_features_by_join(ratings, scorer)
-    cols = ["rating_id", *C.FEATURES]
-    assert collections.Counter(map(tuple, inline.select(cols).collect())) == \
-        collections.Counter(map(tuple, joined.select(cols).collect()))
+    for r in C.text_features(ratings, LexiconScorer(lexicon)).collect():
+        values = [table.get(w, 0) for w in brute.tokens(r.text or "")]
+        assert (r.positive_terms, r.negative_terms) == (sum(v > 0 for v in values), sum(v < 0 for v in values))
+        assert (r.lexicon_score, r.lexicon_magnitude) == brute.score(r.text or "", table)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.timefmt import utc_second_text
 from moodwire.operators.lexicon import normalized_lexicon
-from moodwire.operators.score import LexiconScorer, PandasModelScorer, score_by_join
+from moodwire.operators.score import LexiconScorer, PandasModelScorer
 
 T0 = dt.datetime(2025, 1, 1)
 
@@ -45,16 +45,15 @@ def test_hand_computed_scores(spark):
     assert got[6] == (0.0, 0.0)
 
 
-def test_scores_match_plain_python_and_join_plan(spark):
-    lex_rows = [("good", 2, T0), ("bad", -3, T0), ("don't", -1, T0), ("é", 1, T0)]
+def test_scores_match_plain_python_with_a_large_lexicon(spark):
+    lex_rows = [(f"term{'x' * (i % 7)}{chr(97 + i % 26)}_{''.join(chr(97 + int(d)) for d in str(i))}", 1, T0) for i in range(60_000)] + [("good", 2, T0), ("bad", -3, T0), ("don't", -1, T0), ("é", 1, T0)]
     lex = _lexicon(spark, lex_rows)
     texts = ["good bad. don't!", "É good <b>bad</b>", "?!.", "bad\n\nbad good", "x" * 5000 + " good"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
     inline = {r.id: (r.score, r.magnitude) for r in LexiconScorer(lex)(df, "text").collect()}
-    joined = {r.id: (r.score, r.magnitude) for r in score_by_join(df, "text", normalized_lexicon(lex)).collect()}
     plain = brute.normalize_lexicon(lex_rows)
     for i, t in enumerate(texts):
-        assert inline[i] == brute.score(t, plain) == joined[i]
+        assert inline[i] == brute.score(t, plain)
         assert -1.0 <= inline[i][0] <= 1.0 and inline[i][1] >= 0.0
 
 
