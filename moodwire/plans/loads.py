@@ -23,7 +23,7 @@ from moodwire.operators.parse import (archive_files_once, message_times, parsed_
                                       split_scorable, with_parsed)
 from moodwire.schemas import RESULT_COLUMNS
 from moodwire.operators.merge import merge_scored
-from moodwire.sinks.tables import StreamAppend, in_table_order, replace_table_rows, require_table
+from moodwire.sinks.tables import StreamAppend, replace_table_rows, require_table
 
 QUARANTINE_DDL = "source STRING, id BIGINT, raw STRING, lost STRING, kept INT, reason STRING"
 STREAM_QUARANTINE_DDL = "id BIGINT, arrival_time TIMESTAMP, raw STRING, lost STRING, kept INT, reason STRING"
@@ -100,20 +100,17 @@ def run_batch_load(spark: SparkSession, files: DataFrame, scorer, target_table:
     """Replace all rows of ``target_table`` with the scored archive messages.
 
     Fails before doing any work if the target does not exist. All outputs are
-    computed in one pass and staged as Parquet (partitioned by kind) before any
-    table is touched, so a failure leaves the old rows. Returns the number of
-    rows written. Rejects are appended to ``quarantine_table`` (created if
-    missing) when given.
+    computed in one pass and staged as Parquet. Rejects are then appended to
+    ``quarantine_table`` (created if missing) when given; replacing the rows is
+    the last step, so a failure anywhere leaves the old ones. Returns the number
+    of rows written.
     """
-    columns = require_table(spark, target_table)
+    require_table(spark, target_table)
     staging = new_work_dir(spark, "staged-batch")
+    items = batch_items(files, scorer)
     try:
-        batch_items(files, scorer).write.partitionBy("kind").parquet(staging)
-        staged = spark.read.parquet(staging)
-        rows = staged.where(F.col("kind") == "row")
-        written = rows.count()
-        in_table_order(rows, columns).write.insertInto(target_table, overwrite=True)
-        spark.catalog.refreshTable(target_table)
+        items.write.partitionBy("kind").parquet(staging)
+        staged = spark.read.schema(items.schema).parquet(staging)
         if quarantine_table:
             ensure_quarantine_table(spark, quarantine_table, QUARANTINE_DDL, new_work_dir(spark, "quarantine"))
             rejected = staged.where(F.col("kind") != "row").select(
@@ -125,10 +122,10 @@ def run_batch_load(spark: SparkSession, files: DataFrame, scorer, target_table:
                 "reason")
             rejected.write.insertInto(quarantine_table)
             spark.catalog.refreshTable(quarantine_table)
+        return replace_table_rows(spark, staged.where(F.col("kind") == "row"), target_table)
     finally:
         if path_exists(spark, staging):
             delete_path(spark, staging)
-    return written
 
 
 def stream_batch_outputs(batch: DataFrame, scorer, target_table: str, quarantine_table: str | None,
@@ -136,7 +133,8 @@ def stream_batch_outputs(batch: DataFrame, scorer, target_table: str, quarantine
     """The rows one micro-batch of deliveries adds to each table.
 
     Rejected payloads and cut tails go to ``quarantine_table``; single messages
-    that cannot be scored (null text, unusable time) to ``message_rejects_table``.
+    that cannot be scored (null text, unusable time) to ``message_rejects_table``,
+    or also to ``quarantine_table`` if there is no other.
     """
     return outputs_from_parsed(with_parsed(batch), scorer, target_table, quarantine_table, message_rejects_table)
 
@@ -150,12 +148,16 @@ def outputs_from_parsed(parsed: DataFrame, scorer, target_table: str, quarantine
     if quarantine_table:
         out[quarantine_table] = rejects(parsed, "stream", "message_id", "payload", "arrival_time").select(
             "id", "arrival_time", "raw", "lost", "kept", "reason")
-    if message_rejects_table:
-        out[message_rejects_table] = bad.select(
+    if message_rejects_table or quarantine_table:
+        unscorable = bad.select(
             F.col("message_id").alias("id"), "arrival_time",
             F.to_json(F.struct("ts_seconds", "text", "channel")).alias("raw"),
             F.lit("message").alias("lost"), F.col("position").alias("kept"),
             F.col("_reject").alias("reason"))
+        if message_rejects_table:
+            out[message_rejects_table] = unscorable
+        else:
+            out[quarantine_table] = out[quarantine_table].unionByName(unscorable)
     return out
 
 

@@ -1,23 +1,27 @@
-"""Table sinks of the loads.
-
-* :func:`replace_table_rows` replaces all rows of an existing table. The new
-  rows are first staged as Parquet in the shared checkpoint folder, so every
-  parse or scoring failure happens before the table is touched and the old
-  rows survive it. Columns are written in the target's own order.
-* :class:`StreamAppend` appends each micro-batch to an existing table with
-  ``foreachBatch`` + ``insertInto``. A marker per committed batch id makes a
-  replayed batch (after a crash or restart) a no-op.
+"""Table sinks of the loads, for existing unpartitioned Parquet tables.
+
+* :func:`replace_table_rows` writes the new rows to a folder beside the table's
+  and then points the table to it. That switch is one catalog change, so the
+  table has either all old or all new rows. The old folder stays where it is.
+* :class:`StreamAppend` appends each micro-batch exactly once. A batch is first
+  written to a hidden folder in the table's own, then its files are moved into
+  the table one by one. A batch that is repeated after a stop finds its files
+  there and moves only those that are left.
 * Neither sink ever creates the table: a missing table fails the job before
   any work is done.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.config import delete_path, new_work_dir, path_exists, touch
+from moodwire.config import list_names, move, path_exists, touch
 
 
 class MissingTableError(RuntimeError):
@@ -31,30 +35,38 @@ def require_table(spark: SparkSession, table: str) -> list[str]:
     return spark.table(table).columns
 
 
-def in_table_order(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Select by name in the target's order (``insertInto`` matches by position)."""
-    return df.select(*[F.col(c) for c in columns])
+def in_table_order(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
+    """The table's columns, by name, in its order and types."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spark.table(table).schema])
 
 
-def replace_table_rows(spark: SparkSession, df: DataFrame, table: str) -> int:
-    """Replace every row of ``table`` with ``df``; returns the number of rows written."""
-    columns = require_table(spark, table)
-    staging = new_work_dir(spark, "staged-rows")
-    try:
-        in_table_order(df, columns).write.mode("overwrite").parquet(staging)
-        staged = spark.read.parquet(staging)
-        count = staged.count()
-        staged.write.insertInto(table, overwrite=True)
-    finally:
-        if path_exists(spark, staging):
-            delete_path(spark, staging)
-    spark.catalog.refreshTable(table)
-    return count
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder of an unpartitioned table."""
+    if any(c.isPartition for c in spark.catalog.listColumns(table)):
+        raise ValueError(f"{table!r} is partitioned; its files can't be replaced or added one by one")
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"].rstrip("/")
 
 
-def append_rows(spark: SparkSession, df: DataFrame, table: str) -> None:
-    columns = require_table(spark, table)
-    in_table_order(df, columns).write.insertInto(table)
+def replace_table_rows(spark: SparkSession, df: DataFrame, table: str) -> int:
+    """Replace every row of ``table`` with ``df``, which may read it; returns the number of rows written."""
+    require_table(spark, table)
+    folder = f"{re.sub(r'-rows-[0-9a-f]{12}$', '', table_location(spark, table))}-rows-{uuid.uuid4().hex[:12]}"
+    in_table_order(spark, df, table).write.parquet(folder)
+    written = spark.read.schema(spark.table(table).schema).parquet(folder).count()
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(table)
+    return written
+
+
+def append_once(spark: SparkSession, df: DataFrame, table: str, name: str) -> None:
+    """Append ``df`` to ``table`` unless a batch of this ``name`` is there already, in whole or in part."""
+    folder = table_location(spark, table)
+    staged = f"{folder}/_batches/{name}"
+    if not path_exists(spark, f"{staged}/_SUCCESS"):
+        in_table_order(spark, df, table).write.mode("overwrite").parquet(staged)
+    for file in list_names(spark, staged):
+        if file.startswith("part-"):
+            move(spark, f"{staged}/{file}", f"{folder}/{file}")
     spark.catalog.refreshTable(table)
 
 
@@ -65,9 +77,8 @@ class StreamAppend:
     appended to its table. ``prepare(batch_df)`` (optional) computes the work
     the outputs share, such as the parse; its result is persisted for the
     writes and released after, so several tables cost one parse.
-    ``commit_dir`` holds one marker per committed batch id, written after the
-    inserts, so a batch replayed after a restart is skipped rather than
-    appended twice.
+    ``commit_dir`` names the stream and holds one marker per finished batch,
+    which spares a repeated batch the work of computing its rows.
     """
 
     def __init__(self, spark: SparkSession, transform, commit_dir: str, prepare=None):
@@ -80,11 +91,12 @@ class StreamAppend:
         marker = f"{self.commit_dir}/{batch_id}"
         if path_exists(self.spark, marker):
             return
+        stream = hashlib.sha256(self.commit_dir.encode()).hexdigest()[:16]
         shared = (self.prepare(batch_df) if self.prepare else batch_df).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            outputs = self.transform(shared)
-            for table, frame in outputs.items():
-                append_rows(self.spark, frame, table)
+            for table, frame in self.transform(shared).items():
+                require_table(self.spark, table)
+                append_once(self.spark, frame, table, f"{stream}-{batch_id}")
         finally:
             shared.unpersist()
         touch(self.spark, marker)

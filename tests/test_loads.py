@@ -70,6 +70,59 @@ def test_failed_write_keeps_old_rows(spark, work_dir):
     assert [r.text for r in spark.table(table).collect()] == ["x"]
 
 
+@pytest.mark.parametrize("failing", ["ensure_quarantine_table", "replace_table_rows"])
+def test_batch_load_keeps_old_rows_when_a_write_fails(spark, work_dir, monkeypatch, failing):
+    table = _table(spark, work_dir, [("2000-01-01 00:00:00", "old", "x", 0.0, 0.0)])
+
+    def fail(*args):
+        raise OSError("disk full")
+
+    monkeypatch.setattr(loads, failing, fail)
+    with pytest.raises(OSError):
+        loads.run_batch_load(spark, _files(spark, [json.dumps([_msg("1", "good")]), "<html>"]), _scorer(spark), table, f"{table}_q")
+    assert [r.text for r in spark.table(table).collect()] == ["x"]
+
+
+def test_archive_of_empty_files_leaves_an_empty_table(spark, work_dir):
+    table = _table(spark, work_dir, [("2000-01-01 00:00:00", "old", "x", 0.0, 0.0)])
+    assert loads.run_batch_load(spark, _files(spark, ["[]", "[]"]), _scorer(spark), table, f"{table}_q") == 0
+    assert spark.table(table).count() == 0
+
+
+@pytest.mark.parametrize("stop", ["touch", "move"])
+def test_batch_stopped_half_way_is_appended_once(spark, work_dir, monkeypatch, stop):
+    from moodwire.sinks import tables
+
+    first, second = _table(spark, work_dir), _table(spark, work_dir)
+    rows = spark.createDataFrame([("t", "c", str(i), 0.0, 0.0) for i in range(40)], RESULT_DDL).repartition(4)
+    sink = tables.StreamAppend(spark, lambda frame: {first: frame, second: frame}, f"{work_dir}/commits")
+    work, calls = getattr(tables, stop), []
+
+    def stopped(*args):
+        calls.append(args)
+        if len(calls) == (1 if stop == "touch" else 3):
+            raise KeyboardInterrupt
+        work(*args)
+
+    monkeypatch.setattr(tables, stop, stopped)
+    with pytest.raises(KeyboardInterrupt):
+        sink(rows, 7)
+    for _ in range(2):
+        sink(rows, 7)
+        for table in (first, second):
+            assert sorted(int(r.text) for r in spark.table(table).collect()) == list(range(40))
+
+
+def test_stream_accounts_for_every_message(spark, work_dir):
+    table = _table(spark, work_dir)
+    folder = os.path.join(work_dir, "deliveries")
+    _write_deliveries(spark, folder, [[json.dumps([_msg("1", "good"), _msg("2", None), _msg("1e30", "bad")]), "<html>"]])
+    loads.start_streaming_load(spark, read_delivery_stream(spark, folder), _scorer(spark), table, os.path.join(work_dir, "ck"),
+                               quarantine_table=f"{table}_q").awaitTermination()
+    assert spark.table(table).count() == 1
+    assert sorted(r.reason for r in spark.table(f"{table}_q").collect()) == ["bad_time", "not_json", "null_text"]
+
+
 def test_columns_written_in_target_order(spark, work_dir):
     name = f"swapped_{uuid.uuid4().hex[:8]}"
     spark.sql(f"CREATE TABLE {name} (text STRING, timestamp STRING, channel STRING, magnitude DOUBLE,"
