@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from moodwire.operators.frames import where_computed
 from moodwire.operators.parse import message_times, parsed_messages, with_parsed
 from moodwire.plans.loads import STREAM_QUARANTINE_DDL, ensure_quarantine_table, outputs_from_parsed
-from moodwire.config import path_exists
+from moodwire.config import delete_path, path_exists
 from moodwire.operators.deliveries import first_arrivals
 from moodwire.sinks.tables import ChangelogSink, StreamAppend, latest_rows, require_table
 
@@ -132,10 +132,10 @@ class FirstDeliveryAppend:
     """``foreachBatch`` writer that appends only the first delivery of each message id.
 
     Within a micro-batch the earliest arrival of each id is taken exactly
-    (``min_by``); ids recorded by earlier batches within ``horizon_seconds`` of
-    the publish time are skipped by an anti-join; this batch's ids are then
-    recorded under ``batch=<id>`` (overwritten on replay, and ignored by the
-    replayed batch itself, so a replay neither loses nor repeats rows).
+    (``min_by``); ids that the batch before has on record are skipped. Each batch
+    then records all ids that are still within ``horizon_seconds`` of the newest
+    publish time, in a folder of its own, so the record stays as small as the
+    horizon. A repeated batch reads the same record as the first time.
     """
 
     def __init__(self, spark: SparkSession, scorer, target_table: str, quarantine_table: str | None,
@@ -143,25 +143,30 @@ class FirstDeliveryAppend:
         self.spark = spark
         self.seen_dir = f"{checkpoint_dir}/seen-ids"
         self.horizon = horizon_seconds
+        self.recorded: list[str] = []
         self.append = StreamAppend(
             spark, lambda p: outputs_from_parsed(p, scorer, target_table, quarantine_table),
             f"{checkpoint_dir}/commits", prepare=with_parsed)
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        first = first_arrivals(batch_df)
-        if path_exists(self.spark, self.seen_dir):
-            oldest = batch_df.agg(F.min("publish_time")).first()[0]
-            seen = self.spark.read.parquet(self.seen_dir).where(F.col("batch") < batch_id)
-            if oldest is not None:
-                seen = seen.where(F.col("publish_time") >= F.lit(oldest) - F.expr(f"INTERVAL {self.horizon} SECONDS"))
+        first, before = first_arrivals(batch_df), f"{self.seen_dir}/{batch_id - 1}"
+        ids = first.select("message_id", "publish_time")
+        if path_exists(self.spark, before):
+            seen = self.spark.read.parquet(before)
             first = first.join(seen.select("message_id"), "message_id", "left_anti")
+            ids = ids.unionByName(seen).groupBy("message_id").agg(F.max("publish_time").alias("publish_time"))
         first = first.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            first.select("message_id", "publish_time").write.mode("overwrite") \
-                .parquet(f"{self.seen_dir}/batch={batch_id}")
+            newest = ids.agg(F.max("publish_time")).first()[0]
+            if newest is not None:
+                ids = ids.where(F.col("publish_time") >= F.lit(newest) - F.expr(f"INTERVAL {self.horizon} SECONDS"))
+            ids.write.mode("overwrite").parquet(f"{self.seen_dir}/{batch_id}")
             self.append(first, batch_id)
         finally:
             first.unpersist()
+        self.recorded.append(f"{self.seen_dir}/{batch_id}")
+        if len(self.recorded) > 2:  # the batch before may still be repeated
+            delete_path(self.spark, self.recorded.pop(0))
 
 
 def deduplicated_load(spark: SparkSession, deliveries: DataFrame, scorer, target_table: str,

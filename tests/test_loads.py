@@ -236,6 +236,21 @@ def test_deduplicated_load_across_batches_and_restart(spark, work_dir):
     assert spark.table(table).count() == 3
 
 
+def test_record_of_seen_ids_keeps_to_the_horizon(spark, work_dir):
+    from moodwire.streaming.jobs import FirstDeliveryAppend
+
+    table, t0 = _table(spark, work_dir), dt.datetime(2026, 11, 1)
+    sink = FirstDeliveryAppend(spark, _scorer(spark), table, None, f"{work_dir}/ck", 86_400)
+    body = json.dumps([_msg("1793491200.5", "good")])
+    for day in range(5):  # each day has a new message and a redelivery of the day before
+        rows = [(i, None, body, t0 + dt.timedelta(days=i), t0 + dt.timedelta(days=day), 1) for i in (day, max(0, day - 1))]
+        sink(spark.createDataFrame(rows, "message_id long, ordering_key string, payload string, publish_time timestamp, "
+                                         "arrival_time timestamp, delivery_attempt int"), day)
+    assert spark.table(table).count() == 5
+    assert sorted(os.listdir(f"{work_dir}/ck/seen-ids")) == ["3", "4"]
+    assert {r.message_id for r in spark.read.parquet(f"{work_dir}/ck/seen-ids/4").collect()} == {3, 4}
+
+
 def test_streaming_load_with_fitted_classifier(spark, work_dir):
     from moodwire.operators import classifier as C
 
