@@ -93,9 +93,10 @@ def parse_elements(payload: Column, shape: Column, elements: Column) -> Column:
     """Decide acceptance and cut of a payload from its classified elements.
 
     Returns ``struct<accepted: boolean, lost: string, reason: string, kept: int,
-    messages: array<struct<position, ts_seconds, text, channel>>>`` where
+    elements: int, messages: array<struct<position, ts_seconds, text, channel>>>`` where
     ``lost`` is null (nothing lost), ``'payload'`` (rejected whole) or
     ``'tail'`` (cut after ``kept`` elements), and ``reason`` names the rule.
+    ``elements`` is the length of an accepted array, null otherwise.
     """
     starts_as_array = F.coalesce(payload.rlike(r"^[ \t\r\n]*\["), F.lit(False))
     well_formed = shape.isNotNull() & starts_as_array
@@ -136,6 +137,7 @@ def parse_elements(payload: Column, shape: Column, elements: Column) -> Column:
         F.when(~accepted, F.lit("payload")).when(cut_at > 0, F.lit("tail")).alias("lost"),
         F.when(~accepted, reject_reason).when(cut_at > 0, tail_reason).alias("reason"),
         F.when(accepted, kept).otherwise(F.lit(0)).alias("kept"),
+        F.when(accepted, F.size(elements)).alias("elements"),
         F.when(accepted, messages).otherwise(empty).alias("messages"),
     )
 

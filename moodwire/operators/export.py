@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodwire.functions.documents import whole_json
 from moodwire.functions.markup import mentioned_users
 from moodwire.functions.timefmt import utc_month_of_seconds
 from moodwire.operators.frames import where_computed
@@ -24,7 +25,7 @@ from moodwire.schemas import CHANNEL_LIST_BODY, HISTORY_BODY
 
 
 def parsed_lists(lists: DataFrame) -> DataFrame:
-    return lists.withColumn("_b", F.from_json("body", CHANNEL_LIST_BODY))
+    return lists.withColumn("_b", F.from_json(whole_json(F.col("body")), CHANNEL_LIST_BODY))
 
 
 def successful_lists(lists: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def run_order(lists: DataFrame) -> DataFrame:
 
 def parsed_histories(histories: DataFrame) -> DataFrame:
     """Histories whose body parses with a ``messages`` array."""
-    p = histories.withColumn("_b", F.from_json("body", HISTORY_BODY)).drop("body")
+    p = histories.withColumn("_b", F.from_json(whole_json(F.col("body")), HISTORY_BODY)).drop("body")
     return where_computed(p, F.col("_b.messages").isNotNull())
 
 
@@ -157,33 +158,82 @@ def merge_versions(versions: DataFrame) -> DataFrame:
     return merged
 
 
+def _latest_names(named: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("named_at", "named_by", "channel")).alias("n")
+    return named.groupBy("team_id", "channel_id").agg(newest).select("team_id", "channel_id", "n.*")
+
+
+def channel_names(histories: DataFrame, lists: DataFrame) -> DataFrame:
+    """Each channel's name in the run of its latest counted history, and which response that was."""
+    return _latest_names(counted_histories(histories, lists).select(
+        "team_id", "channel_id", "channel", F.col("fetched_at").alias("named_at"),
+        F.col("response_id").alias("named_by")))
+
+
 def merged_history(histories: DataFrame, lists: DataFrame) -> DataFrame:
     """All counted history messages merged by (team_id, channel_id, ts), the latest version winning."""
     merged = merge_versions(message_versions(histories, lists))
-    latest_name = counted_histories(histories, lists).groupBy("team_id", "channel_id").agg(
-        F.max_by("channel", F.struct("fetched_at", "response_id")).alias("channel"))
-    return merged.join(latest_name, ["team_id", "channel_id"]).select(
+    return merged.join(channel_names(histories, lists), ["team_id", "channel_id"]).select(
         "team_id", "channel_id", "ts", "channel", F.col("w.text").alias("text"),
         F.col("w.edited").alias("edited"), "first_seen_at", "last_seen_at",
         F.col("w.subtype").alias("subtype"), F.col("w.user").alias("user"),
         F.col("w.thread_ts").alias("thread_ts"), F.col("w.reply_count").alias("reply_count"),
-        F.col("w.fetched_at").alias("version_at"), F.col("w.response_id").alias("version_id"))
+        F.col("w.fetched_at").alias("version_at"), F.col("w.response_id").alias("version_id"),
+        "named_at", "named_by")
 
 
-def merge_into_archive(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+def merge_into_archive(existing: DataFrame, incoming: DataFrame, names: DataFrame | None = None) -> DataFrame:
     """Upsert merged rows into an archive table's rows by key; idempotent.
 
     Both frames have the columns of :func:`merged_history`. The version with
     the later (version_at, version_id) wins; sightings widen; nothing is removed.
+    All messages of a channel take its latest name. ``names`` (see
+    :func:`channel_names`) adds those of channels whose latest history is empty.
     """
+    name_cols = ["team_id", "channel_id", "channel", "named_at", "named_by"]
     cols = existing.columns
     both = existing.unionByName(incoming.select(*cols))
-    value_cols = [c for c in cols if c not in ("team_id", "channel_id", "ts", "first_seen_at", "last_seen_at")]
+    value_cols = [c for c in cols if c not in {*name_cols, "ts", "first_seen_at", "last_seen_at"}]
+    named = both.select(*name_cols)
+    latest = _latest_names(named if names is None else named.unionByName(names.select(*name_cols)))
     merged = both.groupBy("team_id", "channel_id", "ts").agg(
         F.max_by(F.struct(*value_cols), F.struct("version_at", "version_id")).alias("w"),
         F.min("first_seen_at").alias("first_seen_at"), F.max("last_seen_at").alias("last_seen_at"))
-    return merged.select("team_id", "channel_id", "ts", *[F.col(f"w.{c}").alias(c) for c in value_cols],
-                         "first_seen_at", "last_seen_at").select(*cols)
+    rows = merged.select("team_id", "channel_id", "ts", *[F.col(f"w.{c}").alias(c) for c in value_cols],
+                         "first_seen_at", "last_seen_at")
+    return rows.join(latest, ["team_id", "channel_id"]).select(*cols)
+
+
+def deleted_messages(histories: DataFrame, lists: DataFrame) -> DataFrame:
+    """Messages that a later history should show but doesn't, because users deleted them.
+
+    A history covers all times from its oldest message on, or every time if no
+    older messages exist. A message is deleted if any history after the last one
+    that holds it covers its time, so one that only moved off the first page
+    stays. Only deleted messages are joined with the histories again, to find
+    the first that misses them.
+    """
+    order = F.struct("fetched_at", "response_id")
+    responses = counted_histories(histories, lists).select(
+        "team_id", "channel_id", order.alias("at"), F.col("_b.has_more").alias("has_more"),
+        F.col("_b.messages").alias("messages"))
+    times = F.transform("messages", lambda m: m["ts"].try_cast("double"))
+    since = F.when(F.coalesce("has_more", F.lit(False)), F.array_min(F.filter(times, lambda t: t.isNotNull()))) \
+        .otherwise(F.lit(float("-inf")))
+    later = Window.partitionBy("team_id", "channel_id").orderBy("at").rowsBetween(1, Window.unboundedFollowing)
+    covers = responses.select("team_id", "channel_id", "at", since.alias("since"))
+    reach = covers.select("team_id", "channel_id", "at", F.min("since").over(later).alias("later_since"))
+    held = responses.select("team_id", "channel_id", "at", F.explode_outer("messages").alias("m")) \
+        .where(F.col("m.ts").isNotNull()).groupBy("team_id", "channel_id", F.col("m.ts").alias("ts")) \
+        .agg(F.max(F.struct("at", F.col("m.text").alias("text"))).alias("last"))
+    time = F.col("ts").try_cast("double")
+    gone = held.select("team_id", "channel_id", "ts", "last.text", F.col("last.at").alias("at")) \
+        .join(reach, ["team_id", "channel_id", "at"]).where(F.col("later_since") <= time) \
+        .select("team_id", "channel_id", "ts", "text", F.col("at").alias("seen"))
+    missing = gone.join(covers, ["team_id", "channel_id"]).where((F.col("at") > F.col("seen")) & (F.col("since") <= time))
+    return missing.groupBy("team_id", "channel_id", "ts").agg(
+        F.first("text").alias("text"), F.first("seen.fetched_at").alias("last_seen_at"),
+        F.min("at.fetched_at").alias("missing_at"))
 
 
 def channel_name_history(lists: DataFrame, existing: DataFrame | None = None) -> DataFrame:
@@ -208,7 +258,7 @@ def channel_name_history(lists: DataFrame, existing: DataFrame | None = None) ->
 
 
 def _failure(body: Column, array_field: str) -> Column:
-    v = F.try_parse_json(body)
+    v = F.try_parse_json(whole_json(body))
     ok = F.try_variant_get(v, "$.ok", "boolean")
     err = F.try_variant_get(v, "$.error", "string")
     arr_kind = F.schema_of_variant(F.try_variant_get(v, f"$.{array_field}", "variant"))
@@ -285,10 +335,12 @@ def thread_starts(merged: DataFrame) -> DataFrame:
 
 ARCHIVE_TABLE_DDL = ("team_id STRING, channel_id STRING, ts STRING, channel STRING, text STRING, edited BOOLEAN, "
                      "subtype STRING, user STRING, thread_ts STRING, reply_count INT, version_at TIMESTAMP, "
-                     "version_id BIGINT, first_seen_at TIMESTAMP, last_seen_at TIMESTAMP")
+                     "version_id BIGINT, named_at TIMESTAMP, named_by BIGINT, first_seen_at TIMESTAMP, "
+                     "last_seen_at TIMESTAMP")
 
 
-def upsert_history_archive(spark, incoming: DataFrame, table: str, location: str | None = None) -> None:
+def upsert_history_archive(spark, incoming: DataFrame, table: str, location: str | None = None,
+                           names: DataFrame | None = None) -> None:
     """Merge history messages into the archive table by (team_id, channel_id, ts).
 
     The archive table is this job's own and is created when missing. The merged
@@ -301,7 +353,7 @@ def upsert_history_archive(spark, incoming: DataFrame, table: str, location: str
         where = f" LOCATION '{location}'" if location else ""
         spark.sql(f"CREATE TABLE {table} ({ARCHIVE_TABLE_DDL}) USING parquet{where}")
     existing = spark.table(table)
-    merged = merge_into_archive(existing, incoming.select(*existing.columns))
+    merged = merge_into_archive(existing, incoming.select(*existing.columns), names)
     replace_table_rows(spark, merged, table)
 
 

@@ -214,3 +214,21 @@ def freshness(histories, lists):
             reason = "renamed" if now is not None and now != name else ("not_listed" if now is None else "fetch_failed")
         out[(team, name)] = (run, at, latest_run, stale, reason)
     return out
+
+
+def deleted(histories, lists):
+    """(team, channel_id, ts) -> (text, last seen, first missed) of messages that a later response should show."""
+    channels = collections.defaultdict(list)
+    for h, _, msgs in counted(histories, lists):
+        held = {m["ts"]: m.get("text") for m in msgs if m.get("ts") is not None}
+        since = min(map(float, held), default=None) if _load(h["body"]).get("has_more") is True else float("-inf")
+        channels[(h["team_id"], h["channel_id"])].append(((h["fetched_at"], h["response_id"]), since, held))
+    out = {}
+    for k, responses in channels.items():
+        responses.sort(key=lambda r: r[0])
+        for ts in {t for _, _, held in responses for t in held}:
+            covering = [r for r in responses if r[1] is not None and r[1] <= float(ts)]
+            last = max(i for i, r in enumerate(covering) if ts in r[2])
+            if last < len(covering) - 1:
+                out[(*k, ts)] = (covering[last][2][ts], covering[last][0][0], covering[last + 1][0][0])
+    return out
