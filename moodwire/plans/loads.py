@@ -30,19 +30,19 @@ STREAM_QUARANTINE_DDL = "id BIGINT, arrival_time TIMESTAMP, raw STRING, lost STR
 
 
 def ensure_quarantine_table(spark: SparkSession, table: str, ddl: str, location: str | None = None) -> None:
-    """Create the job's own quarantine table if it is missing (targets are never created)."""
+    """Create a job's own table, such as its quarantine, if it is missing (result tables are never created)."""
     if spark.catalog.tableExists(table):
         return
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet{where}")
 
 
-def score_messages(messages: DataFrame, scorer) -> tuple[DataFrame, DataFrame]:
-    """Time and score parsed messages; returns (result rows, unscorable messages)."""
+def score_messages(messages: DataFrame, scorer, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Time and score parsed messages; returns (result rows with the columns to ``keep``, unscorable messages)."""
     timed = message_times(messages)
     scored = scorer(timed, "text")
     good, bad = split_scorable(scored)
-    return good.select(*RESULT_COLUMNS), bad
+    return good.select(*keep, *RESULT_COLUMNS), bad
 
 
 def _message_rejects(bad: DataFrame, source: str, id_col: str) -> DataFrame:
@@ -140,10 +140,10 @@ def stream_batch_outputs(batch: DataFrame, scorer, target_table: str, quarantine
 
 
 def outputs_from_parsed(parsed: DataFrame, scorer, target_table: str, quarantine_table: str | None,
-                        message_rejects_table: str | None = None) -> dict[str, DataFrame]:
+                        message_rejects_table: str | None = None, keep: tuple[str, ...] = ()) -> dict[str, DataFrame]:
     """The rows an already parsed batch of deliveries adds to each table."""
     messages = parsed_messages(parsed, "message_id", "arrival_time")
-    rows, bad = score_messages(messages, scorer)
+    rows, bad = score_messages(messages, scorer, keep)
     out = {target_table: rows}
     if quarantine_table:
         out[quarantine_table] = rejects(parsed, "stream", "message_id", "payload", "arrival_time").select(
@@ -196,3 +196,55 @@ def merge_into_result_table(spark: SparkSession, incoming: DataFrame, target_tab
     require_table(spark, target_table)
     merged = merge_scored(spark.table(target_table), incoming.select(*RESULT_COLUMNS))
     return replace_table_rows(spark, merged, target_table)
+
+
+def rescore_result_table(spark: SparkSession, scorer, target_table: str) -> int:
+    """Score every text stored in the result table anew, for instance after the lexicon changed.
+
+    Rows stay as they are but for their scores. The old rows survive a failure.
+    """
+    require_table(spark, target_table)
+    texts = spark.table(target_table).drop("score", "magnitude")
+    return replace_table_rows(spark, scorer(texts, "text"), target_table)
+
+
+ARCHIVE_ROWS_DDL = ("path STRING, position INT, timestamp STRING, channel STRING, text STRING, score DOUBLE, "
+                    "magnitude DOUBLE")
+ARCHIVE_VERSIONS_DDL = "file_id BIGINT, path STRING, modified_at TIMESTAMP, accepted BOOLEAN"
+
+
+def load_archive_changes(spark: SparkSession, files: DataFrame, scorer, rows_table: str, versions_table: str,
+                         quarantine_table: str) -> int:
+    """Score the archive files that are new since the last run; returns how many there were.
+
+    Each ``file_id`` is one version of the file at its path, and runs get the
+    versions in order of ``modified_at``. The last accepted one of a path
+    replaces all rows of that path; rejected ones change nothing. The versions
+    are recorded last: a run repeated after a failure gives the same rows, but may
+    list its rejects again.
+    """
+    for table in (rows_table, versions_table, quarantine_table):
+        require_table(spark, table)
+    new = archive_files_once(files.select("file_id", "path", "body", "modified_at")) \
+        .join(spark.table(versions_table).select("file_id"), "file_id", "left_anti")
+    staging = new_work_dir(spark, "archive-changes")
+    try:
+        with_parsed(new, "body").write.parquet(staging)
+        parsed = spark.read.parquet(staging)
+        versions = parsed.select("file_id", "path", "modified_at", F.col("_parsed.accepted").alias("accepted"))
+        count = versions.count()
+        if not count:
+            return 0
+        newest = versions.where("accepted").groupBy("path").agg(
+            F.max(F.struct("modified_at", "file_id"))["file_id"].alias("file_id"))
+        messages = parsed_messages(parsed.join(newest.select("file_id"), "file_id", "left_semi"), "file_id", "path")
+        rows, bad = score_messages(messages, scorer, ("path", "position"))
+        rejects(parsed, "file", "file_id", "body").unionByName(_message_rejects(bad, "file", "file_id")) \
+            .write.insertInto(quarantine_table)
+        unchanged = spark.table(rows_table).join(newest.select("path"), "path", "left_anti")
+        replace_table_rows(spark, unchanged.unionByName(rows), rows_table)
+        versions.write.insertInto(versions_table)
+        return count
+    finally:
+        if path_exists(spark, staging):
+            delete_path(spark, staging)

@@ -6,13 +6,17 @@ returns a DataFrame; nothing is collected except the size-checked lexicon.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodwire.config import new_work_dir
 from moodwire.functions.timefmt import utc_second_text
 from moodwire.operators import parse
 from moodwire.operators.lexicon import normalized_lexicon as _normalized_lexicon
 from moodwire.operators.score import LexiconScorer
+from moodwire.sinks.tables import replace_table_rows
 from moodwire.sources.tables import read_payload_table, read_table
 
 
@@ -38,11 +42,19 @@ def parse_archive_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse.parse_archive_files(files).select("file_id", "path", "position", "ts_seconds", "text", "channel")
 
 
-def quarantine_bad_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every rejected payload or cut-off tail of the stream and the archive files, with a reason."""
+def quarantine_bad_payloads(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Write every rejected payload or cut-off tail of the stream and the archive files to a table of rejects.
+
+    Each has a reason. The rows of an earlier run in the same ``table`` are replaced.
+    """
+    from moodwire.plans.loads import QUARANTINE_DDL, ensure_quarantine_table
+
     deliveries = read_payload_table(spark, base_dir, "stream_deliveries").select("message_id", "payload")
     files = read_table(spark, base_dir, "archive_files")
-    return parse.delivery_rejects(deliveries).unionByName(parse.file_rejects(files))
+    name = table or f"payload_rejects_{uuid.uuid4().hex[:10]}"
+    ensure_quarantine_table(spark, name, QUARANTINE_DDL, new_work_dir(spark, name))
+    replace_table_rows(spark, parse.delivery_rejects(deliveries).unionByName(parse.file_rejects(files)), name)
+    return spark.table(name)
 
 
 def utc_message_time(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.config import new_work_dir
+from moodwire.config import cut_lineage, new_work_dir
 from moodwire.operators import classifier as C
+from moodwire.operators import hosted
 from moodwire.operators.lexicon import normalized_lexicon
 from moodwire.operators.score import PandasModelScorer
 from moodwire.plans.messages import lexicon_scorer, parse_stream_payloads
@@ -41,6 +42,22 @@ def score_with_fitted_classifier(spark: SparkSession, base_dir: str, model_dir:
         "message_id", "position", "text", "predicted", "score", "magnitude")
 
 
+def hosted_model_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The hosted service's saved score and magnitude of every streamed message that has an answer."""
+    messages = parse_stream_payloads(spark, base_dir).select("message_id", "position", "text")
+    return hosted.hosted_sentiment(messages, read_table(spark, base_dir, "sentiment_responses"))
+
+
+def distill_hosted_model(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Learn to score as the hosted service does from 80% of its texts, save the model, and score the other 20%."""
+    scorer = lexicon_scorer(spark, base_dir)
+    examples = cut_lineage(hosted_model_sentiment(spark, base_dir).select("text", "score").distinct())
+    train, test = C.split_by_text(examples)
+    model = hosted.fit_hosted_model(train, scorer)
+    C.save(model, model_dir or new_work_dir(spark, "hosted-model"))
+    return hosted.predict_hosted(model, test, scorer)
+
+
 def scorer_rating_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Confusion table of human labels against the sign of the lexicon score."""
     scored = lexicon_scorer(spark, base_dir)(_rated(spark, base_dir), "text")

@@ -7,12 +7,15 @@ session's checkpoint folder, and returns the final state as a DataFrame.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.config import new_work_dir
 from moodwire.operators.deliveries import first_arrivals
 from moodwire.operators.sessions import conversation_sessions as _sessions
+from moodwire.plans.loads import ensure_quarantine_table
 from moodwire.plans.messages import lexicon_scorer
 from moodwire.sources.tables import read_delivery_stream, read_payload_table, table_path
 from moodwire.streaming import jobs
@@ -44,11 +47,12 @@ def streaming_sliding_negative_rate(spark: SparkSession, base_dir: str) -> DataF
 def streaming_negative_alerts(spark: SparkSession, base_dir: str, min_negative: int = 3,
                               min_share: float = 0.5) -> DataFrame:
     """Channel and five-minute windows where negative messages pile up."""
-    out = new_work_dir(spark, "negative-alerts")
-    jobs.negative_alert_windows(_stream(spark, base_dir), lexicon_scorer(spark, base_dir), out).awaitTermination()
-    state = jobs.read_state(spark, out, ["window_start", "channel"])
-    return state.where((F.col("negative") >= min_negative) & (F.col("negative") / F.col("messages") >= min_share)) \
-        .select("window_start", "channel", "messages", "negative", "min_score")
+    table = f"window_counts_{uuid.uuid4().hex[:10]}"
+    ensure_quarantine_table(spark, table, "window_start TIMESTAMP, channel STRING, messages BIGINT, negative BIGINT, "
+                                          "min_score DOUBLE", new_work_dir(spark, table))
+    jobs.count_negative_windows(spark, _stream(spark, base_dir), lexicon_scorer(spark, base_dir), table,
+                                new_work_dir(spark, "negative-alerts")).awaitTermination()
+    return jobs.negative_alerts(spark.table(table), min_negative, min_share)
 
 
 def streaming_channel_running_totals(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -40,16 +40,6 @@ def scored_messages(deliveries: DataFrame, scorer) -> DataFrame:
     return where_computed(scored, F.col("score").isNotNull() & F.col("magnitude").isNotNull())
 
 
-def first_deliveries(deliveries: DataFrame, horizon: str = "24 hours") -> DataFrame:
-    """Keep the first delivery of each ``message_id``.
-
-    Deduplication state is bounded by ``horizon`` after ``publish_time``: a
-    message id is forgotten once the watermark passes its publish time plus
-    the horizon, so redeliveries inside the horizon are dropped.
-    """
-    return deliveries.withWatermark("publish_time", horizon).dropDuplicatesWithinWatermark(["message_id"])
-
-
 def _run(df: DataFrame, sink, checkpoint: str, output_mode: str, available_now: bool) -> StreamingQuery:
     writer = df.writeStream.outputMode(output_mode).foreachBatch(sink) \
         .option("checkpointLocation", checkpoint)
@@ -84,15 +74,32 @@ def sliding_negative_rate(deliveries: DataFrame, scorer, out_dir: str, window_se
     return _run(rows, ChangelogSink(f"{out_dir}/log"), f"{out_dir}/checkpoint", "update", available_now)
 
 
-def negative_alert_windows(deliveries: DataFrame, scorer, out_dir: str, window_seconds: int = 300,
-                           horizon: str = "24 hours", available_now: bool = True) -> StreamingQuery:
-    """Per channel and tumbling window: messages, negatives and lowest score, first deliveries only."""
-    scored = scored_messages(first_deliveries(deliveries, horizon), scorer).where(F.col("channel").isNotNull())
-    agg = scored.groupBy(F.window("arrival_time", f"{window_seconds} seconds").alias("w"), "channel").agg(
-        F.count(F.lit(1)).alias("messages"), F.count_if(F.col("score") < 0).cast("long").alias("negative"),
-        F.min("score").alias("min_score"))
-    rows = agg.select(F.col("w.start").alias("window_start"), "channel", "messages", "negative", "min_score")
-    return _run(rows, ChangelogSink(f"{out_dir}/log"), f"{out_dir}/checkpoint", "update", available_now)
+def count_negative_windows(spark: SparkSession, deliveries: DataFrame, scorer, table: str, checkpoint_dir: str,
+                           window_seconds: int = 300, horizon: str = "24 hours",
+                           available_now: bool = True) -> StreamingQuery:
+    """Append each batch's counts per channel and tumbling window to ``table``, first deliveries only.
+
+    A window that several batches reach has a row from each; :func:`negative_alerts` adds them up.
+    """
+    require_table(spark, table)
+    scorer.map_column()
+
+    def counts(parsed: DataFrame) -> dict[str, DataFrame]:
+        scored = outputs_from_parsed(parsed, scorer, table, None, keep=("arrival_time",))[table]
+        agg = scored.where(F.col("channel").isNotNull()).groupBy(
+            F.window("arrival_time", f"{window_seconds} seconds").alias("w"), "channel").agg(
+            F.count(F.lit(1)).alias("messages"), F.count_if(F.col("score") < 0).alias("negative"),
+            F.min("score").alias("min_score"))
+        return {table: agg.withColumn("window_start", F.col("w.start"))}
+
+    return _append_first_deliveries(spark, deliveries, counts, checkpoint_dir, horizon, available_now)
+
+
+def negative_alerts(counts: DataFrame, min_negative: int = 3, min_share: float = 0.5) -> DataFrame:
+    """Channels and windows with many negative messages, both in number and in share."""
+    windows = counts.groupBy("window_start", "channel").agg(
+        F.sum("messages").alias("messages"), F.sum("negative").alias("negative"), F.min("min_score").alias("min_score"))
+    return windows.where((F.col("negative") >= min_negative) & (F.col("negative") / F.col("messages") >= min_share))
 
 
 def channel_running_totals(deliveries: DataFrame, scorer, out_dir: str,
@@ -129,8 +136,9 @@ def watermark_window_counts(deliveries: DataFrame, out_dir: str, window_seconds:
 
 
 class FirstDeliveryAppend:
-    """``foreachBatch`` writer that appends only the first delivery of each message id.
+    """``foreachBatch`` writer that appends what the first delivery of each message id gives.
 
+    ``transform`` turns the parsed deliveries into the rows of each table.
     Within a micro-batch the earliest arrival of each id is taken exactly
     (``min_by``); ids that the batch before has on record are skipped. Each batch
     then records all ids that are still within ``horizon_seconds`` of the newest
@@ -138,15 +146,12 @@ class FirstDeliveryAppend:
     horizon. A repeated batch reads the same record as the first time.
     """
 
-    def __init__(self, spark: SparkSession, scorer, target_table: str, quarantine_table: str | None,
-                 checkpoint_dir: str, horizon_seconds: int):
+    def __init__(self, spark: SparkSession, transform, checkpoint_dir: str, horizon_seconds: int):
         self.spark = spark
         self.seen_dir = f"{checkpoint_dir}/seen-ids"
         self.horizon = horizon_seconds
         self.recorded: list[str] = []
-        self.append = StreamAppend(
-            spark, lambda p: outputs_from_parsed(p, scorer, target_table, quarantine_table),
-            f"{checkpoint_dir}/commits", prepare=with_parsed)
+        self.append = StreamAppend(spark, transform, f"{checkpoint_dir}/commits", prepare=with_parsed)
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         first, before = first_arrivals(batch_df), f"{self.seen_dir}/{batch_id - 1}"
@@ -183,11 +188,30 @@ def deduplicated_load(spark: SparkSession, deliveries: DataFrame, scorer, target
         ensure_quarantine_table(spark, quarantine_table, STREAM_QUARANTINE_DDL, f"{checkpoint_dir}/quarantine-table")
     if hasattr(scorer, "map_column"):
         scorer.map_column()
+    return _append_first_deliveries(
+        spark, deliveries, lambda parsed: outputs_from_parsed(parsed, scorer, target_table, quarantine_table),
+        checkpoint_dir, horizon, available_now)
+
+
+def _append_first_deliveries(spark: SparkSession, deliveries: DataFrame, transform, checkpoint_dir: str,
+                             horizon: str, available_now: bool) -> StreamingQuery:
     seconds = int(spark.sql(f"SELECT unix_seconds(timestamp_seconds(0) + INTERVAL {horizon})").first()[0])
-    sink = FirstDeliveryAppend(spark, scorer, target_table, quarantine_table, checkpoint_dir, seconds)
+    sink = FirstDeliveryAppend(spark, transform, checkpoint_dir, seconds)
     return _run(deliveries, sink, f"{checkpoint_dir}/state", "append", available_now)
 
 
+def log_messages(spark: SparkSession, deliveries: DataFrame, table: str, checkpoint_dir: str,
+                 horizon: str = "24 hours", available_now: bool = True) -> StreamingQuery:
+    """Append the messages of each first delivery to ``table``, unscored, for :func:`day_archives`."""
+    require_table(spark, table)
+
+    def messages(parsed: DataFrame) -> dict[str, DataFrame]:
+        rows = parsed_messages(parsed, "message_id", "arrival_time")
+        return {table: where_computed(message_times(rows), F.col("timestamp").isNotNull())}
+
+    return _append_first_deliveries(spark, deliveries, messages, checkpoint_dir, horizon, available_now)
+
+
 def read_state(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
     """Current value of every key written by one of the aggregating jobs."""
     return latest_rows(spark, f"{out_dir}/log", keys)

@@ -240,7 +240,8 @@ def test_record_of_seen_ids_keeps_to_the_horizon(spark, work_dir):
     from moodwire.streaming.jobs import FirstDeliveryAppend
 
     table, t0 = _table(spark, work_dir), dt.datetime(2026, 11, 1)
-    sink = FirstDeliveryAppend(spark, _scorer(spark), table, None, f"{work_dir}/ck", 86_400)
+    scorer = _scorer(spark)
+    sink = FirstDeliveryAppend(spark, lambda p: loads.outputs_from_parsed(p, scorer, table, None), f"{work_dir}/ck", 86_400)
     body = json.dumps([_msg("1793491200.5", "good")])
     for day in range(5):  # each day has a new message and a redelivery of the day before
         rows = [(i, None, body, t0 + dt.timedelta(days=i), t0 + dt.timedelta(days=day), 1) for i in (day, max(0, day - 1))]
