@@ -32,6 +32,10 @@ BLANK = r"^\s*$"
 # JSON value kinds that no message field may hold.
 BAD_VALUE_KIND = r"^(OBJECT|ARRAY|BOOLEAN)"
 
+# A JSON number as the value of a text field: key, colon, number. A quote inside a string is escaped, so only keys match.
+NUMBER_AS_TEXT = (r'(?<!\\)"(text|channel)"([ \t\r\n]*:[ \t\r\n]*)'
+                  r'(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=[ \t\r\n,}])')
+
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -40,8 +44,12 @@ def _kind(value: Column) -> Column:
 
 
 def payload_shape(payload: Column) -> Column:
-    """The payload read as ``array<map<string, variant>>``; null unless it parses so."""
-    return F.from_json(payload, PAYLOAD_SHAPE, _JSON_OPTIONS)
+    """The payload read as ``array<map<string, variant>>``; null unless it parses so.
+
+    Numbers in text fields are quoted first, so that ``1.50`` stays as written.
+    """
+    quoted = F.regexp_replace(payload, NUMBER_AS_TEXT, '"$1"$2"$3"')
+    return F.from_json(quoted, PAYLOAD_SHAPE, _JSON_OPTIONS)
 
 
 def classify_elements(shape: Column) -> Column:

@@ -28,7 +28,7 @@ def parse_payload(payload):
     if not body.startswith("["):
         return "payload", 0, []
     try:
-        arr, _ = json.JSONDecoder(parse_constant=_reject_constant).raw_decode(body)
+        arr, _ = json.JSONDecoder(parse_float=str, parse_int=str, parse_constant=_reject_constant).raw_decode(body)
     except ValueError:
         return "payload", 0, []
     if not isinstance(arr, list):
@@ -51,13 +51,7 @@ def parse_payload(payload):
         ts = None if e is None else e.get("timestamp")
         if e is None or ts is None or (isinstance(ts, str) and ts.strip(WS) == ""):
             return "tail", i, rows
-        def as_text(v):
-            if v is None:
-                return None
-            if isinstance(v, str):
-                return v
-            return json.dumps(v)
-        rows.append((i, float(ts), as_text(e.get("text")), as_text(e.get("channel"))))
+        rows.append((i, float(ts), e.get("text"), e.get("channel")))
     return None, len(arr), rows
 
 

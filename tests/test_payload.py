@@ -19,6 +19,8 @@ CASES = [
     ('[{"timestamp":1700000000.5,"text":"a"}]', None, 1),
     ("[]", None, 0),
     (f"[{G}]]", None, 1),
+    ('[{"timestamp":"1","text":1.2.3}]', "payload", 0),
+    ('[{"timestamp":"1","text":01}]', "payload", 0),
     ('[{"timestamp":"1","text":12}]', None, 1),
     ('[{"timestamp":"1","text":null}]', None, 1),
     (f"[{G},null,{G}]", "tail", 1),
@@ -56,6 +58,14 @@ def test_fixture_cases(spark):
             assert row.kept == kept
 
 
+def test_numbers_as_text_stay_as_written(spark):
+    numbers = ["1.50", "1e3", "-0.0", "12345678901234567890", "0"]
+    payload = "[" + ",".join(f'{{"timestamp":1.50,"text" : {n},"channel":{n}}}' for n in numbers) + "]"
+    quoted = '[{"timestamp":"1","text":"\\"text\\": 1.50, \\"text","channel":"c"}]'
+    rows = parsed_messages(_parse(spark, [payload, quoted]), "message_id").orderBy("message_id", "position").collect()
+    assert [(r.text, r.channel) for r in rows] == [(n, n) for n in numbers] + [('"text": 1.50, "text', "c")]
+
+
 def test_values_and_reasons(spark):
     parsed = _parse(spark, ['[{"timestamp":"1700000000.999900","text":12,"channel":"c\\u00e9"}]',
                             f'[{G},{{"timestamp":"x"}}]', f"[{G},null]", "<html>"])
