@@ -9,18 +9,20 @@ from moodwire.functions.timefmt import utc_date, utc_hour
 from moodwire.operators.parse import parsed_messages, rejects, with_parsed
 
 
-def exact_percentiles(values: DataFrame, group: str, value: str, percents: list[float]) -> DataFrame:
+def exact_percentiles(values: DataFrame, group: str, value: str, percents: list[float],
+                      bucket: float = 1000.0) -> DataFrame:
     """Exact nearest-rank percentiles per group: ``(group, p, value)``.
 
     The value at rank ``ceil(p * n)`` is found in two steps that never hold a
-    group's raw rows in one task. First, counts per whole-unit bucket
-    (``floor(value)``) and a running sum over them locate the bucket holding
-    each target rank. Then only rows of those few buckets are counted per
-    exact value, and a running sum picks the value. Both running sums range
-    over distinct values (bounded by the value range), not over rows.
+    group's raw rows in one task. First, counts per ``bucket`` units of value
+    and a running sum over them locate the bucket holding each target rank.
+    Then only rows of those few buckets are counted per exact value, and a
+    running sum picks the value. One sum ranges over the buckets, the other over
+    the distinct values of one bucket, never over rows: delays of seven hours in
+    milliseconds give 25,200 buckets of up to a million microsecond values.
     """
     v = values.select(F.col(group).alias("g"), F.col(value).alias("v")).where(F.col("v").isNotNull())
-    v = v.withColumn("b", F.floor("v"))
+    v = v.withColumn("b", F.floor(F.col("v") / F.lit(bucket)))
     n = v.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
     targets = n.select("g", F.explode(F.array(*[
         F.struct(F.lit(p).alias("p"), F.ceil(F.lit(p) * F.col("n")).cast("long").alias("r")) for p in percents

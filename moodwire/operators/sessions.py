@@ -2,10 +2,10 @@
 
 A session ends where the gap to the next message exceeds ``gap_seconds``.
 The plan never puts a whole channel into one task: messages are bucketed by
-(channel, UTC day), each bucket finds its own session starts with a window
+(channel, UTC hour), each bucket finds its own session starts with a window
 function, and only a tiny per-bucket summary (first/last time, last start) is
 ordered per channel to carry sessions across bucket borders. A channel with a
-third of all traffic is thus spread over as many tasks as it has days.
+third of all traffic is thus spread over as many tasks as it has hours.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from moodwire.config import cut_lineage
 
-DAY_MICROS = 86_400_000_000
+BUCKET_MICROS = 3_600_000_000
 
 
 def conversation_sessions(messages: DataFrame, gap_seconds: int = 1800) -> DataFrame:
@@ -27,7 +27,7 @@ def conversation_sessions(messages: DataFrame, gap_seconds: int = 1800) -> DataF
     gap = gap_seconds * 1_000_000
     m = messages.where(F.col("channel").isNotNull() & F.col("ts_seconds").isNotNull()).select(
         "channel", F.round(F.col("ts_seconds") * F.lit(1_000_000.0)).cast("long").alias("t"), "score")
-    m = m.withColumn("bucket", F.floor(F.col("t") / F.lit(DAY_MICROS)).cast("long"))
+    m = m.withColumn("bucket", F.floor(F.col("t") / F.lit(BUCKET_MICROS)).cast("long"))
     # The plan below reads the messages three times; compute them once.
     m = cut_lineage(m)
 
@@ -36,7 +36,7 @@ def conversation_sessions(messages: DataFrame, gap_seconds: int = 1800) -> DataF
     in_bucket = Window.partitionBy("channel", "bucket").orderBy("t")
     m = m.withColumn("prev_t", F.max("t").over(in_bucket.rangeBetween(Window.unboundedPreceding, -1)))
 
-    # Per-bucket summary, ordered per channel: small (channels x days).
+    # Per-bucket summary, ordered per channel: small (channels x hours).
     buckets = m.groupBy("channel", "bucket").agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"))
     by_bucket = Window.partitionBy("channel").orderBy("bucket")
     buckets = buckets.withColumn("prev_last_t", F.lag("last_t").over(by_bucket))
