@@ -46,12 +46,20 @@ def streaming_sliding_negative_rate(spark: SparkSession, base_dir: str) -> DataF
 
 def streaming_negative_alerts(spark: SparkSession, base_dir: str, min_negative: int = 3,
                               min_share: float = 0.5) -> DataFrame:
-    """Channel and five-minute windows where negative messages pile up."""
-    table = f"window_counts_{uuid.uuid4().hex[:10]}"
-    ensure_quarantine_table(spark, table, "window_start TIMESTAMP, channel STRING, messages BIGINT, negative BIGINT, "
-                                          "min_score DOUBLE", new_work_dir(spark, table))
+    """Channel and five-minute windows where negative messages pile up.
+
+    The stream appends alerts to a table of their own as windows close. The
+    result is read from the window counts, so it has the last window and all
+    late deliveries, too.
+    """
+    run = uuid.uuid4().hex[:10]
+    table, alerts = f"window_counts_{run}", f"negative_alerts_{run}"
+    for name in (table, alerts):
+        ensure_quarantine_table(spark, name, "window_start TIMESTAMP, channel STRING, messages BIGINT, negative BIGINT, "
+                                             "min_score DOUBLE", new_work_dir(spark, name))
     jobs.count_negative_windows(spark, _stream(spark, base_dir), lexicon_scorer(spark, base_dir), table,
-                                new_work_dir(spark, "negative-alerts")).awaitTermination()
+                                new_work_dir(spark, "negative-alerts"), alerts_table=alerts,
+                                min_negative=min_negative, min_share=min_share).awaitTermination()
     return jobs.negative_alerts(spark.table(table), min_negative, min_share)
 
 

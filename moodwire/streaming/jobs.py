@@ -14,6 +14,8 @@ trades completeness for memory exactly as a watermark does.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ from moodwire.operators.parse import message_times, parsed_messages, with_parsed
 from moodwire.plans.loads import STREAM_QUARANTINE_DDL, ensure_quarantine_table, outputs_from_parsed
 from moodwire.config import delete_path, path_exists
 from moodwire.operators.deliveries import first_arrivals
-from moodwire.sinks.tables import ChangelogSink, StreamAppend, latest_rows, require_table
+from moodwire.sinks.tables import ChangelogSink, StreamAppend, append_once, latest_rows, require_table
 
 
 def scored_messages(deliveries: DataFrame, scorer) -> DataFrame:
@@ -75,14 +77,23 @@ def sliding_negative_rate(deliveries: DataFrame, scorer, out_dir: str, window_se
 
 
 def count_negative_windows(spark: SparkSession, deliveries: DataFrame, scorer, table: str, checkpoint_dir: str,
-                           window_seconds: int = 300, horizon: str = "24 hours",
-                           available_now: bool = True) -> StreamingQuery:
+                           window_seconds: int = 300, horizon: str = "24 hours", available_now: bool = True,
+                           alerts_table: str | None = None, min_negative: int = 3,
+                           min_share: float = 0.5) -> StreamingQuery:
     """Append each batch's counts per channel and tumbling window to ``table``, first deliveries only.
 
     A window that several batches reach has a row from each; :func:`negative_alerts` adds them up.
+    Alerts are appended to ``alerts_table``, when given, as their windows close.
     """
-    require_table(spark, table)
+    for name in (table, alerts_table):
+        if name:
+            require_table(spark, name)
     scorer.map_column()
+    stream = hashlib.sha256(checkpoint_dir.encode()).hexdigest()[:16]
+
+    def alert(first: DataFrame, batch_id: int) -> None:
+        alerts = new_alerts(first, spark.table(table), spark.table(alerts_table), window_seconds, min_negative, min_share)
+        append_once(spark, alerts, alerts_table, f"alerts-{stream}-{batch_id}")
 
     def counts(parsed: DataFrame) -> dict[str, DataFrame]:
         scored = outputs_from_parsed(parsed, scorer, table, None, keep=("arrival_time",))[table]
@@ -92,7 +103,26 @@ def count_negative_windows(spark: SparkSession, deliveries: DataFrame, scorer, t
             F.min("score").alias("min_score"))
         return {table: agg.withColumn("window_start", F.col("w.start"))}
 
-    return _append_first_deliveries(spark, deliveries, counts, checkpoint_dir, horizon, available_now)
+    return _append_first_deliveries(spark, deliveries, counts, checkpoint_dir, horizon, available_now,
+                                    alert if alerts_table else None)
+
+
+def new_alerts(batch: DataFrame, counts: DataFrame, sent: DataFrame, window_seconds: int, min_negative: int = 3,
+               min_share: float = 0.5) -> DataFrame:
+    """Alerts that are due after ``batch``, whose windows are in ``counts`` already, and not yet in ``sent``.
+
+    A window closes once a later one has rows. Only windows that this batch
+    reached are looked at, and the newest one before them, which was still
+    open. A late delivery can raise an alert of an old window, but doesn't change
+    or withdraw one that was sent.
+    """
+    start = F.unix_micros("window_start")
+    oldest = F.lit(batch.agg(F.min(F.unix_micros("arrival_time"))).first()[0]).cast("long")
+    newest, before = counts.agg(F.max(start), F.max(F.when(start + window_seconds * 1_000_000 <= oldest, start))).first()
+    due = counts.where(F.col("window_start") < F.timestamp_micros(F.lit(newest).cast("long")))
+    if before is not None:
+        due = due.where(F.col("window_start") >= F.timestamp_micros(F.lit(before)))
+    return negative_alerts(due, min_negative, min_share).join(sent, ["window_start", "channel"], "left_anti")
 
 
 def negative_alerts(counts: DataFrame, min_negative: int = 3, min_share: float = 0.5) -> DataFrame:
@@ -144,9 +174,12 @@ class FirstDeliveryAppend:
     then records all ids that are still within ``horizon_seconds`` of the newest
     publish time, in a folder of its own, so the record stays as small as the
     horizon. A repeated batch reads the same record as the first time.
+    ``then(first deliveries, batch id)`` (optional) runs after each append, and
+    again if the batch is repeated.
     """
 
-    def __init__(self, spark: SparkSession, transform, checkpoint_dir: str, horizon_seconds: int):
+    def __init__(self, spark: SparkSession, transform, checkpoint_dir: str, horizon_seconds: int, then=None):
+        self.then = then
         self.spark = spark
         self.seen_dir = f"{checkpoint_dir}/seen-ids"
         self.horizon = horizon_seconds
@@ -167,6 +200,8 @@ class FirstDeliveryAppend:
                 ids = ids.where(F.col("publish_time") >= F.lit(newest) - F.expr(f"INTERVAL {self.horizon} SECONDS"))
             ids.write.mode("overwrite").parquet(f"{self.seen_dir}/{batch_id}")
             self.append(first, batch_id)
+            if self.then:
+                self.then(first, batch_id)
         finally:
             first.unpersist()
         self.recorded.append(f"{self.seen_dir}/{batch_id}")
@@ -194,9 +229,9 @@ def deduplicated_load(spark: SparkSession, deliveries: DataFrame, scorer, target
 
 
 def _append_first_deliveries(spark: SparkSession, deliveries: DataFrame, transform, checkpoint_dir: str,
-                             horizon: str, available_now: bool) -> StreamingQuery:
+                             horizon: str, available_now: bool, then=None) -> StreamingQuery:
     seconds = int(spark.sql(f"SELECT unix_seconds(timestamp_seconds(0) + INTERVAL {horizon})").first()[0])
-    sink = FirstDeliveryAppend(spark, transform, checkpoint_dir, seconds)
+    sink = FirstDeliveryAppend(spark, transform, checkpoint_dir, seconds, then)
     return _run(deliveries, sink, f"{checkpoint_dir}/state", "append", available_now)
 
 

@@ -236,6 +236,50 @@ def test_deduplicated_load_across_batches_and_restart(spark, work_dir):
     assert spark.table(table).count() == 3
 
 
+def _deliver(spark, folder, rows):
+    """One file of deliveries (message id, seconds of arrival, text)."""
+    t0 = dt.datetime(2026, 11, 1)
+    spark.createDataFrame(
+        [(i, None, json.dumps([_msg("1", text)]), t0, t0 + dt.timedelta(seconds=s), 1) for i, s, text in rows],
+        "message_id long, ordering_key string, payload string, publish_time timestamp, arrival_time timestamp, "
+        "delivery_attempt int").coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_alerts_are_sent_as_windows_close(spark, work_dir):
+    from moodwire.streaming.jobs import count_negative_windows
+
+    names = [f"{kind}_{uuid.uuid4().hex[:8]}" for kind in ("counts", "alerts")]
+    for name in names:
+        spark.sql(f"CREATE TABLE {name} (window_start TIMESTAMP, channel STRING, messages BIGINT, negative BIGINT, "
+                  f"min_score DOUBLE) USING parquet LOCATION '{work_dir}/{name}'")
+    folder, sent = f"{work_dir}/deliveries", []
+    for rows in ([(1, 10, "bad"), (2, 20, "bad")],
+                 [(3, 30, "bad"), (1, 40, "bad"), (4, 310, "bad"), (5, 320, "bad")],  # closes the first window
+                 [(6, 330, "bad"), (7, 50, "bad")],  # the second is still open; a late one for the first
+                 [(8, 5000, "good")]):  # closes the second after a pause
+        _deliver(spark, folder, rows)
+        count_negative_windows(spark, read_delivery_stream(spark, folder), _scorer(spark), names[0], f"{work_dir}/ck",
+                               alerts_table=names[1]).awaitTermination()
+        sent.append(sorted((r.window_start.minute, r.messages, r.negative) for r in spark.table(names[1]).collect()))
+    assert sent == [[], [(0, 3, 3)], [(0, 3, 3)], [(0, 3, 3), (5, 3, 3)]]
+
+
+def test_watermark_counts_drop_late_deliveries(spark, work_dir):
+    from moodwire.streaming.jobs import read_state, watermark_window_counts
+
+    folder = f"{work_dir}/deliveries"
+    for rows in ([(1, 10, "a"), (2, 70, "a")],
+                 [(3, 5000, "a"), (4, 20, "a")],  # one that is late, but within the tolerance
+                 [(5, 30, "a"), (6, 4990, "a")],  # one that is too late
+                 [(7, 9000, "a")]):
+        _deliver(spark, folder, rows)
+        watermark_window_counts(read_delivery_stream(spark, folder), f"{work_dir}/out").awaitTermination()
+    t0 = dt.datetime(2026, 11, 1)
+    got = {(r.window_start - t0).total_seconds(): (r.deliveries, r.messages)
+           for r in read_state(spark, f"{work_dir}/out", ["window_start"]).collect()}
+    assert got == {0: (2, 2), 60: (1, 1), 4980: (2, 2)}
+
+
 def test_record_of_seen_ids_keeps_to_the_horizon(spark, work_dir):
     from moodwire.streaming.jobs import FirstDeliveryAppend
 
