@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.config import is_file
+from moodwire.config import is_file, unreadable_files
 from moodwire.schemas import DELIVERY_SCHEMA
 
 
@@ -33,16 +33,20 @@ def read_archive_folder(spark: SparkSession, pattern: str) -> DataFrame:
     """Every file matched by ``pattern`` as one payload row ``(file_id, path, body)``.
 
     Files are read whole (one row per file, never split into lines); the id is
-    a 64-bit hash of the full path. As with any Hadoop-style input, files whose
-    names start with ``_`` or ``.`` are skipped by the lister.
+    a 64-bit hash of the full path. Spark's readers leave out empty files and
+    those whose names start with ``_``; they have a null ``body`` here, so that a
+    load lists them among its rejects.
     """
     raw = spark.read.text(pattern, wholetext=True)
+    unread = spark.createDataFrame(unreadable_files(spark, pattern), "path string, modified long").select(
+        F.xxhash64("path").alias("file_id"), "path", F.lit(None).cast("string").alias("body"),
+        F.timestamp_millis("modified").alias("modified_at"))
     return raw.select(
         F.xxhash64(F.col("_metadata.file_path")).alias("file_id"),
         F.col("_metadata.file_path").alias("path"),
         F.col("value").alias("body"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
-    )
+    ).unionByName(unread)
 
 
 def read_delivery_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
