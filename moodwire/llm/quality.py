@@ -2,9 +2,10 @@
 
 Two histograms describe a document: its characters by class, and its share of
 some of the most common words of its language. A language's reference is the mean
-histogram of all its documents. A document whose Jensen-Shannon distance (0 to 1)
-from a reference is too large reads unlike the language: shouting, tables, symbol
-noise, word salad. Short documents have unsteady histograms, so each comparison
+histogram of all its distinct texts, so that many copies of one text don't pull it
+towards themselves. A document whose Jensen-Shannon distance (0 to 1) from a
+reference is too large reads unlike the language: shouting, tables, symbol noise,
+word salad. Short documents have unsteady histograms, so each comparison
 needs a least number of words. Basic rules come first: a document needs enough
 words, and mostly words outside repeated phrases.
 
@@ -133,13 +134,16 @@ def _columns(text_col: str) -> tuple[Column, Column]:
 
 
 def learn_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> References:
-    """The mean histograms of all documents of each listed language with enough words."""
+    """The mean histograms of all distinct texts of each listed language with enough words."""
     text, words = _columns(text_col)
     lang = F.col(lang_col)
     found = bound(words, lambda w: F.when(F.size(w) >= LEAST_WORDS, F.concat(
         bound(marks_of(text), lambda m: shares(character_counts(m, F.length(F.array_join(w, ""))))),
         shares(common_word_counts(w, lang)))))
-    rows = docs.where(lang.isin(list(COMMON_WORDS))).select(lang.alias("language"), F.posexplode(found).alias("at", "share")) \
+    distinct = docs.where(lang.isin(list(COMMON_WORDS))) \
+        .select(lang.alias("language"), F.xxhash64(text).alias("print"), F.explode_outer(F.array(found)).alias("shares")) \
+        .groupBy("language", "print").agg(F.first("shares").alias("shares"))
+    rows = distinct.select("language", F.posexplode("shares").alias("at", "share")) \
         .groupBy("language", "at").agg(F.avg("share").alias("share")).collect()
     means: dict[str, dict[int, float]] = {}
     for r in rows:

@@ -47,6 +47,19 @@ def test_labelled_documents(spark, data_root):
     assert rates[1] > 0.99 and rates[0] < 0.1
 
 
+def test_copies_of_a_junk_text_do_not_move_the_reference(spark):
+    # The texts are made up for the test.
+    rng = random.Random(2)
+    words = [*COMMON_WORDS["en"][:6] * 40, *(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(300))]
+    good = [(" ".join(rng.choice(words) for _ in range(400)), "en") for _ in range(60)]
+    junk = (" ".join(f"of x{i}" for i in range(200)), "en")
+    docs = spark.createDataFrame(good + [junk] * 30, "text string, lang string")
+    judged = judge(docs, learn_references(docs))
+    assert judged.where("quality.kept").count() == len(good)
+    alone = learn_references(spark.createDataFrame([*good, junk], docs.schema))
+    assert learn_references(docs).words["en"] == pytest.approx(alone.words["en"])
+
+
 def test_no_documents_and_unlisted_languages(spark):
     empty = spark.createDataFrame([], "text string, lang string")
     assert judge(empty, learn_references(empty)).count() == 0
