@@ -16,7 +16,7 @@ from moodwire.llm.near_duplicates import near_duplicate_groups
 from moodwire.llm.packing import pack_documents
 from moodwire.llm.private_data import find_private, learn_identifiers, masked
 from moodwire.llm.quality import judge, learn_references
-from moodwire.llm.repeats import without_repeats
+from moodwire.llm.repeats import numbered, without_repeats
 
 
 def _with_text(docs: DataFrame, text) -> DataFrame:
@@ -34,9 +34,13 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-copies: the one with the smallest id."""
-    groups = near_duplicate_groups(docs).where(F.col("id") == F.col("group")).select(F.col("id").alias("doc_id"))
-    return docs.join(groups, "doc_id", "left_semi").select(docs.columns)
+    """One document of each group of near-copies: the one with the smallest id.
+
+    Of several equal rows one stays.
+    """
+    rows = numbered(docs)
+    copies = near_duplicate_groups(rows, "_row").where(F.col("id") == F.col("group")).select(F.col("id").alias("_row"))
+    return rows.join(copies, "_row", "left_semi").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,9 +48,10 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Characters that a cut has left incomplete go, too.
     """
-    left = without_repeats(docs).where("n_removed > 0").select(
-        F.col("id").alias("doc_id"), F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")).alias("_left"))
-    joined = docs.join(left, "doc_id", "left")
+    rows = numbered(docs)
+    left = without_repeats(rows, "_row").where("n_removed > 0").select(
+        F.col("id").alias("_row"), F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")).alias("_left"))
+    joined = rows.join(left, "_row", "left")
     return _with_text(joined.where("_left is null or trim(_left) != ''"), F.coalesce("_left", "text")).select(docs.columns)
 
 

@@ -20,7 +20,8 @@ documents. It does so at three lengths, keeping fewer positions each time:
    a different run are compared string by string. Where these runs are too many to
    hold at once, Spark sorts their strings instead.
 
-Null texts count as empty. Ids must be unique; a text without an id is left as it is.
+Null texts count as empty. Rows that share an id are texts of their own, told apart by
+a row number; a text without an id is left as it is.
 """
 
 from __future__ import annotations
@@ -239,7 +240,7 @@ def repeated_strings(texts: DataFrame, length: int, group_runs: int = GROUP_RUNS
     runs = cut_lineage(texts.mapInArrow(_runs(length), _RUNS).repartition("a").sortWithinPartitions(
         "a", "r", "id", "start").mapInArrow(_settle_runs, _SPANS))
     unsettled = runs.where(F.col("kind") == _OPEN).groupBy("id").agg(F.collect_list(F.struct("rank", "start", "n")).alias("runs"))
-    strings = texts.join(unsettled, "id").select("id", "body", "runs").mapInArrow(_pieces(length), _PIECES) \
+    strings = texts.join(unsettled, "id").select(*texts.columns, "runs").mapInArrow(_pieces(length), _PIECES) \
         .repartition("a").sortWithinPartitions("a").mapInArrow(_settle_strings(length, group_runs), _SPANS)
     settled = strings.repartition("rank").sortWithinPartitions("kind", "rank", "id", "start").mapInArrow(_settle_open, _SPANS)
     return runs.where(F.col("kind") == _SETTLED).unionByName(settled).select("id", "start", "n")
@@ -265,14 +266,29 @@ def _without_spans(length: int):
     return run
 
 
+def numbered(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with ``_row``, a unique number in the order of the ids; null for a row without an id.
+
+    Unique ids are such numbers themselves. Otherwise the rows are sorted, those of
+    one id by a hash of their text, and written, so that each later read finds the same numbers.
+    """
+    key = F.col(id_col)
+    if docs.where(key.isNotNull()).groupBy(key).count().where("count > 1").isEmpty():
+        return docs.withColumn("_row", key)
+    ordered = docs.orderBy(key, F.xxhash64(text_col), F.monotonically_increasing_id())
+    return cut_lineage(ordered.withColumn("_row", F.when(key.isNotNull(), F.monotonically_increasing_id())))
+
+
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100,
                     group_runs: int = GROUP_RUNS) -> DataFrame:
     """``(id, kept, n_removed, n_spans)``: each text's remaining bytes, and what was taken out in how many runs."""
     if not ANCHOR < length < ANCHOR + 255:  # a run's number of strings takes one byte
         raise ValueError(f"length must be from {ANCHOR + 1} to {ANCHOR + 254} bytes")
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
+    rows = numbered(docs.select(F.col(id_col).alias("name"), F.col(text_col).alias("body")), "name", "body") \
+        .select(F.col("_row").alias("id"), "name", "body")
     texts = rows.where("id is not null")  # the same rows for both joins, so that Spark shuffles the texts once
     found = repeated_strings(texts, length, group_runs).groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("found"))
     without_id = rows.where("id is null").withColumn("found", F.lit(None).cast("array<struct<start:int,n:int>>"))
-    return texts.join(found, "id", "left").select("id", "body", "found").unionByName(without_id).mapInArrow(
+    marked = texts.join(found, "id", "left").unionByName(without_id)
+    return marked.select(F.col("name").alias("id"), "body", "found").mapInArrow(
         _without_spans(length), "id long, kept binary, n_removed long, n_spans long")

@@ -39,6 +39,14 @@ def test_equals_a_scan_of_all_strings(spark, group_runs):
     assert got == brute(rows, 100)
 
 
+def test_rows_that_share_an_id(spark):
+    rng = random.Random(6)
+    long, short = ("".join(rng.choice("abcdefgh ") for _ in range(n)) for n in (900, 150))
+    rows = [(7, long), (7, long), (7, short), (2, long[500:]), (None, long)]
+    got = [(r.id, bytes(r.kept).decode()) for r in without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sorted(got, key=str) == sorted([(2, long[500:]), (7, long[:500]), (7, ""), (7, short), (None, long)], key=str)
+
+
 def test_empty_table_and_null_id(spark):
     odd = spark.createDataFrame([(None, "x" * 120), (1, "x" * 120)], "doc_id long, text string")
     assert sorted((r.id or 0, r.n_removed) for r in without_repeats(odd).collect()) == [(0, 0), (1, 119)]
