@@ -36,11 +36,11 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-copies: the one with the smallest id.
 
-    Of several equal rows one stays.
+    Of several equal rows one stays. A row without an id is no copy of another, and stays.
     """
     rows = numbered(docs)
-    copies = near_duplicate_groups(rows, "_row").where(F.col("id") == F.col("group")).select(F.col("id").alias("_row"))
-    return rows.join(copies, "_row", "left_semi").select(docs.columns)
+    copies = near_duplicate_groups(rows, "_row").where(F.col("id") != F.col("group")).select(F.col("id").alias("_row"))
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
