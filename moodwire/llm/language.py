@@ -7,7 +7,7 @@ several kinds of text. A text gets the language of the centroid with the highest
 cosine; one far from every centroid is marked as not recognised.
 
 Document frequencies come from all training texts. Centroids are fitted on a
-sample of about ``sample`` texts a language, spread evenly by a hash of the text.
+sample of about ``sample`` distinct texts a language, spread evenly by a hash of the text.
 """
 
 from __future__ import annotations
@@ -99,7 +99,8 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sam
     idf = np.log((1 + texts) / (1 + np.array([frequencies.get(i, 0) for i in range(BUCKETS)]))) + 0.1
     model = LanguageModel(idf, np.zeros((0, BUCKETS)), [], least_cosine)
 
-    share = {r.lang: sample / r["count"] for r in rows.groupBy("lang").count().collect()}
+    distinct = rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("texts"))
+    share = {r.lang: sample / r.texts for r in distinct.collect()}
     if not share:
         return model
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / F.lit(float(1 << 20))
@@ -114,7 +115,7 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sam
         found = cluster(found[found.any(1)], centroids) if found.any() else found[:0]
         return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": list(found)})
 
-    clustered = rows.where(chance < taken).mapInPandas(vectors, "lang string, vector array<double>") \
+    clustered = rows.where(chance < taken).distinct().mapInPandas(vectors, "lang string, vector array<double>") \
         .groupBy("lang").applyInPandas(fitted, "lang string, centroid array<double>").collect()
     clustered.sort(key=lambda r: (r.lang, r.centroid))
     model.languages = [r.lang for r in clustered]

@@ -26,6 +26,13 @@ def test_odd_texts_and_rejection(spark):
     assert all(0 <= g.score <= 1 for g in got)
 
 
+def test_copies_count_once_in_the_sample(spark):
+    rows = [(f"mano sole vento {w}", "aa") for w in ("uno", "due", "tre")] * 400 + [("zug brück schnee", "bb")] * 3
+    model = fit(spark.createDataFrame(rows, "text string, lang string"), sample=3)
+    assert model.languages == ["aa"] * 3 + ["bb"]
+    assert model.predict("sole vento")[0] == "aa"
+
+
 def test_no_training_text(spark):
     model = fit(spark.createDataFrame([], "text string, lang string"))
     assert model.predict("some text") == (UNKNOWN, 0.0, False)
