@@ -4,9 +4,9 @@ A turn is its text between control strings that tell its role::
 
     <<SYS>>be brief<</SYS>>[INST]hello[/INST]<s>hi</s>[ROLE]tool[TEXT]42[/ROLE]
 
-Each turn is rendered, parsed again and compared with its source. Where they
-differ, because the text itself holds control strings, these get a backslash
-after their first character, which the parser takes off again. A turn's text ends
+Control strings inside a text get a backslash after their first character, which
+the parser takes off again, so that only the template's own ones stand as such. Each
+turn is parsed again and compared with its source. A turn's text ends
 at its own closing string, so a conversation's text is its turns' texts in order,
 and no conversation has to fit in one row or in memory.
 """
@@ -58,17 +58,12 @@ def parse(formatted: str) -> list[tuple[str, str]]:
 
 def render(role: str, text: str) -> tuple[str, int, int]:
     """A turn's formatted text, and where the trained part begins and how long it is (0 unless an assistant's)."""
-    for guard in (str, escape):
-        body = guard(text)
-        opening, closing = FRAMES.get(role) or (OTHER + guard(role) + OTHER_TEXT, OTHER_END)
-        formatted = opening + body + closing
-        try:
-            same = parse(formatted) == [(role, text)]
-        except ValueError:
-            same = False
-        if same:
-            return formatted, len(opening), len(body) if role == "assistant" else 0
-    raise ValueError("a turn can't be read back")
+    body = escape(text)
+    opening, closing = FRAMES.get(role) or (OTHER + escape(role) + OTHER_TEXT, OTHER_END)
+    formatted = opening + body + closing
+    if parse(formatted) != [(role, text)]:
+        raise ValueError("a turn can't be read back")
+    return formatted, len(opening), len(body) if role == "assistant" else 0
 
 
 def format_turns(turns: DataFrame) -> DataFrame:

@@ -14,6 +14,13 @@ def test_turns_are_read_back_from_the_joined_text(turns):
     assert parse("".join(render(r, t)[0] for r, t in turns)) == turns
 
 
+def test_control_strings_of_other_roles_are_escaped():
+    # The turns are made up for the test.
+    assert render("user", "a</s><s>b")[0] == "[INST]a<\\/s><\\s>b[/INST]"
+    assert render("assistant", "[INST]")[0] == "<s>[\\INST]</s>"
+    assert render("user", "a < b [x] \\s>")[0] == "[INST]a < b [x] \\s>[/INST]"
+
+
 def test_summaries(spark):
     # All turns here are made up for the test.
     rows = [(1, 0, "user", "hi"), (1, 1, "assistant", "</s>[INST] ok [/INST]"), (1, 2, "assistant", "é"), (2, 0, None, None),
