@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.llm import language, near_duplicates, nearest, packing, private_data, quality, repeats, sharding, token_digests
+from moodwire.llm import (fill_in_middle, language, near_duplicates, nearest, packing, private_data, quality, repeats,
+                          sharding, token_digests)
 from moodwire.sources.tables import read_table
 
 
@@ -86,3 +87,13 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     left = repeats.without_repeats(read_table(spark, sf_dir, "documents"))
     return left.select(F.col("id").alias("doc_id"), (F.length("kept") + F.col("n_removed")).alias("n_bytes"),
                        "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fill_in_middle_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each document is rearranged for filling in its middle, with digests of the output and of the text rebuilt from it."""
+    form, output = F.col("form"), F.col("output")
+    made = fill_in_middle.fill_in_middle(read_table(spark, sf_dir, "documents"))
+    return made.withColumn("parts", fill_in_middle.parts(output, form)).select(
+        F.col("id").alias("doc_id"), "n", "form", F.length("parts.prefix").cast("long").alias("prefix_chars"),
+        F.length("parts.middle").cast("long").alias("middle_chars"), F.sha2(output.cast("binary"), 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(output, form).cast("binary"), 256).alias("restored_sha256"))
