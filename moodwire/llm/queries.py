@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.llm import (fill_in_middle, language, near_duplicates, nearest, packing, private_data, quality, repeats,
-                          sharding, token_digests)
+from moodwire.llm import (alignment, fill_in_middle, language, near_duplicates, nearest, packing, private_data, quality,
+                          repeats, sharding, token_digests)
 from moodwire.sources.tables import read_table
 
 
@@ -97,3 +97,10 @@ def fill_in_middle_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"), "n", "form", F.length("parts.prefix").cast("long").alias("prefix_chars"),
         F.length("parts.middle").cast("long").alias("middle_chars"), F.sha2(output.cast("binary"), 256).alias("output_sha256"),
         F.sha2(fill_in_middle.restored(output, form).cast("binary"), 256).alias("restored_sha256"))
+
+
+def aligned_document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary meet in each document, weighed by corpus-wide counts."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    blocks = alignment.aligned_blocks(read_table(spark, sf_dir, "documents"), _ranks_path(), pieces)
+    return alignment.document_links(blocks, alignment.pair_counts(blocks)).withColumnRenamed("id", "doc_id")
