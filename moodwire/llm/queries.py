@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.llm import (alignment, fill_in_middle, language, near_duplicates, nearest, packing, private_data, quality,
-                          repeats, sharding, token_digests)
+from moodwire.llm import (alignment, embedding_duplicates, fill_in_middle, language, near_duplicates, nearest, packing,
+                          private_data, quality, repeats, sharding, token_digests)
 from moodwire.sources.tables import read_table
 
 
@@ -104,3 +104,10 @@ def aligned_document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     blocks = alignment.aligned_blocks(read_table(spark, sf_dir, "documents"), _ranks_path(), pieces)
     return alignment.document_links(blocks, alignment.pair_counts(blocks)).withColumnRenamed("id", "doc_id")
+
+
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's near-duplicates of the same label, and their group, of which the smallest id stays."""
+    groups = embedding_duplicates.near_duplicate_vectors(read_table(spark, sf_dir, "embeddings"))
+    return groups.select(F.col("id").alias("vec_id"), "n_links", F.col("group").alias("component_id"),
+                         (F.col("id") == F.col("group")).alias("kept"))
