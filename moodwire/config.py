@@ -94,20 +94,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
 
 
-def unreadable_files(spark: SparkSession, pattern: str) -> list[tuple[str, int]]:
-    """(path, modification time in ms) of files matched by ``pattern`` that Spark's readers leave out.
-
-    These are empty files and those whose names start with an underscore, but for
-    the ``_SUCCESS`` markers of Spark's own writers.
-    """
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` (or a pattern) with the scheme and the authority of its file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = []
-    for status in fs.globStatus(hpath) or []:
-        name = status.getPath().getName()
-        if (name.startswith("_") or status.getLen() == 0) and name != "_SUCCESS" and status.isFile():
-            found.append((status.getPath().toUri().toString(), status.getModificationTime()))
-    return found
+    return fs.makeQualified(hpath).toString()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

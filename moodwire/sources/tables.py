@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.config import is_file, unreadable_files
+from moodwire.config import is_file
 from moodwire.schemas import DELIVERY_SCHEMA
+from moodwire.sources.files import Connect, connect, read_files
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -29,24 +30,16 @@ def read_payload_table(spark: SparkSession, base_dir: str, name: str) -> DataFra
     return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
 
 
-def read_archive_folder(spark: SparkSession, pattern: str) -> DataFrame:
-    """Every file matched by ``pattern`` as one payload row ``(file_id, path, body)``.
+def read_archive_folder(spark: SparkSession, pattern: str, connect: Connect = connect) -> DataFrame:
+    """Every file matched by ``pattern`` as one payload row ``(file_id, path, body, modified_at)``.
 
     Files are read whole (one row per file, never split into lines); the id is
-    a 64-bit hash of the full path. Spark's readers leave out empty files and
-    those whose names start with ``_``; they have a null ``body`` here, so that a
-    load lists them among its rejects.
+    a 64-bit hash of the full path. Tasks list the folders and read the files
+    (see :mod:`moodwire.sources.files`), so names that start with ``_`` and empty
+    files are there, too. ``connect`` can name another way to reach the file system.
     """
-    raw = spark.read.text(pattern, wholetext=True)
-    unread = spark.createDataFrame(unreadable_files(spark, pattern), "path string, modified long").select(
-        F.xxhash64("path").alias("file_id"), "path", F.lit(None).cast("string").alias("body"),
-        F.timestamp_millis("modified").alias("modified_at"))
-    return raw.select(
-        F.xxhash64(F.col("_metadata.file_path")).alias("file_id"),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("value").alias("body"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-    ).unionByName(unread)
+    return read_files(spark, pattern, connect).select(
+        F.xxhash64("path").alias("file_id"), "path", "body", F.col("modified").alias("modified_at"))
 
 
 def read_delivery_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,

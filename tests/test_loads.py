@@ -194,19 +194,18 @@ def test_archive_folder_reader(spark, work_dir):
     assert len(rows) == 1 and json.loads(rows[0].body)[0]["text"] == "x"
 
 
-def test_files_that_cannot_be_read_are_rejected(spark, work_dir):
+def test_every_matching_file_is_loaded(spark, work_dir):
     folder, table = os.path.join(work_dir, "archive"), _table(spark, work_dir)
     os.makedirs(folder)
-    for name, body in (("a.json", json.dumps([_msg("1", "good")])), ("_b.json", json.dumps([_msg("1", "bad")])),
-                       ("c.json", ""), ("_SUCCESS", "")):
+    for name, body in (("_a.json", json.dumps([_msg("1", "good")])), ("b.json", json.dumps([_msg("1", "bad")])),
+                       ("c.json", ""), ("_SUCCESS", ""), (".hidden.json", "[]")):
         with open(os.path.join(folder, name), "w") as fh:
             fh.write(body)
     files = read_archive_folder(spark, f"{folder}/*")
-    assert {os.path.basename(r.path): r.body is None for r in files.collect()} == {
-        "a.json": False, "_b.json": True, "c.json": True}
-    assert loads.run_batch_load(spark, files, _scorer(spark), table, f"{table}_q") == 1
-    rejected = {r.id for r in spark.table(f"{table}_q").collect()}
-    assert rejected == {r.file_id for r in files.where("body is null").collect()} and len(rejected) == 2
+    assert loads.run_batch_load(spark, files, _scorer(spark), table, f"{table}_q") == 2
+    assert {r.text for r in spark.table(table).collect()} == {"good", "bad"}
+    empty, = spark.table(f"{table}_q").collect()
+    assert empty.id == files.where("body = ''").first().file_id
 
 
 def test_source_overlap_counts_both_sides(spark):
