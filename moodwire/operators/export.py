@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodwire.config import cut_lineage
 from moodwire.functions.documents import whole_json
 from moodwire.functions.markup import mentioned_users
 from moodwire.functions.timefmt import utc_month_of_seconds
@@ -82,25 +83,37 @@ def _archive_messages(messages: Column, channel: Column) -> Column:
         m["ts"].alias("timestamp"), m["text"].alias("text"), channel.alias("channel")))
 
 
+def chosen_histories(histories: DataFrame, lists: DataFrame) -> DataFrame:
+    """The history that makes the final archive of each (team, channel name) after applying all runs in order.
+
+    Per run and channel the latest counted history counts (fetched_at, then
+    response_id); per team and name the one of the latest run wins, which is what
+    applying the runs one after another leaves. Of channels that share a name in
+    one run, the one with the largest id wins. Only ids and times are compared, so
+    no message is shuffled.
+    """
+    keys = ["team_id", "export_run_id", "channel_id"]
+    latest = counted_histories(histories, lists).groupBy(*keys).agg(
+        F.max(F.struct("fetched_at", "response_id", "channel")).alias("h")).join(run_order(lists), keys[:2])
+    return latest.groupBy("team_id", F.col("h.channel").alias("channel")).agg(
+        F.max(F.struct("run_at", "export_run_id", "channel_id", "h")).alias("a")).select(
+        "team_id", "channel", "a.export_run_id", "a.channel_id", "a.h.response_id", "a.h.fetched_at")
+
+
 def channel_archives(histories: DataFrame, lists: DataFrame) -> DataFrame:
-    """The final archive of every (team, channel name) after applying all runs in order.
+    """The final archive of every (team, channel name), see :func:`chosen_histories`.
 
-    Per run and channel the latest counted history (fetched_at, then
-    response_id) produces the archive; per team and name the archive of the
-    latest run wins, which is what applying the runs one after another leaves.
+    The choice is written first. Its size is then known, and while it is small the bodies
+    are read where they lie and only the chosen ones are parsed and moved.
     """
-    counted = counted_histories(histories, lists)
-    per_run = counted.groupBy("team_id", "export_run_id", "channel_id").agg(
-        F.max_by(F.struct("channel", "response_id", "fetched_at", F.col("_b.messages").alias("messages")),
-                 F.struct("fetched_at", "response_id")).alias("h"))
-    per_run = per_run.join(run_order(lists), ["team_id", "export_run_id"])
-    final = per_run.groupBy("team_id", F.col("h.channel").alias("channel")).agg(
-        F.max_by(F.struct("export_run_id", "channel_id", "h"), F.struct("run_at", "export_run_id")).alias("a"))
-    messages = _archive_messages(F.col("a.h.messages"), F.col("channel"))
-    return final.select("team_id", "channel", F.col("a.export_run_id").alias("export_run_id"),
-                        F.size(messages).cast("int").alias("message_count"), messages.alias("messages"),
-                        F.col("a.channel_id").alias("channel_id"),
-                        F.col("a.h.fetched_at").alias("refreshed_at"))
+    chosen = cut_lineage(chosen_histories(histories, lists)).withColumnsRenamed(
+        {"response_id": "chosen_id", "fetched_at": "chosen_at"})
+    found = histories.join(chosen, ["team_id", "export_run_id", "channel_id"]).where(
+        F.col("response_id").eqNullSafe(F.col("chosen_id")) & F.col("fetched_at").eqNullSafe(F.col("chosen_at")))
+    once = parsed_histories(found).dropDuplicates(["team_id", "channel"])  # a response may be saved twice
+    messages = _archive_messages(F.col("_b.messages"), F.col("channel"))
+    return once.select("team_id", "channel", "export_run_id", F.size(messages).cast("int").alias("message_count"),
+                       messages.alias("messages"), "channel_id", F.col("fetched_at").alias("refreshed_at"))
 
 
 def write_archives(archives: DataFrame, out_dir: str) -> None:
