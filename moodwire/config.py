@@ -102,7 +102,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file within one file system."""
+    """Rename a file or folder within one file system."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     fs = path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.rename(path(source), path(target)):

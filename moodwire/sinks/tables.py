@@ -2,11 +2,12 @@
 
 * :func:`replace_table_rows` writes the new rows to a folder beside the table's
   and then points the table to it. That switch is one catalog change, so the
-  table has either all old or all new rows. The old folder stays where it is.
+  table has either all old or all new rows. A stated number of earlier versions
+  stays; :func:`earlier_versions` lists them.
 * :class:`StreamAppend` appends each micro-batch exactly once. A batch is first
-  written to a hidden folder in the table's own, then its files are moved into
-  the table one by one. A batch that is repeated after a stop finds its files
-  there and moves only those that are left.
+  written to a hidden folder in the table's own. Renaming that folder shows all
+  its rows at once, however many files it holds. A batch that is repeated after a
+  stop finds its folder under either name.
 * Neither sink ever creates the table: a missing table fails the job before
   any work is done.
 """
@@ -21,7 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.config import list_names, move, path_exists, touch
+from moodwire.config import delete_path, list_names, move, path_exists, touch
 
 
 class MissingTableError(RuntimeError):
@@ -44,29 +45,59 @@ def table_location(spark: SparkSession, table: str) -> str:
     """The folder of an unpartitioned table."""
     if any(c.isPartition for c in spark.catalog.listColumns(table)):
         raise ValueError(f"{table!r} is partitioned; its files can't be replaced or added one by one")
-    return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"].rstrip("/")
+    return _described(spark, table)["Location"].rstrip("/")
 
 
-def replace_table_rows(spark: SparkSession, df: DataFrame, table: str) -> int:
-    """Replace every row of ``table`` with ``df``, which may read it; returns the number of rows written."""
+def _described(spark: SparkSession, table: str) -> dict[str, str]:
+    return {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+
+
+_VERSION = re.compile(r"-rows-[0-9a-f]{12}$")
+_written: dict[str, list[str]] = {}  # the version folders that this process wrote for each table, oldest first
+
+
+def replace_table_rows(spark: SparkSession, df: DataFrame, table: str, keep: int = 1) -> int:
+    """Replace every row of ``table`` with ``df``, which may read it; returns the number of rows written.
+
+    The last ``keep`` versions before the new one stay, so that queries which still read them
+    can end. Older ones go once the table shows the new rows, if this process wrote them.
+    """
     require_table(spark, table)
-    folder = f"{re.sub(r'-rows-[0-9a-f]{12}$', '', table_location(spark, table))}-rows-{uuid.uuid4().hex[:12]}"
+    base = _VERSION.sub("", table_location(spark, table))
+    folder = f"{base}-rows-{uuid.uuid4().hex[:12]}"
     in_table_order(spark, df, table).write.parquet(folder)
     written = spark.read.schema(spark.table(table).schema).parquet(folder).count()
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
     spark.catalog.refreshTable(table)
+    versions = _written.setdefault(base, [])
+    versions.append(folder)
+    while len(versions) > keep + 1:
+        delete_path(spark, versions.pop(0))
     return written
 
 
+def earlier_versions(spark: SparkSession, table: str) -> list[str]:
+    """Folders beside the table's own that hold the rows of earlier versions, also those of earlier processes.
+
+    Nothing reads them once the queries that started before the last replacement have ended.
+    """
+    location = table_location(spark, table)
+    parent, name = _VERSION.sub("", location).rsplit("/", 1)
+    own = re.compile(re.escape(name) + f"({_VERSION.pattern})?")
+    found = [f"{parent}/{n}" for n in list_names(spark, parent) if own.fullmatch(n)]
+    return [f for f in found if f != location]
+
+
 def append_once(spark: SparkSession, df: DataFrame, table: str, name: str) -> None:
-    """Append ``df`` to ``table`` unless a batch of this ``name`` is there already, in whole or in part."""
+    """Append ``df`` to ``table`` unless a batch of this ``name`` is there already."""
     folder = table_location(spark, table)
-    staged = f"{folder}/_batches/{name}"
-    if not path_exists(spark, f"{staged}/_SUCCESS"):
-        in_table_order(spark, df, table).write.mode("overwrite").parquet(staged)
-    for file in list_names(spark, staged):
-        if file.startswith("part-"):
-            move(spark, f"{staged}/{file}", f"{folder}/{file}")
+    staged, final = f"{folder}/_batches/{name}", f"{folder}/batch-{name}"
+    if not path_exists(spark, final):
+        if not path_exists(spark, f"{staged}/_SUCCESS"):
+            in_table_order(spark, df, table).write.mode("overwrite").parquet(staged)
+        move(spark, staged, final)
+    if "recursiveFileLookup=true" not in _described(spark, table).get("Storage Properties", ""):
+        spark.sql(f"ALTER TABLE {table} SET SERDEPROPERTIES ('recursiveFileLookup' = 'true')")  # to read the batches' folders
     spark.catalog.refreshTable(table)
 
 

@@ -100,7 +100,7 @@ def test_batch_stopped_half_way_is_appended_once(spark, work_dir, monkeypatch, s
 
     def stopped(*args):
         calls.append(args)
-        if len(calls) == (1 if stop == "touch" else 3):
+        if len(calls) == (1 if stop == "touch" else 2):
             raise KeyboardInterrupt
         work(*args)
 
@@ -111,6 +111,33 @@ def test_batch_stopped_half_way_is_appended_once(spark, work_dir, monkeypatch, s
         sink(rows, 7)
         for table in (first, second):
             assert sorted(int(r.text) for r in spark.table(table).collect()) == list(range(40))
+    assert len(calls) == (2 if stop == "touch" else 3)  # one for each table or batch, not for each file
+
+
+def test_appended_rows_lie_beside_inserted_ones_and_are_replaced(spark, work_dir):
+    from moodwire.sinks.tables import append_once
+
+    table = _table(spark, work_dir, [("t", "c", "inserted", 0.0, 0.0)])
+    append_once(spark, spark.createDataFrame([("t", "c", "appended", 0.0, 0.0)], RESULT_DDL), table, "one")
+    spark.sql(f"INSERT INTO {table} VALUES ('t', 'c', 'later', 0.0, 0.0)")
+    assert {r.text for r in spark.table(table).collect()} == {"inserted", "appended", "later"}
+    assert replace_table_rows(spark, spark.table(table).where("text != 'later'"), table) == 2
+    append_once(spark, spark.createDataFrame([("t", "c", "new", 0.0, 0.0)], RESULT_DDL), table, "two")
+    assert {r.text for r in spark.table(table).collect()} == {"inserted", "appended", "new"}
+
+
+def test_earlier_versions_stay_as_stated(spark, work_dir):
+    from moodwire.sinks.tables import earlier_versions, table_location
+
+    table = _table(spark, work_dir, [("t", "c", "0", 0.0, 0.0)])
+    first, seen = table_location(spark, table), []
+    for i in range(1, 6):
+        rows = spark.createDataFrame([("t", "c", str(i), 0.0, 0.0)], RESULT_DDL)
+        replace_table_rows(spark, rows, table, keep=2)
+        seen.append(table_location(spark, table))
+        assert [r.text for r in spark.table(table).collect()] == [str(i)]
+        # The folder that this process didn't write is never removed.
+        assert sorted(earlier_versions(spark, table)) == sorted([first, *seen[:-1][-2:]])
 
 
 def test_stream_accounts_for_every_message(spark, work_dir):
