@@ -54,16 +54,42 @@ def _card_holds(found: Column) -> Column:
     return bound(_digits(found), lambda d: F.length(d).between(12, 19) & _luhn(d))
 
 
+def _larger(a: Column, b: Column) -> Column:
+    return F.greatest(a, b)
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """What ``combine`` makes of 0 and the numbers before each place of ``values``, and of all of them at the end.
+
+    An array can only grow by being copied. So blocks of about the root of the
+    length grow on their own, each from what the blocks before it gave.
+    """
+    def grown(part: Column, start: Column) -> Column:
+        return F.aggregate(part, F.array(start), lambda done, x: F.concat(done, F.array(combine(F.element_at(done, -1), x))))
+
+    def joined(blocks: Column) -> Column:
+        whole = F.transform(blocks, lambda part: F.aggregate(part, F.lit(0), combine))
+        return bound(grown(whole, F.lit(0)), lambda starts: F.concat(
+            F.flatten(F.transform(blocks, lambda part, i: F.slice(grown(part, F.get(starts, i)), 1, F.size(part)))),
+            F.array(F.element_at(starts, -1))))
+
+    def blocked(v: Column) -> Column:
+        return bound(F.greatest(F.ceil(F.sqrt(F.size(v))), F.lit(1)).cast("int"), lambda size: bound(
+            F.transform(F.sequence(F.lit(0), F.floor(F.size(v) / size).cast("int")), lambda i: F.slice(v, i * size + 1, size)),
+            joined))
+
+    return bound(values, blocked)
+
+
 def matches(text: Column, pattern: str) -> Column:
     """All matches from left to right: structs of ``start``, ``end``, ``found`` and the text ``before`` since the last."""
     def placed(m: Column) -> Column:
-        def add(done: Column, x: Column) -> Column:
-            start = F.coalesce(F.get(done, F.size(done) - 1)["end"], F.lit(0)) + F.length(x["before"])
-            return F.concat(done, F.array(F.struct(start.alias("start"), (start + F.length(x["found"])).alias("end"),
-                                                   x["found"].alias("found"), x["before"].alias("before"))))
         pairs = F.zip_with(m["found"], F.slice(m["gaps"], 1, F.size(m["found"])),
                            lambda a, b: F.struct(a.alias("found"), b.alias("before")))
-        return F.aggregate(pairs, F.array().cast("array<struct<start:int,end:int,found:string,before:string>>"), add)
+        lengths = F.transform(pairs, lambda x: F.length(x["before"]) + F.length(x["found"]))
+        return bound(running(lengths, lambda a, x: a + x), lambda ends: F.transform(pairs, lambda x, i: F.struct(
+            (F.get(ends, i) + F.length(x["before"])).alias("start"), F.get(ends, i + 1).alias("end"),
+            x["found"].alias("found"), x["before"].alias("before"))))
 
     return bound(F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"),
                           F.split(text, pattern, -1).alias("gaps")), placed)
@@ -164,12 +190,17 @@ def find_private(docs: DataFrame, identifier_codes: list[int], text_col: str = "
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
 
+    kind = KINDS.index("identifier")
+
     def more(fixed: Column) -> Column:
-        def own(c: Column) -> Column:
-            return c["code"].isin(identifier_codes) & ~F.exists(fixed, lambda s: (s["start"] <= c["start"]) & (c["end"] <= s["end"]))
-        added = F.transform(F.filter(candidates(text), own), lambda c: F.struct(
-            c["start"].alias("start"), F.lit(KINDS.index("identifier")).alias("kind"), c["end"].alias("end")))
-        return F.sort_array(F.concat(fixed, F.coalesce(added, F.array().cast("array<struct<start:int,kind:int,end:int>>"))))
+        own = F.filter(candidates(text), lambda c: c["code"].isin(identifier_codes))
+        added = F.transform(own, lambda c: F.struct(c["start"].alias("start"), F.lit(kind).alias("kind"), c["end"].alias("end")))
+        every = F.sort_array(F.concat(fixed, F.coalesce(added, F.array().cast("array<struct<start:int,kind:int,end:int>>"))))
+        return F.when(F.size(F.coalesce(own, F.array())) == 0, fixed).otherwise(bound(every, outside))
+
+    def outside(spans: Column) -> Column:  # an identifier sorts behind the fixed formats that start with it
+        reach = running(F.transform(spans, lambda s: F.when(s["kind"] == kind, 0).otherwise(s["end"])), _larger)
+        return bound(reach, lambda r: F.filter(spans, lambda s, i: (s["kind"] != kind) | (s["end"] > F.get(r, i))))
 
     return docs.withColumn("private", bound(fixed_format_spans(text), more))
 
@@ -183,13 +214,17 @@ def described(spans: Column) -> Column:
 
 def masked(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in angle brackets; overlapping spans give one mark."""
-    names = F.array(*map(F.lit, KINDS))
+    names, size = F.array(*map(F.lit, KINDS)), 1024
+
+    def between(parts: Column, start: Column, end: Column) -> Column:  # characters are counted from a part's start, not the text's
+        first, last = F.floor(start / size).cast("int"), F.floor(end / size).cast("int")
+        return F.substr(F.array_join(F.slice(parts, first + 1, last - first + 1), ""), start % size + 1, end - start)
 
-    def add(done: Column, s: Column) -> Column:
-        mark = F.when(s["start"] >= done["end"], F.concat(
-            F.substr(text, done["end"] + 1, s["start"] - done["end"]), F.lit("<"), F.get(names, s["kind"]), F.lit(">"))).otherwise("")
-        return F.struct(F.concat(done["parts"], F.array(mark)).alias("parts"), F.greatest(done["end"], s["end"]).alias("end"))
+    def replaced(parts: Column, done: Column) -> Column:
+        marks = F.transform(spans, lambda s, i: F.when(s["start"] >= F.get(done, i), F.concat(
+            between(parts, F.get(done, i), s["start"]), F.lit("<"), F.get(names, s["kind"]), F.lit(">"))).otherwise(""))
+        return F.concat(F.array_join(marks, ""), between(parts, F.element_at(done, -1), F.length(text)))
 
-    start = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).alias("end"))
-    whole = F.aggregate(spans, start, add, lambda d: F.concat(F.array_join(d["parts"], ""), F.substr(text, d["end"] + 1)))
+    whole = bound(F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{size}}}"), F.lit(0)), lambda parts: bound(
+        running(F.transform(spans, lambda s: s["end"]), _larger), lambda done: replaced(parts, done)))
     return F.when(F.size(spans) == 0, text).otherwise(whole)

@@ -3,7 +3,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from moodwire.llm.private_data import KINDS, described, find_private, learn_identifiers, masked
+from moodwire.llm.private_data import KINDS, candidates, described, find_private, learn_identifiers, masked
 
 PATTERNS = (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]")
@@ -53,3 +53,21 @@ def test_identifiers_are_learned_and_masked(spark):
 def test_no_documents(spark):
     empty = spark.createDataFrame([], "text string")
     assert find_private(empty, learn_identifiers(empty)).count() == 0
+
+
+def test_long_texts_with_many_matches(spark):
+    # All personal data here is made up for the test.
+    items = ["7", "call +1 (705) 555-5569", "1.2.3.4", "é🙂", "x" * 3000, "mail a.b@mail.example.com", "tok9"]
+    rng = random.Random(4)
+    text = " ".join(items[0] if i % 50 else rng.choice(items) for i in range(100_000))
+    docs = spark.createDataFrame([(text,)], "text string")
+    code = docs.select(F.explode(candidates(F.lit("tok9")))).first()[0]["code"]
+    row = find_private(docs, [code]).select("private", masked(F.col("text"), F.col("private")).alias("clean")).first()
+    spans = brute(text) + [(m.start(), 4, m.end()) for m in re.finditer("tok9", text)]
+    assert [tuple(s) for s in row.private] == sorted(spans)
+    clean, done = "", 0
+    for start, kind, end in sorted(spans):
+        if start >= done:
+            clean += text[done:start] + f"<{KINDS[kind]}>"
+        done = max(done, end)
+    assert row.clean == clean + text[done:]
