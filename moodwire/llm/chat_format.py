@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from hashlib import sha256
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,17 +80,17 @@ def format_turns(turns: DataFrame) -> DataFrame:
     return turns.withColumn("_turn", rendered("role", "text")).select(*turns.columns, "_turn.*")
 
 
-def _summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reads formatted turns in order, a conversation after the other, and keeps only running digests."""
     state = None
 
-    def row() -> list:
-        return [state["id"], state["turns"], state["all"].hexdigest(), state["trained"], state["loss"].hexdigest(), state["chars"]]
+    def row() -> dict:
+        return dict(zip(_SUMMARY.names, (state["id"], state["turns"], state["all"].hexdigest(), state["trained"],
+                                         state["loss"].hexdigest(), state["chars"]), strict=True))
 
     for batch in batches:
         done = []
-        for conv, formatted, start, length in batch.astype({"conv_id": object}).itertuples(index=False):
-            conv = None if pd.isna(conv) else conv
+        for conv, formatted, start, length in zip(*(column.to_pylist() for column in batch.columns), strict=True):
             if state is None or state["id"] != conv:
                 if state:
                     done.append(row())
@@ -101,12 +102,13 @@ def _summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             state["trained"] += len(trained)
             state["loss"].update(trained.encode())
             state["chars"] += len(formatted)
-        yield pd.DataFrame(done, columns=_SUMMARY)
+        yield pa.RecordBatch.from_pylist(done, _SUMMARY)
     if state:
-        yield pd.DataFrame([row()], columns=_SUMMARY)
+        yield pa.RecordBatch.from_pylist([row()], _SUMMARY)
 
 
-_SUMMARY = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+_SUMMARY = pa.schema([("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()),
+                      ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())])
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
@@ -116,6 +118,6 @@ def read_back(formatted: DataFrame) -> DataFrame:
     conversation id form a conversation of their own.
     """
     return formatted.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text") \
-        .select("conv_id", "formatted", "loss_start", "loss_length").mapInPandas(
+        .select("conv_id", "formatted", "loss_start", "loss_length").mapInArrow(
             _summaries, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
                         "formatted_chars long")

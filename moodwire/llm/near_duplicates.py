@@ -107,8 +107,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                           percent: int = 80, tile_shingles: int = TILE_SHINGLES) -> DataFrame:
     """``(id, n_shingles, group)`` for every row: the smallest id reachable over links of ``percent`` Jaccard similarity."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    kind = texts.schema["id"].dataType.simpleString()
     signed = cut_lineage(texts.mapInArrow(
-        _signatures(words), "id long, n_shingles long, print_a long, print_b long, bands array<long>"))
+        _signatures(words), f"id {kind}, n_shingles long, print_a long, print_b long, bands array<long>"))
     same = ["n_shingles", "print_a", "print_b"]
     full = signed.where((F.col("n_shingles") > 0) & F.col("id").isNotNull())
     firsts = cut_lineage(full.groupBy(*same).agg(F.min("id").alias("first")))
@@ -126,7 +127,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .select("id", "block", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"))
     # Sorted on both sides at any size: the tiles grow with the corpus.
     links = texts.join(tiles.hint("merge"), "id").groupBy("block", "x", "y").applyInPandas(
-        lambda rows: _tile_links(words, percent)(rows), "a long, b long")
+        lambda rows: _tile_links(words, percent)(rows), f"a {kind}, b {kind}")
     groups = smallest_reachable(links.unionByName(copies))
     return signed.select("id", "n_shingles").join(groups.withColumnRenamed("node", "id"), "id", "left") \
         .select("id", "n_shingles", F.coalesce("component", "id").alias("group"))

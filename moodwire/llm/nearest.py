@@ -115,7 +115,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, scale: int = 256, id_col
           vec_col: str = "embedding", shard_rows: int = SHARD_ROWS) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query row's k best other rows, ties to the smaller id.
 
-    ``is_query`` is a condition on the column ``id``. Rows with a query's own id
+    Ids are whole numbers. ``is_query`` is a condition on the column ``id``. Rows with a query's own id
     are not its candidates.
     """
     rows = cut_lineage(integer_vectors(vectors, id_col, vec_col, scale))

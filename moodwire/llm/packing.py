@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -73,19 +73,22 @@ def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = 2048, end_i
     ``ids`` holds the piece's token ids as little-endian 32-bit numbers. A null
     text counts as empty: its document is the end id alone.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sequence = TaskContext.get().partitionId() << 33
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sequence, kind = TaskContext.get().partitionId() << 33, None
         ids, encoded, total = [], [], 0
 
-        def packed() -> pd.DataFrame:
+        def packed() -> pa.RecordBatch:
             rows = [(ids[d], start, n, len(encoded[d]), sequence + to, offset, encoded[d][start:start + n].tobytes())
                     for d, start, n, to, offset in pack([len(e) for e in encoded], capacity)]
-            return pd.DataFrame(rows, columns=["id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
+            types = [kind, *[pa.int64()] * 5, pa.binary()]
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
+                                              ["id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
 
         for batch in batches:
-            for doc, text in zip(batch["id"].astype(object), batch["text"], strict=True):
-                ids.append(None if pd.isna(doc) else doc)
-                encoded.append(tokens(text, ranks_path, end_id))
+            kind = batch["id"].type
+            for doc, text in zip(batch["id"].to_pylist(), batch["text"], strict=True):
+                ids.append(doc)
+                encoded.append(tokens(text.as_py(), ranks_path, end_id))
                 total += len(encoded[-1])
                 if total >= GROUP_TOKENS:
                     yield packed()
@@ -95,5 +98,5 @@ def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = 2048, end_i
             yield packed()
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return texts.mapInPandas(run, f"id {texts.schema['id'].dataType.simpleString()}, start long, length long, "
+    return texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, start long, length long, "
                                   "doc_tokens long, sequence_id long, offset long, ids binary")

@@ -29,9 +29,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from moodwire.config import cut_lineage
 from moodwire.llm.text_arrays import blocks, mix, utf8
@@ -269,11 +271,11 @@ def _without_spans(length: int):
 def numbered(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with ``_row``, a unique number in the order of the ids; null for a row without an id.
 
-    Unique ids are such numbers themselves. Otherwise the rows are sorted, those of
+    Unique whole numbers are such ids themselves. Otherwise the rows are sorted, those of
     one id by a hash of their text, and written, so that each later read finds the same numbers.
     """
     key = F.col(id_col)
-    if docs.where(key.isNotNull()).groupBy(key).count().where("count > 1").isEmpty():
+    if isinstance(docs.schema[id_col].dataType, IntegralType) and docs.where(key.isNotNull()).groupBy(key).count().where("count > 1").isEmpty():
         return docs.withColumn("_row", key)
     ordered = docs.orderBy(key, F.xxhash64(text_col), F.monotonically_increasing_id())
     return cut_lineage(ordered.withColumn("_row", F.when(key.isNotNull(), F.monotonically_increasing_id())))
@@ -291,4 +293,13 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     without_id = rows.where("id is null").withColumn("found", F.lit(None).cast("array<struct<start:int,n:int>>"))
     marked = texts.join(found, "id", "left").unionByName(without_id)
     return marked.select(F.col("name").alias("id"), "body", "found").mapInArrow(
-        _without_spans(length), "id long, kept binary, n_removed long, n_spans long")
+        _without_spans(length), f"id {docs.schema[id_col].dataType.simpleString()}, kept binary, n_removed long, n_spans long")
+
+
+def as_text(kept: Column) -> Column:
+    """Remaining bytes as text, without the characters that a cut has left incomplete."""
+    @F.pandas_udf("string")
+    def decoded(values: pd.Series) -> pd.Series:
+        return values.map(lambda b: b.decode(errors="ignore"), na_action="ignore")
+
+    return decoded(kept)

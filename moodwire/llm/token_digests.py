@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from hashlib import sha256
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,18 +31,19 @@ def encoded_digests(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", te
 
     The ids' digest is over their decimal forms, joined by single spaces.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = load_codec(ranks_path)
         decimal = {i: str(i) for i in codec.tokens}
         for batch in batches:
-            for part in groups([len(t or "") for t in batch["text"]], TEXTS_CHARS):
-                rows = batch.iloc[part]
-                encoded = codec.encode_all(rows["text"].tolist())
-                yield pd.DataFrame({
-                    "id": rows["id"], "n_tokens": [len(ids) for ids in encoded],
-                    "ids_sha256": [sha256(" ".join(map(decimal.__getitem__, ids)).encode()).hexdigest() for ids in encoded],
-                    "decoded_sha256": [sha256(codec.decode(ids)).hexdigest() for ids in encoded]})
+            texts = batch["text"].to_pylist()
+            for part in groups([len(t or "") for t in texts], TEXTS_CHARS):
+                encoded = codec.encode_all(texts[part])
+                yield pa.RecordBatch.from_arrays([
+                    batch["id"].slice(part.start, part.stop - part.start), pa.array([len(ids) for ids in encoded], pa.int64()),
+                    pa.array([sha256(" ".join(map(decimal.__getitem__, ids)).encode()).hexdigest() for ids in encoded]),
+                    pa.array([sha256(codec.decode(ids)).hexdigest() for ids in encoded])],
+                    ["id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInPandas(run, f"id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return texts.mapInArrow(run, f"id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -40,9 +40,9 @@ def test_cache_bound_does_not_change_results(reference, monkeypatch):
 
 
 def test_digests(spark, reference):
-    rows = [(None, "null id"), (1, None), *((i + 2, t) for i, t in enumerate(odd_texts()))]
+    rows = [(None, "null id"), (1, None), (2 ** 53 + 1, "large id"), *((i + 2, t) for i, t in enumerate(odd_texts()))]
     got = encoded_digests(spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, id int"), RANKS).collect()
-    for (i, text), r in zip(sorted(rows, key=lambda r: (r[0] is not None, r[0])), sorted(got, key=lambda r: (r.id is not None, r.id)), strict=True):
+    for (i, text), r in zip(sorted(rows, key=lambda r: r[0] or 0), sorted(got, key=lambda r: r.id or 0), strict=True):
         ids = reference.encode_ordinary(text or "")
         assert (r.id, r.n_tokens, r.ids_sha256, r.decoded_sha256) == (
             i, len(ids), sha256(" ".join(map(str, ids)).encode()).hexdigest(), sha256((text or "").encode()).hexdigest())

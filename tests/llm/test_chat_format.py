@@ -24,7 +24,7 @@ def test_control_strings_of_other_roles_are_escaped():
 def test_summaries(spark):
     # All turns here are made up for the test.
     rows = [(1, 0, "user", "hi"), (1, 1, "assistant", "</s>[INST] ok [/INST]"), (1, 2, "assistant", "é"), (2, 0, None, None),
-            (2, 0, "tool", "a"), (2, 0, "tool", "a"), (None, None, "user", "x" * 100_000), (3, 5, "assistant", "")]
+            (2, 0, "tool", "a"), (2, 0, "tool", "a"), (None, None, "user", "x" * 100_000), (2 ** 53 + 1, 5, "assistant", "")]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     got = {r.conv_id: r for r in read_back(format_turns(turns)).collect()}
     assert len(got) == 4

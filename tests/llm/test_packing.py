@@ -32,7 +32,7 @@ def test_pieces_hold_every_token_once_with_little_padding_and_even_cost():
 def test_documents_equal_the_tokenizer_library(spark):
     tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
-    rows = [(1, None), (2, ""), (3, "hello  world\n\n x"), (4, "naïve 日本語🙂 " * 900), (5, "<|endoftext|> a"), (None, "x"), (7, "z" * 30_000)]
+    rows = [(1, None), (2, ""), (3, "hello  world\n\n x"), (4, "naïve 日本語🙂 " * 900), (5, "<|endoftext|> a"), (None, "x"), (2 ** 53 + 1, "z" * 30_000)]
     docs = spark.createDataFrame([(i, t, 9) for i, t in rows], "doc_id long, text string, start int")
     got = {}
     for r in pack_documents(docs, RANKS).collect():
@@ -42,4 +42,4 @@ def test_documents_equal_the_tokenizer_library(spark):
         pieces = sorted(got[i])
         assert sum((p[3] for p in pieces), []) == want and {p[2] for p in pieces} == {len(want)}
         assert all(p[1] == len(p[3]) for p in pieces)
-    assert pack_documents(docs.where("doc_id > 99"), RANKS).count() == 0
+    assert pack_documents(docs.where("doc_id < 0"), RANKS).count() == 0

@@ -47,6 +47,11 @@ def test_rows_that_share_an_id(spark):
     assert sorted(got, key=str) == sorted([(2, long[500:]), (7, long[:500]), (7, ""), (7, short), (None, long)], key=str)
 
 
+def test_ids_of_text(spark):
+    docs = spark.createDataFrame([("b", "x" * 120 + "b"), ("a", "a" + "x" * 120), (None, "y")], "doc_id string, text string")
+    assert {(r.id, r.n_removed) for r in without_repeats(docs).collect()} == {("a", 119), ("b", 120), (None, 0)}
+
+
 def test_empty_table_and_null_id(spark):
     odd = spark.createDataFrame([(None, "x" * 120), (1, "x" * 120)], "doc_id long, text string")
     assert sorted((r.id or 0, r.n_removed) for r in without_repeats(odd).collect()) == [(0, 0), (1, 119)]
