@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.config import new_work_dir
@@ -16,21 +16,24 @@ from moodwire.llm.near_duplicates import near_duplicate_groups
 from moodwire.llm.packing import pack_documents
 from moodwire.llm.private_data import find_private, learn_identifiers, masked
 from moodwire.llm.quality import judge, learn_references
-from moodwire.llm.repeats import numbered, without_repeats
+from moodwire.llm.repeats import as_text, numbered, without_repeats
+from moodwire.operators.frames import where_computed
 
 
-def _with_text(docs: DataFrame, text) -> DataFrame:
-    """``docs`` in its own column order with a new text and its length."""
-    columns = docs.columns
-    changed = docs.withColumn("text", text)
-    return (changed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in columns else changed).select(columns)
+def _kept_whole(docs: DataFrame) -> DataFrame:
+    """``docs`` as one struct ``row`` beside the columns that a stage reads, so that what it adds can't replace a column."""
+    return docs.select(F.struct("*").alias("row"), *[F.col(c) for c in ("doc_id", "text", "lang") if c in docs.columns])
+
+
+def _with_text(rows: DataFrame, text: Column) -> DataFrame:
+    """The columns of ``row`` in their order with a new text and its length."""
+    new = {"text": text, "n_chars": F.length(text).cast("long")}
+    return rows.select(*[(new[c] if c in new else F.col("row").getField(c)).alias(c) for c in rows.schema["row"].dataType.names])
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    judged = judge(docs, learn_references(docs))
-    kept = F.explode_outer(F.when(F.col("quality.kept"), F.array(F.lit(True)))).alias("_kept")
-    return judged.select(*docs.columns, kept).where("_kept").drop("_kept")
+    return where_computed(judge(_kept_whole(docs), learn_references(docs)), F.col("quality.kept")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,9 +41,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Of several equal rows one stays. A row without an id is no copy of another, and stays.
     """
-    rows = numbered(docs)
+    rows = numbered(_kept_whole(docs))
     copies = near_duplicate_groups(rows, "_row").where(F.col("id") != F.col("group")).select(F.col("id").alias("_row"))
-    return rows.join(copies, "_row", "left_anti").select(docs.columns)
+    return rows.join(copies, "_row", "left_anti").select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,17 +51,17 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Characters that a cut has left incomplete go, too.
     """
-    rows = numbered(docs)
+    rows = numbered(_kept_whole(docs))
     left = without_repeats(rows, "_row").where("n_removed > 0").select(
-        F.col("id").alias("_row"), F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")).alias("_left"))
-    joined = rows.join(left, "_row", "left")
-    return _with_text(joined.where("_left is null or trim(_left) != ''"), F.coalesce("_left", "text")).select(docs.columns)
+        F.col("id").alias("_row"), as_text(F.col("kept")).alias("_left"))
+    joined = rows.select("_row", "row").join(left, "_row", "left")
+    return _with_text(joined.where("_left is null or trim(_left) != ''"), F.coalesce("_left", "row.text"))
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts with personal data replaced by its kind."""
-    found = find_private(docs, learn_identifiers(docs))
-    return _with_text(found, masked(F.col("text"), F.col("private"))).select(docs.columns)
+    found = find_private(_kept_whole(docs), learn_identifiers(docs)).withColumn("clean", masked(F.col("text"), F.col("private")))
+    return _with_text(found, F.col("clean"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
