@@ -29,6 +29,10 @@ from moodwire.operators.deliveries import first_arrivals
 from moodwire.sinks.tables import ChangelogSink, StreamAppend, append_once, latest_rows, require_table
 
 
+#: Up to so many ids of one batch go to every task (about 16 MB).
+BROADCAST_IDS = 1_000_000
+
+
 def scored_messages(deliveries: DataFrame, scorer) -> DataFrame:
     """Scored, timed messages of a (streaming or batch) delivery frame.
 
@@ -118,7 +122,11 @@ def new_alerts(batch: DataFrame, counts: DataFrame, sent: DataFrame, window_seco
     """
     start = F.unix_micros("window_start")
     oldest = F.lit(batch.agg(F.min(F.unix_micros("arrival_time"))).first()[0]).cast("long")
-    newest, before = counts.agg(F.max(start), F.max(F.when(start + window_seconds * 1_000_000 <= oldest, start))).first()
+    ends = F.max(start), F.max(F.when(start + window_seconds * 1_000_000 <= oldest, start))
+    # Parquet skips the older windows; all are read only after a pause of over a day.
+    newest, before = counts.where(F.col("window_start") >= F.timestamp_micros(oldest - 86_400_000_000)).agg(*ends).first()
+    if before is None:
+        newest, before = counts.agg(*ends).first()
     due = counts.where(F.col("window_start") < F.timestamp_micros(F.lit(newest).cast("long")))
     if before is not None:
         due = due.where(F.col("window_start") >= F.timestamp_micros(F.lit(before)))
@@ -165,48 +173,83 @@ def watermark_window_counts(deliveries: DataFrame, out_dir: str, window_seconds:
     return _run(rows, ChangelogSink(f"{out_dir}/log"), f"{out_dir}/checkpoint", "append", available_now)
 
 
+class SeenIds:
+    """Record of the message ids of past batches, each kept for ``horizon_seconds`` after its publish time.
+
+    Batch n's folder covers as many batches up to n as the lowest set bit of n + 1
+    says (a Fenwick tree). So the ids before a batch lie in a few folders, and an id is
+    written again only when folders merge, not with every batch. What a folder holds
+    depends on n alone: a repeated batch finds the same record as the first time.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, horizon_seconds: int):
+        self.spark, self.folder, self.horizon = spark, folder, horizon_seconds
+        self.written: set[int] = set()
+        self.merged: dict[int, list[int]] = {}  # by the batch that merged them
+
+    def _folders(self, begin: int, end: int) -> list[int]:
+        """The folders that together hold the ids of the batches from ``begin`` to before ``end``."""
+        found = []
+        while end > begin:
+            found.append(end - 1)
+            end -= end & -end
+        return [n for n in found if path_exists(self.spark, f"{self.folder}/{n}")]
+
+    def _read(self, folders: list[int]) -> DataFrame:
+        return self.spark.read.schema("message_id long, publish_time timestamp").parquet(*[f"{self.folder}/{n}" for n in folders])
+
+    def new_ones(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The deliveries whose ids no batch before has on record. The record is scanned, and not shuffled for a small batch."""
+        folders = self._folders(0, batch_id)
+        if not folders:
+            return arrived
+        ids = arrived.select("message_id")
+        known = self._read(folders).join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "message_id", "left_semi")
+        return arrived.join(known.select("message_id").distinct(), "message_id", "left_anti")
+
+    def add(self, new: DataFrame, batch_id: int) -> None:
+        """Record the ids of a batch, together with those of the folders that its own replaces."""
+        ids, count = new.select("message_id", "publish_time"), batch_id + 1
+        parts = self._folders(count - (count & -count), batch_id)
+        if parts:
+            newest = ids.agg(F.max("publish_time")).first()[0]
+            ids = ids.unionByName(self._read(parts))
+            if newest is not None:
+                ids = ids.where(F.col("publish_time") >= F.lit(newest) - F.expr(f"INTERVAL {self.horizon} SECONDS"))
+        ids.write.mode("overwrite").parquet(f"{self.folder}/{batch_id}")
+        for before in [b for b in self.merged if b < batch_id]:  # these batches can't be repeated any more
+            for n in self.merged.pop(before):
+                delete_path(self.spark, f"{self.folder}/{n}")
+        self.merged.setdefault(batch_id, [n for n in parts if n in self.written])
+        self.written = self.written - set(parts) | {batch_id}
+
+
 class FirstDeliveryAppend:
     """``foreachBatch`` writer that appends what the first delivery of each message id gives.
 
     ``transform`` turns the parsed deliveries into the rows of each table.
     Within a micro-batch the earliest arrival of each id is taken exactly
-    (``min_by``); ids that the batch before has on record are skipped. Each batch
-    then records all ids that are still within ``horizon_seconds`` of the newest
-    publish time, in a folder of its own, so the record stays as small as the
-    horizon. A repeated batch reads the same record as the first time.
+    (``min_by``); ids that :class:`SeenIds` has on record are skipped.
     ``then(first deliveries, batch id)`` (optional) runs after each append, and
     again if the batch is repeated.
     """
 
     def __init__(self, spark: SparkSession, transform, checkpoint_dir: str, horizon_seconds: int, then=None):
         self.then = then
-        self.spark = spark
-        self.seen_dir = f"{checkpoint_dir}/seen-ids"
-        self.horizon = horizon_seconds
-        self.recorded: list[str] = []
+        self.seen = SeenIds(spark, f"{checkpoint_dir}/seen-ids", horizon_seconds)
         self.append = StreamAppend(spark, transform, f"{checkpoint_dir}/commits", prepare=with_parsed)
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        first, before = first_arrivals(batch_df), f"{self.seen_dir}/{batch_id - 1}"
-        ids = first.select("message_id", "publish_time")
-        if path_exists(self.spark, before):
-            seen = self.spark.read.parquet(before)
-            first = first.join(seen.select("message_id"), "message_id", "left_anti")
-            ids = ids.unionByName(seen).groupBy("message_id").agg(F.max("publish_time").alias("publish_time"))
-        first = first.persist(StorageLevel.MEMORY_AND_DISK)
+        arrived = first_arrivals(batch_df).persist(StorageLevel.MEMORY_AND_DISK)
+        first = self.seen.new_ones(arrived, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            newest = ids.agg(F.max("publish_time")).first()[0]
-            if newest is not None:
-                ids = ids.where(F.col("publish_time") >= F.lit(newest) - F.expr(f"INTERVAL {self.horizon} SECONDS"))
-            ids.write.mode("overwrite").parquet(f"{self.seen_dir}/{batch_id}")
+            self.seen.add(first, batch_id)
             self.append(first, batch_id)
             if self.then:
                 self.then(first, batch_id)
         finally:
             first.unpersist()
-        self.recorded.append(f"{self.seen_dir}/{batch_id}")
-        if len(self.recorded) > 2:  # the batch before may still be repeated
-            delete_path(self.spark, self.recorded.pop(0))
+            arrived.unpersist()
 
 
 def deduplicated_load(spark: SparkSession, deliveries: DataFrame, scorer, target_table: str,

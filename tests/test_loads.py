@@ -333,8 +333,28 @@ def test_record_of_seen_ids_keeps_to_the_horizon(spark, work_dir):
         sink(spark.createDataFrame(rows, "message_id long, ordering_key string, payload string, publish_time timestamp, "
                                          "arrival_time timestamp, delivery_attempt int"), day)
     assert spark.table(table).count() == 5
+    # The folder of batch 3 took in those before it, but for what was published over a day before.
     assert sorted(os.listdir(f"{work_dir}/ck/seen-ids")) == ["3", "4"]
-    assert {r.message_id for r in spark.read.parquet(f"{work_dir}/ck/seen-ids/4").collect()} == {3, 4}
+    assert [{r.message_id for r in spark.read.parquet(f"{work_dir}/ck/seen-ids/{n}").collect()} for n in (3, 4)] == [{2, 3}, {4}]
+
+
+def test_seen_ids_are_found_whatever_folder_they_lie_in(spark, work_dir, monkeypatch):
+    from moodwire.streaming import jobs
+
+    t0, total = dt.datetime(2026, 11, 1), 11
+    for limit in (jobs.BROADCAST_IDS, 0):
+        monkeypatch.setattr(jobs, "BROADCAST_IDS", limit)
+        folder = f"{work_dir}/seen-{limit}"
+        seen = jobs.SeenIds(spark, folder, 86_400)
+        for n in range(total):
+            if n == 6:
+                seen = jobs.SeenIds(spark, folder, 86_400)  # after a restart
+            for _ in range(2 if n in (3, 7) else 1):  # these two are repeated
+                arrived = spark.createDataFrame([(i, t0) for i in range(n + 1)], "message_id long, publish_time timestamp")
+                new = seen.new_ones(arrived, n).persist()
+                assert [r.message_id for r in new.collect()] == [n]
+                seen.add(new, n)
+        assert len(seen._folders(0, total)) == 3  # of 8, 2 and 1 batches
 
 
 def test_streaming_load_with_fitted_classifier(spark, work_dir):
