@@ -217,6 +217,30 @@ def merge_into_archive(existing: DataFrame, incoming: DataFrame, names: DataFram
     return rows.join(latest, ["team_id", "channel_id"]).select(*cols)
 
 
+def covered_since(has_more: Column, messages: Column) -> Column:
+    """The epoch seconds from which on a history shows all messages, minus infinity if no older ones exist.
+
+    Null, so that it covers nothing, if there are older messages and none of its own has a time.
+    """
+    times = F.transform(messages, lambda m: m["ts"].try_cast("double"))
+    return F.when(F.coalesce(has_more, F.lit(False)), F.array_min(F.filter(times, lambda t: t.isNotNull()))) \
+        .otherwise(F.lit(float("-inf")))
+
+
+def later_coverage(covers: DataFrame) -> DataFrame:
+    """For each history, the earliest time that any later history of its channel covers, and the channel's newest name.
+
+    ``covers`` has ``team_id, channel_id, at, since, channel``, with ``at`` ordering the
+    histories. Only these few values are compared, so no message is shuffled.
+    """
+    once = covers.groupBy("team_id", "channel_id", "at").agg(F.min("since").alias("since"), F.max("channel").alias("channel"))
+    newest_first = Window.partitionBy("team_id", "channel_id").orderBy(F.desc("at"))
+    return once.select(
+        "team_id", "channel_id", "at",
+        F.min("since").over(newest_first.rowsBetween(Window.unboundedPreceding, -1)).alias("later_since"),
+        F.first("channel").over(newest_first.rowsBetween(Window.unboundedPreceding, 0)).alias("channel"))
+
+
 def deleted_messages(histories: DataFrame, lists: DataFrame) -> DataFrame:
     """Messages that a later history should show but doesn't, because users deleted them.
 
@@ -226,22 +250,17 @@ def deleted_messages(histories: DataFrame, lists: DataFrame) -> DataFrame:
     stays. Only deleted messages are joined with the histories again, to find
     the first that misses them.
     """
-    order = F.struct("fetched_at", "response_id")
     responses = counted_histories(histories, lists).select(
-        "team_id", "channel_id", order.alias("at"), F.col("_b.has_more").alias("has_more"),
-        F.col("_b.messages").alias("messages"))
-    times = F.transform("messages", lambda m: m["ts"].try_cast("double"))
-    since = F.when(F.coalesce("has_more", F.lit(False)), F.array_min(F.filter(times, lambda t: t.isNotNull()))) \
-        .otherwise(F.lit(float("-inf")))
-    later = Window.partitionBy("team_id", "channel_id").orderBy("at").rowsBetween(1, Window.unboundedFollowing)
-    covers = responses.select("team_id", "channel_id", "at", since.alias("since"))
-    reach = covers.select("team_id", "channel_id", "at", F.min("since").over(later).alias("later_since"))
+        "team_id", "channel_id", F.struct("fetched_at", "response_id").alias("at"), "channel",
+        F.col("_b.has_more").alias("has_more"), F.col("_b.messages").alias("messages"))
+    covers = responses.select("team_id", "channel_id", "at", "channel",
+                              covered_since(F.col("has_more"), F.col("messages")).alias("since"))
     held = responses.select("team_id", "channel_id", "at", F.explode_outer("messages").alias("m")) \
         .where(F.col("m.ts").isNotNull()).groupBy("team_id", "channel_id", F.col("m.ts").alias("ts")) \
         .agg(F.max(F.struct("at", F.col("m.text").alias("text"))).alias("last"))
     time = F.col("ts").try_cast("double")
     gone = held.select("team_id", "channel_id", "ts", "last.text", F.col("last.at").alias("at")) \
-        .join(reach, ["team_id", "channel_id", "at"]).where(F.col("later_since") <= time) \
+        .join(later_coverage(covers), ["team_id", "channel_id", "at"]).where(F.col("later_since") <= time) \
         .select("team_id", "channel_id", "ts", "text", F.col("at").alias("seen"))
     missing = gone.join(covers, ["team_id", "channel_id"]).where((F.col("at") > F.col("seen")) & (F.col("since") <= time))
     return missing.groupBy("team_id", "channel_id", "ts").agg(
@@ -358,18 +377,47 @@ def upsert_history_archive(spark, incoming: DataFrame, table: str, location: str
 
     The archive table is this job's own and is created when missing. The merged
     rows are staged before the table is rewritten, so the old rows survive a
-    failure; merging the same messages again changes nothing.
+    failure; merging the same messages again changes nothing. Messages that
+    :func:`purge_archive` removed only return if a history newer than that shows them.
     """
     from moodwire.sinks.tables import replace_table_rows
 
     if not spark.catalog.tableExists(table):
         where = f" LOCATION '{location}'" if location else ""
         spark.sql(f"CREATE TABLE {table} ({ARCHIVE_TABLE_DDL}) USING parquet{where}")
+    if spark.catalog.tableExists(purged_table(table)):
+        purged = spark.table(purged_table(table)).withColumnRenamed("last_seen_at", "purged_at")
+        incoming = incoming.join(purged, ["team_id", "channel_id", "ts"], "left") \
+            .where(F.col("purged_at").isNull() | (F.col("version_at") > F.col("purged_at"))).drop("purged_at")
     existing = spark.table(table)
     merged = merge_into_archive(existing, incoming.select(*existing.columns), names)
     replace_table_rows(spark, merged, table)
 
 
+PURGED_DDL = "team_id STRING, channel_id STRING, ts STRING, last_seen_at TIMESTAMP"
+
+
+def purged_table(archive_table: str) -> str:
+    """The table that remembers which messages were removed from an archive table. It holds no text."""
+    return f"{archive_table}_purged"
+
+
+def purge_archive(spark, deleted: DataFrame, table: str, location: str | None = None) -> None:
+    """Remove the messages of :func:`deleted_messages` from the archive table for good.
+
+    They are remembered first: a run that stops half-way can be repeated.
+    """
+    from moodwire.sinks.tables import replace_table_rows
+
+    memory, key = purged_table(table), ["team_id", "channel_id", "ts"]
+    if not spark.catalog.tableExists(memory):
+        where = f" LOCATION '{location}'" if location else ""
+        spark.sql(f"CREATE TABLE {memory} ({PURGED_DDL}) USING parquet{where}")
+    purged = spark.table(memory).unionByName(deleted.select(*key, "last_seen_at"))
+    replace_table_rows(spark, purged.groupBy(*key).agg(F.max("last_seen_at").alias("last_seen_at")), memory)
+    replace_table_rows(spark, spark.table(table).join(deleted, key, "left_anti"), table)
+
+
 NAME_HISTORY_DDL = ("team_id STRING, channel_id STRING, name STRING, is_archived BOOLEAN, "
                     "valid_from TIMESTAMP, valid_to TIMESTAMP")
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from moodwire.config import cut_lineage, new_work_dir
 from moodwire.operators import classifier as C
 from moodwire.operators import hosted
+from moodwire.operators.backfill import unanswered_texts
 from moodwire.operators.lexicon import normalized_lexicon
 from moodwire.operators.score import PandasModelScorer
-from moodwire.plans.messages import lexicon_scorer, parse_stream_payloads
+from moodwire.plans.messages import lexicon_scorer, parse_archive_files, parse_stream_payloads
 from moodwire.sources.tables import read_table
 
 
@@ -48,6 +49,13 @@ def hosted_model_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     return hosted.hosted_sentiment(messages, read_table(spark, base_dir, "sentiment_responses"))
 
 
+def hosted_request_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each text of the stream and the archive files that the hosted service still has to score, once."""
+    texts = parse_stream_payloads(spark, base_dir).select("text") \
+        .unionByName(parse_archive_files(spark, base_dir).select("text"))
+    return unanswered_texts(texts, read_table(spark, base_dir, "sentiment_responses"))
+
+
 def distill_hosted_model(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """Learn to score as the hosted service does from 80% of its texts, save the model, and score the other 20%."""
     scorer = lexicon_scorer(spark, base_dir)
