@@ -23,9 +23,11 @@ from moodwire.operators.parse import (archive_files_once, message_times, parsed_
                                       split_scorable, with_parsed)
 from moodwire.schemas import RESULT_COLUMNS
 from moodwire.operators.merge import merge_scored
-from moodwire.sinks.tables import StreamAppend, replace_table_rows, require_table
+from moodwire.sinks.tables import StreamAppend, in_table_order, replace_table_rows, require_table
+from moodwire.sources.tables import read_archive_folder
 
 QUARANTINE_DDL = "source STRING, id BIGINT, raw STRING, lost STRING, kept INT, reason STRING"
+FOLDER_QUARANTINE_DDL = f"{QUARANTINE_DDL}, path STRING"
 STREAM_QUARANTINE_DDL = "id BIGINT, arrival_time TIMESTAMP, raw STRING, lost STRING, kept INT, reason STRING"
 
 
@@ -82,7 +84,7 @@ def batch_items(files: DataFrame, scorer) -> DataFrame:
         none_int.alias("position"), none_double.alias("ts_seconds"), none_str.alias("text"), none_str.alias("channel"),
         F.col("body").alias("raw"), F.col("_parsed.lost").alias("lost"), F.col("_parsed.kept").alias("kept"),
         F.col("_parsed.reason").alias("reason")))).otherwise(F.array())
-    items = parsed.select("file_id", F.inline_outer(F.concat(messages, lost)))
+    items = parsed.select("file_id", "path", F.inline_outer(F.concat(messages, lost)))
     items = items.where(F.col("position").isNotNull() | F.col("lost").isNotNull())
     scored = scorer(message_times(items), "text")
     unscorable = (F.when(F.col("text").isNull(), F.lit("null_text"))
@@ -91,7 +93,7 @@ def batch_items(files: DataFrame, scorer) -> DataFrame:
     kind = F.when(F.col("lost").isNotNull(), F.lit("file_reject")) \
         .when(unscorable.isNotNull(), F.lit("message_reject")).otherwise(F.lit("row"))
     return scored.select(
-        "file_id", *RESULT_COLUMNS, "ts_seconds", "position", "raw", "lost", "kept",
+        "file_id", "path", *RESULT_COLUMNS, "ts_seconds", "position", "raw", "lost", "kept",
         F.coalesce(F.col("reason"), unscorable).alias("reason"), kind.alias("kind"))
 
 
@@ -101,8 +103,8 @@ def run_batch_load(spark: SparkSession, files: DataFrame, scorer, target_table:
 
     Fails before doing any work if the target does not exist. All outputs are
     computed in one pass and staged as Parquet. Rejects are then appended to
-    ``quarantine_table`` (created if missing) when given; replacing the rows is
-    the last step, so a failure anywhere leaves the old ones. Returns the number
+    ``quarantine_table`` (created if missing) when given, with the file's path if
+    the table has a column for it; replacing the rows is the last step, so a failure anywhere leaves the old ones. Returns the number
     of rows written.
     """
     require_table(spark, target_table)
@@ -119,8 +121,8 @@ def run_batch_load(spark: SparkSession, files: DataFrame, scorer, target_table:
                 .otherwise(F.to_json(F.struct("ts_seconds", "text", "channel"))).alias("raw"),
                 F.when(F.col("kind") == "file_reject", F.col("lost")).otherwise(F.lit("message")).alias("lost"),
                 F.when(F.col("kind") == "file_reject", F.col("kept")).otherwise(F.col("position")).alias("kept"),
-                "reason")
-            rejected.write.insertInto(quarantine_table)
+                "reason", "path")
+            in_table_order(spark, rejected, quarantine_table).write.insertInto(quarantine_table)
             spark.catalog.refreshTable(quarantine_table)
         return replace_table_rows(spark, staged.where(F.col("kind") == "row"), target_table)
     finally:
@@ -128,6 +130,16 @@ def run_batch_load(spark: SparkSession, files: DataFrame, scorer, target_table:
             delete_path(spark, staging)
 
 
+def run_folder_load(spark: SparkSession, pattern: str, scorer, target_table: str, quarantine_table: str) -> int:
+    """Run the batch load over every file that a path pattern matches, whatever its name.
+
+    Rejected files, empty ones included, go to ``quarantine_table`` with their path and reason.
+    """
+    require_table(spark, target_table)
+    ensure_quarantine_table(spark, quarantine_table, FOLDER_QUARANTINE_DDL, new_work_dir(spark, "quarantine"))
+    return run_batch_load(spark, read_archive_folder(spark, pattern), scorer, target_table, quarantine_table)
+
+
 def stream_batch_outputs(batch: DataFrame, scorer, target_table: str, quarantine_table: str | None,
                          message_rejects_table: str | None = None) -> dict[str, DataFrame]:
     """The rows one micro-batch of deliveries adds to each table.
