@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from moodwire.config import cut_lineage, new_work_dir
 from moodwire.operators import classifier as C
-from moodwire.operators import hosted
+from moodwire.operators import hosted, learned_lexicon
 from moodwire.operators.backfill import unanswered_texts
 from moodwire.operators.lexicon import normalized_lexicon
 from moodwire.operators.score import PandasModelScorer
@@ -66,6 +66,24 @@ def distill_hosted_model(spark: SparkSession, base_dir: str, model_dir: str | No
     return hosted.predict_hosted(model, test, scorer)
 
 
+def learn_sentiment_lexicon(spark: SparkSession, base_dir: str, lexicon_dir: str | None = None,
+                            report_dir: str | None = None) -> DataFrame:
+    """Learn a lexicon from the hosted service's answers alone, and save it in the form that the scoring jobs read.
+
+    Texts whose hash starts with 0, 1 or 2 are held out; ``report_dir`` gets the difference from the service's
+    scores on them.
+    """
+    examples = cut_lineage(hosted_model_sentiment(spark, base_dir).where(F.col("magnitude").isNotNull())
+                           .select("text", "score").distinct())
+    held_out = F.substring(F.sha2("text", 256), 1, 1).isin("0", "1", "2")
+    learned = learned_lexicon.learn_lexicon(examples.where(~held_out))
+    saved = lexicon_dir or new_work_dir(spark, "learned-lexicon")
+    learned_lexicon.dated_lexicon(learned).write.mode("overwrite").parquet(saved)
+    learned_lexicon.lexicon_error(spark.read.parquet(saved), examples.where(held_out)) \
+        .write.mode("overwrite").parquet(report_dir or new_work_dir(spark, "lexicon-report"))
+    return spark.read.parquet(saved).select("term", "valence")
+
+
 def scorer_rating_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Confusion table of human labels against the sign of the lexicon score."""
     scored = lexicon_scorer(spark, base_dir)(_rated(spark, base_dir), "text")
