@@ -15,6 +15,7 @@ from moodwire.config import new_work_dir
 from moodwire.operators import export as X
 from moodwire.operators import history_sync as S
 from moodwire.operators.backfill import history_gaps, unanswered_texts
+from moodwire.operators.hosted import hosted_sentiment
 from moodwire.operators.score import LexiconScorer
 from moodwire.plans import export_reports, model_reports
 from moodwire.plans.loads import ensure_quarantine_table
@@ -178,6 +179,18 @@ def test_texts_are_requested_once_until_answered(spark):
                                                  ("", 1, 0, None), (" ", 1, 0, None)])
 
 
+def test_newest_answer_counts_and_later_errors_do_not(spark):
+    def answer(score):
+        return json.dumps({"documentSentiment": {"magnitude": 1, "score": score}})
+
+    sha = hashlib.sha256(b"hi").hexdigest()
+    saved = [(3, sha, day(1), answer(0.1)), (1, sha, day(2), answer(0.2)), (2, sha, day(2), answer(0.3)),
+             (4, sha, day(3), '{"error":{"code":429,"status":"BUSY"}}'), (5, sha, day(4), answer(0.9)[:-1])]
+    texts = spark.createDataFrame([("hi",), ("Hi",), ("hi",), (None,)], "text string")
+    got = hosted_sentiment(texts, spark.createDataFrame(saved, "response_id long, text_sha256 string, requested_at timestamp, body string"))
+    assert [tuple(r) for r in got.collect()] == [("hi", 0.3, 1.0)] * 2
+
+
 def test_requests_and_answers_cover_all_saved_texts(spark, data_root):
     base = os.path.join(data_root, "sf0.01")
     wanted = {r.text for r in model_reports.hosted_request_plan(spark, base).collect()}
