@@ -7,11 +7,8 @@
 2. *Copies.* Texts with equal sets are one node, named by the smallest id, so a
    large group of copies goes no further.
 3. *Blocks.* Members of a band's bucket meet in the block of the bucket's
-   smallest id. A block above a stated size is dealt over tiles, such that any
-   two members share a tile; memory is bounded and no pair is lost.
-4. *Links.* Within a tile, a search from text to text compares each reached
-   text only with those not reached yet. A group of near-copies therefore costs
-   a few passes instead of all pairs, and gives one edge a member.
+   smallest id, which is dealt over tiles of bounded size.
+4. *Links.* Each tile is searched for links, see :mod:`moodwire.operators.tiles`.
 5. Components over the edges name each text's group.
 
 Null and empty texts have no shingles and are linked with nothing. A row with a
@@ -32,6 +29,7 @@ from moodwire.config import cut_lineage
 from moodwire.llm.shingles import shingle_sets
 from moodwire.llm.text_arrays import blocks, mix, utf8
 from moodwire.operators.components import smallest_reachable
+from moodwire.operators.tiles import dealt_over_tiles, linked_groups
 
 FUNCTIONS, ROWS = 80, 5
 TILE_SHINGLES = 1_000_000
@@ -67,32 +65,6 @@ def _signatures(words: int):
     return run
 
 
-def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """The index of the first set in each set's component, linking sets of at least that Jaccard percentage."""
-    root = np.arange(len(sets))
-    _, codes = np.unique(np.concatenate(sets), return_inverse=True)
-    sizes = np.array([len(s) for s in sets])
-    mine = np.split(codes, np.cumsum(sizes)[:-1])
-    flag = np.zeros(codes.max() + 1, np.int64)
-    left = np.arange(len(sets))  # not reached yet
-    while len(left):
-        seed, left = left[0], left[1:]
-        ahead = [seed]
-        flat = np.concatenate([mine[i] for i in left]) if len(left) else codes[:0]
-        while ahead and len(left):
-            at = ahead.pop()
-            flag[mine[at]] = 1
-            common = np.add.reduceat(flag[flat], np.cumsum(sizes[left]) - sizes[left])
-            flag[mine[at]] = 0
-            near = 100 * common >= percent * (sizes[at] + sizes[left] - common)
-            if near.any():
-                root[left[near]] = seed
-                ahead.extend(left[near])
-                flat = flat[np.repeat(~near, sizes[left])]
-                left = left[~near]
-    return root
-
-
 def _tile_links(words: int, percent: int):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("id")
@@ -120,11 +92,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     shared = buckets.groupBy("band").agg(F.min("id").alias("block"), F.count(F.lit(1)).alias("members")) \
         .where("members > 1")
     members = cut_lineage(buckets.join(shared, "band").select("block", "id", "n_shingles").distinct())
-    parts = members.groupBy("block").agg(F.ceil(F.sum("n_shingles") / F.lit(tile_shingles)).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    tiles = members.join(parts, "block").select(
-        "id", "block", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")) \
-        .select("id", "block", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"))
+    tiles = dealt_over_tiles(members, tile_shingles)
     # Sorted on both sides at any size: the tiles grow with the corpus.
     links = texts.join(tiles.hint("merge"), "id").groupBy("block", "x", "y").applyInPandas(
         lambda rows: _tile_links(words, percent)(rows), f"a {kind}, b {kind}")

@@ -66,6 +66,27 @@ def test_near_duplicate_clusters_match_all_pairs(spark):
     assert any(size >= 3 for _, _, size in got)
 
 
+def test_near_duplicate_clusters_of_large_prefix_groups(spark):
+    # Notices made up for the test: all share phrases, only those of one kind are near-copies.
+    rng = random.Random(5)
+    texts = [f"nightly backup of the data store number {n} is done " + " ".join(
+        rng.choice(["red", "blue", "green"]) for _ in range(3)) for n in range(12)]
+    texts += [f"{kind} job finished at the usual time with all of its many steps in good order on host {n}"
+              for kind in ("import", "export") for n in range(25)]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = {(r.text, r.cluster_id, r.size) for r in near_duplicate_clusters(df, paired=3, tile_shingles=60).collect()}
+    assert got == _brute_clusters(texts) and got
+
+
+def test_near_duplicate_clusters_of_long_texts_stay_small(spark):
+    # Long random texts made up for the test, each with a near-copy.
+    words = ["".join(w) for w in itertools.product("abcdefgh", repeat=4)]
+    texts = [" ".join(random.Random(i).choices(words, k=9000)) for i in range(12)]
+    df = spark.createDataFrame([(t + end,) for t in texts for end in ("", " once more")], "text string")
+    got = {(r.text, r.cluster_id, r.size) for r in near_duplicate_clusters(df).collect()}
+    assert got == {(t + end, t, 2) for t in texts for end in ("", " once more")}
+
+
 def test_custom_model_equals_builtin_scorer(spark, data_root):
     sf = os.path.join(data_root, "sf0.001")
     custom = collections.Counter(map(tuple, model_reports.score_with_custom_model(spark, sf).collect()))
