@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.timefmt import utc_date
+from moodwire.sinks.files import write_files
 
 MESSAGE_LOG_DDL = ("message_id BIGINT, arrival_time TIMESTAMP, position INT, ts_seconds DOUBLE, text STRING, "
                    "channel STRING")
@@ -29,6 +30,7 @@ def write_day_archives(archives: DataFrame, out_dir: str) -> None:
 
     Folders carry a hash of the channel: names differ by case alone, or are too long for a file system.
     """
-    archives.select("day", F.coalesce(F.sha2("channel", 256), F.lit("none")).alias("file"),
-                    F.to_json("messages").alias("value")) \
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "file").text(out_dir)
+    folder = F.concat(F.lit("day="), F.col("day").cast("string"), F.lit("/file="),
+                      F.coalesce(F.sha2("channel", 256), F.lit("none")))
+    write_files(archives.select(folder.alias("folder"), F.lit("part-0.txt").alias("name"),
+                                F.to_json("messages").alias("value")), out_dir)

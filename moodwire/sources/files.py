@@ -53,14 +53,20 @@ def name_pattern(glob: str) -> re.Pattern:
     return re.compile(out, re.DOTALL)
 
 
+def split_root(path: str) -> tuple[str, str]:
+    """``scheme://authority`` of a qualified path, and the rest."""
+    scheme, authority, rest = re.match(r"([^:/]+):(?://([^/]*))?(/.*)", path, re.DOTALL).groups()
+    return f"{scheme}://{authority or ''}", rest
+
+
 def _split(pattern: str) -> tuple[str, str, list[str]]:
     """``scheme://authority``, the folder before the first wildcard, and the names that follow it."""
-    scheme, authority, path = re.match(r"([^:/]+):(?://([^/]*))?(/.*)", pattern, re.DOTALL).groups()
+    root, path = split_root(pattern)
     names = [n for n in path.split("/") if n]
     fixed = 0
     while fixed < len(names) - 1 and not re.search(r"[*?\[{\\]", names[fixed]):
         fixed += 1
-    return f"{scheme}://{authority or ''}", "/" + "/".join(names[:fixed]), names[fixed:]
+    return root, "/" + "/".join(names[:fixed]), names[fixed:]
 
 
 def _encoded(root: str, path: str) -> str:

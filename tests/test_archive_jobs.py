@@ -3,6 +3,7 @@
 import collections
 import datetime as dt
 import json
+import pathlib
 import os
 import statistics
 import uuid
@@ -13,6 +14,7 @@ import pytest
 
 from moodwire.functions.documents import whole_json
 from moodwire.operators import export as X
+from moodwire.operators.day_archives import write_day_archives
 from moodwire.operators.parse import parse_archive_files
 from moodwire.operators.score import LexiconScorer
 from moodwire.plans import archive_jobs, export_reports, loads, model_reports
@@ -133,6 +135,19 @@ def test_streamed_messages_return_from_their_archives(spark, folder, work_dir):
     assert got == expected
 
 
+def test_day_archives_replace_single_files(spark, work_dir):
+    def write(texts):
+        rows = [(dt.date(2026, 1, 1), c, [("1", t, c)]) for c, t in texts.items()]
+        write_day_archives(spark.createDataFrame(
+            rows, "day date, channel string, messages array<struct<timestamp:string,text:string,channel:string>>"), work_dir)
+        found = pathlib.Path(work_dir).glob("day=*/file=*/*.txt")
+        return {str(f): json.loads(f.read_text())[0]["text"] for f in found}
+
+    first, second = write({"a": "one", "b": "two", None: "é"}), write({"b": "three"})
+    assert sorted(first.values()) == ["one", "two", "é"] and sorted(second.values()) == ["one", "three", "é"]
+    assert first.keys() == second.keys()
+
+
 def test_rescoring_keeps_rows_and_settles(spark, data_root, work_dir):
     saved = spark.read.parquet(f"{data_root}/odd/sentiment_output.parquet")
     table, lexicon = f"results_{uuid.uuid4().hex[:8]}", spark.read.parquet(f"{data_root}/odd/lexicon.parquet")
