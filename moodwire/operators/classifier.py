@@ -37,12 +37,15 @@ def text_features(df: DataFrame, scorer: LexiconScorer) -> DataFrame:
     """Add the lexicon features of ``text`` (null text counts as empty)."""
     lex = scorer.map_column()
     text = F.coalesce(F.col("text"), F.lit(""))
-    sentiment = scorer.sentiment(text)
     valences = F.transform(tokens(text), lambda t: F.coalesce(valence(lex, t), F.lit(0)))
-    return (df.withColumn("lexicon_score", sentiment["score"])
-              .withColumn("lexicon_magnitude", sentiment["magnitude"])
-              .withColumn("positive_terms", F.size(F.filter(valences, lambda v: v > 0)).cast("double"))
-              .withColumn("negative_terms", F.size(F.filter(valences, lambda v: v < 0)).cast("double")))
+    # What a generator gives is computed once, however many features read it.
+    once = F.explode_outer(F.array(F.struct(scorer.sentiment(text).alias("sentiment"), valences.alias("valences"))))
+    return (df.select("*", once.alias("_lexicon"))
+              .withColumn("lexicon_score", F.col("_lexicon.sentiment.score"))
+              .withColumn("lexicon_magnitude", F.col("_lexicon.sentiment.magnitude"))
+              .withColumn("positive_terms", F.size(F.filter("_lexicon.valences", lambda v: v > 0)).cast("double"))
+              .withColumn("negative_terms", F.size(F.filter("_lexicon.valences", lambda v: v < 0)).cast("double"))
+              .drop("_lexicon"))
 
 
 def fit_classifier(train: DataFrame, scorer: LexiconScorer, reg: float = 0.01) -> PipelineModel:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from moodwire.operators import classifier as C
 from moodwire.operators.approx import heavy_hitters
+from moodwire.operators.score import LexiconScorer
 from moodwire.operators.similarity import near_duplicate_clusters
 from moodwire.plans import messages, model_reports
 
@@ -94,6 +95,15 @@ def test_custom_model_equals_builtin_scorer(spark, data_root):
     assert custom == builtin and sum(custom.values()) > 0
 
 
+def test_lexicon_features_are_computed_once(spark):
+    lexicon = spark.createDataFrame([("good", 2, None), ("bad", -3, None)], "term string, valence int, updated_at timestamp")
+    texts = spark.range(3).select(F.when(F.col("id") == 0, "Good good. bad").when(F.col("id") == 1, "").alias("text"))
+    found = C.text_features(texts, LexiconScorer(lexicon))
+    assert [tuple(r)[3:] for r in found.collect()] == [(2, 1), (0, 0), (0, 0)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == 2  # one for the score, one for the counted terms
+
+
 def test_classifier_beats_majority_on_held_out_texts(spark, data_root, work_dir):
     sf = os.path.join(data_root, "sf0.01")
     out = model_reports.fit_sentiment_classifier(spark, sf, model_dir=os.path.join(work_dir, "model"))
