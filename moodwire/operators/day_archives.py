@@ -29,6 +29,7 @@ def write_day_archives(archives: DataFrame, out_dir: str) -> None:
     """One JSON array file per row below ``day=/file=``, replacing only the days and channels given.
 
     Folders carry a hash of the channel: names differ by case alone, or are too long for a file system.
+    Only files named ``part-0.txt`` are replaced, so the folder shouldn't hold archives that another writer left there.
     """
     folder = F.concat(F.lit("day="), F.col("day").cast("string"), F.lit("/file="),
                       F.coalesce(F.sha2("channel", 256), F.lit("none")))
